@@ -141,12 +141,17 @@ def kept_rates(rates: DataFrame, years: tuple[int, int] = rules.DEFAULT_YEARS,
 
 
 def keep_last_rates(rates: DataFrame, years: tuple[int, int] = rules.DEFAULT_YEARS,
-                    tables: list[str] | None = None) -> DataFrame:
-    """Per table, sex and year the rate written last in the file wins."""
+                    tables: list[str] | None = None,
+                    order: tuple[str, ...] = ("line_no",)) -> DataFrame:
+    """Per table, sex and year the rate written last in the file wins.
+
+    ``order`` names the file-order columns, e.g. ``("line_no", "pos")`` for
+    tuples of a multi-row statement.
+    """
     rows = harmonise_sex_text(rates, years)
     if tables is not None:
         rows = rows.filter(F.col("table_name").isin(tables))
-    last = keep_last(rows, ["table_name", "sex_code", "year"], ["line_no"], ["rate"])
+    last = keep_last(rows, ["table_name", "sex_code", "year"], list(order), ["rate"])
     return last.withColumn("rate", codes.measure_or_zero("rate"))
 
 
@@ -172,9 +177,10 @@ def rate_to_count(rate_rows: DataFrame, population: DataFrame,
 def attribution_from_rates(death_rates: DataFrame, population: DataFrame,
                            tables: Mapping[str, tuple[str, float]] = rules.RATE_TABLES,
                            years: tuple[int, int] = rules.DEFAULT_YEARS,
-                           country: str = rules.COUNTRY_DEU) -> DataFrame:
+                           country: str = rules.COUNTRY_DEU,
+                           order: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """Source B: last rate per table, sex and year times population, then a fixed fraction."""
-    last = keep_last_rates(death_rates, years, list(tables))
+    last = keep_last_rates(death_rates, years, list(tables), order)
     counted = rate_to_count(last, population_total(population, years))
     pair = codes.lookup("table_name", {t: p for t, (p, _) in tables.items()})
     fraction = codes.lookup("table_name", {t: f for t, (_, f) in tables.items()})
@@ -202,9 +208,10 @@ def region_rollup(registry: DataFrame, genders: tuple[int, ...] = (1, 2),
             .agg(F.sum("death_cases").alias("deaths")))
 
 
-def keep_last_year_codes(year_codes: DataFrame) -> DataFrame:
+def keep_last_year_codes(year_codes: DataFrame,
+                         order: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """One year per year code, the later line winning."""
-    return keep_last(year_codes, ["year_id"], ["line_no"], ["year"]).select("year_id", "year")
+    return keep_last(year_codes, ["year_id"], list(order), ["year"]).select("year_id", "year")
 
 
 def year_lookup_join(rolled: DataFrame, year_map: DataFrame) -> DataFrame:
@@ -219,12 +226,18 @@ def year_lookup_join(rolled: DataFrame, year_map: DataFrame) -> DataFrame:
 def attribution_from_registry(registry: DataFrame, year_codes: DataFrame,
                               diseases: Mapping[int, tuple[str, float]] = rules.REGISTRY_DISEASES,
                               years: tuple[int, int] = rules.DEFAULT_YEARS,
-                              genders: Mapping[int, str] = None,
-                              country: str = rules.COUNTRY_SWE) -> DataFrame:
-    """Source C: registry deaths over regions, years resolved, then a fixed fraction."""
+                              genders: Mapping | None = None,
+                              country: str = rules.COUNTRY_SWE,
+                              order: tuple[str, ...] = ("line_no",)) -> DataFrame:
+    """Source C: registry deaths over regions, years resolved, then a fixed fraction.
+
+    Codes may be numbers (the registry table) or text (dump tuples); the
+    mappings just need keys of the same kind.
+    """
     genders = genders or {1: "M", 2: "F"}
     rolled = region_rollup(registry, tuple(genders), list(diseases))
-    joined = filters.year_window(year_lookup_join(rolled, keep_last_year_codes(year_codes)), years)
+    year_map = keep_last_year_codes(year_codes, order)
+    joined = filters.year_window(year_lookup_join(rolled, year_map), years)
     out = (joined
            .withColumn("pair", codes.lookup("disease_id", {d: p for d, (p, _) in diseases.items()}))
            .withColumn("sex_code", codes.lookup("gender_id", genders))

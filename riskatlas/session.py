@@ -32,6 +32,7 @@ def build_session(master: str | None = None, app_name: str = "riskatlas",
         builder = builder.master(master)
     conf = dict(JOB_CONF)
     conf.setdefault("spark.ui.enabled", "false")
+    conf.setdefault("spark.ui.showConsoleProgress", "false")
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
