@@ -37,6 +37,19 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return out.select(*keys, *[F.col(f"_winner.{c}").alias(c) for c in (*order, *values)])
 
 
+def keep_last_value(df: DataFrame, keys: Sequence[str], order: str, value: str,
+                    alias: str | None = None) -> DataFrame:
+    """Per key, the non-NULL ``value`` of the row greatest in ``order``.
+
+    ``max_by`` over fixed-width columns runs as a hash aggregate with a
+    partial step.  The caller must make ``value`` non-NULL first (for
+    example with ``coalesce``), because ``max_by`` cannot tell a NULL value
+    from a missing one.
+    """
+    return df.groupBy(*keys).agg(F.max(order).alias(order),
+                                 F.max_by(F.col(value), F.col(order)).alias(alias or value))
+
+
 def row_count(df: DataFrame, alias: str = "rows") -> DataFrame:
     """One row with the number of rows of ``df``."""
     return df.agg(F.count(F.lit(1)).alias(alias))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from riskatlas import rules
 from riskatlas.functions import codes
 from riskatlas.operators import filters
-from riskatlas.operators.aggregates import keep_last
+from riskatlas.operators.aggregates import keep_last, keep_last_value
 from riskatlas.operators.joins import (attributable_left_join, bounded_broadcast_join,
                                        total_left_join)
 
@@ -151,8 +151,12 @@ def keep_last_rates(rates: DataFrame, years: tuple[int, int] = rules.DEFAULT_YEA
     rows = harmonise_sex_text(rates, years)
     if tables is not None:
         rows = rows.filter(F.col("table_name").isin(tables))
-    last = keep_last(rows, ["table_name", "sex_code", "year"], list(order), ["rate"])
-    return last.withColumn("rate", codes.measure_or_zero("rate"))
+    # A NULL rate counts as 0 even when it wins, so zero-fill before resolving.
+    rows = rows.withColumn("rate", codes.measure_or_zero("rate"))
+    keys = ["table_name", "sex_code", "year"]
+    if len(order) == 1:
+        return keep_last_value(rows, keys, order[0], "rate")
+    return keep_last(rows, keys, list(order), ["rate"])
 
 
 def population_join(rate_rows: DataFrame, population: DataFrame) -> DataFrame:

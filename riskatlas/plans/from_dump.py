@@ -40,8 +40,17 @@ def registry_attribution_from_dump(tuples: DataFrame) -> DataFrame:
 
 
 def all_sources_from_dumps(statements: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The full delivery: three dumps plus the labelled extracts, as canonical records."""
-    tuples = dump.ingest_dump_tables(statements)
+    """The full delivery: three dumps plus the labelled extracts, as canonical records.
+
+    The statements are parsed by each of the three dump attributions; for a
+    large delivery, write ``ingest_dump_tables`` once and use
+    :func:`all_sources_from_tuples` instead.
+    """
+    return all_sources_from_tuples(dump.ingest_dump_tables(statements), labelled)
+
+
+def all_sources_from_tuples(tuples: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Canonical records of all four sources from already parsed dump tuples."""
     return attribution.union_sources(
         coded_attribution_from_dump(tuples),
         rates_attribution_from_dump(tuples),

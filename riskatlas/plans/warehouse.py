@@ -327,16 +327,16 @@ def stage_release(warehouse: Warehouse, canonical: DataFrame) -> Release:
 
 
 def validate_release(release: Release) -> DataFrame:
-    """Check the staged rows; raise ``LoadError`` on a duplicate grain or missing key."""
+    """Check the staged rows; raise ``LoadError`` on a duplicate grain.
+
+    Accepted rows carry all four ids by construction (a missing id is a
+    reject reason), so the grain check is the one that can refuse a load.
+    """
     staged = release.read("_stage")
     accepted = staged.filter(F.col("reason").isNull())
     dupes = unique_violations(accepted).limit(5).collect()
     if dupes:
         raise LoadError(f"duplicate fact grain, load refused: {[r.asDict() for r in dupes]}")
-    any_missing = functools.reduce(lambda a, b: a | b, [F.col(c).isNull() for c in GRAIN_IDS])
-    missing = accepted.filter(any_missing).limit(1).collect()
-    if missing:
-        raise LoadError("fact row with a missing key, load refused")
     return accepted
 
 
@@ -352,13 +352,14 @@ def write_release(release: Release, accepted: DataFrame,
     facts_path = release.table_path("_facts")
     facts.write.mode("errorifexists").partitionBy("pair").parquet(facts_path)
     numbered = spark.read.parquet(facts_path)
-    counts = {}
+    counts = {r.pair: r["count"] for r in numbered.groupBy("pair").count().collect()}
     for pair in pairs:
-        fact = (numbered.filter(F.col("pair") == pair)
-                .select("fact_id", *GRAIN_IDS,
-                        F.col("total_deaths").alias(rules.PAIR_TOTAL_COLUMNS[pair]),
-                        "attributable_deaths"))
-        fact_sink(fact, release.table_path(f"fact_{pair}"))
+        if counts.get(pair):
+            fact = (numbered.filter(F.col("pair") == pair)
+                    .select("fact_id", *GRAIN_IDS,
+                            F.col("total_deaths").alias(rules.PAIR_TOTAL_COLUMNS[pair]),
+                            "attributable_deaths"))
+            fact.coalesce(1).write.mode("errorifexists").parquet(release.table_path(f"fact_{pair}"))
     staged = release.read("_stage")
     (staged.filter(F.col("reason").isNotNull())
      .select("pair", "country_code", "sex_code", "age_group_code", "year",
@@ -366,10 +367,9 @@ def write_release(release: Release, accepted: DataFrame,
      .write.mode("errorifexists").parquet(release.table_path("rejects")))
     stage = stage_counts(staged, numbered, pairs)
     stage.coalesce(1).write.mode("errorifexists").parquet(release.table_path("stage_counts"))
-    for row in release.read("stage_counts").filter(F.col("stage") == "inserted").collect():
-        counts[row.pair] = row.rows
-    counts["fact_rows"] = sum(counts[p] for p in pairs)
-    return counts
+    summary = {pair: int(counts.get(pair, 0)) for pair in pairs}
+    summary["fact_rows"] = sum(summary.values())
+    return summary
 
 
 def fact_sink(fact: DataFrame, path: str) -> int:
