@@ -537,3 +537,29 @@ def dump_ingest_stream(spark, source_dir, max_files_per_trigger: int | None = No
     run = streams.StreamRun.fresh(spark, "dump-stream")
     streams.dump_ingest_stream(spark, source_dir, run, max_files_per_trigger)
     return streams.ingested_tuples(spark, run)
+
+
+# --- Added insights ---------------------------------------------------------------------------------
+
+def cause_contribution(spark, source_dir):
+    """Each coded cause's share of its pair's totals and attributable deaths per year."""
+    s = _src(spark, source_dir)
+    return quality.cause_contribution(A.coded_cause_join(s.cause_deaths, s.risk_deaths))
+
+
+def rejects_by_reason(spark, source_dir):
+    """Rejected canonical records counted per pair and reason."""
+    return quality.rejects_by_reason(load_rejects(spark, source_dir))
+
+
+def source_consistency(spark, source_dir):
+    """Coded, rate and registry records from the tables beside those from the raw dumps."""
+    s = _src(spark, source_dir)
+    tables = A.union_sources(A.attribution_coded(s.cause_deaths, s.risk_deaths),
+                             A.attribution_from_rates(s.death_rates, s.population_counts),
+                             A.attribution_from_registry(s.registry_deaths, s.year_codes))
+    tuples = dump.ingest_dump_tables(s.dump_text)
+    dumps = A.union_sources(from_dump.coded_attribution_from_dump(tuples),
+                            from_dump.rates_attribution_from_dump(tuples),
+                            from_dump.registry_attribution_from_dump(tuples))
+    return quality.source_consistency(tables, dumps)

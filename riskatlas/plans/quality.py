@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskatlas import rules
@@ -135,3 +135,44 @@ def approx_rate_quantiles(rates: DataFrame, accuracy: int = 10000) -> DataFrame:
     return (rates.groupBy("table_name")
             .agg(F.count("rate").alias("n"), q.alias("q"))
             .select("table_name", "n", F.col("q")[0].alias("median"), F.col("q")[1].alias("p90")))
+
+
+# --- Cross-source insights ---------------------------------------------------------------
+
+def cause_contribution(cause_join: DataFrame) -> DataFrame:
+    """Each cause's share of its pair's matched totals and attributable deaths per year.
+
+    Input is the per-cause join of the coded source.  The window runs over
+    cells already summed per pair, cause and year, a bounded set.
+    """
+    per_cause = cause_join.groupBy("pair", "cause_id", "year").agg(
+        F.sum("total_deaths").alias("total_deaths"),
+        F.sum("attributable_deaths").alias("attributable_deaths"))
+    w = Window.partitionBy("pair", "year")
+    pair_total = F.sum("total_deaths").over(w)
+    pair_attr = F.sum("attributable_deaths").over(w)
+    return per_cause.select(
+        "pair", "cause_id", "year", "total_deaths", "attributable_deaths",
+        (F.col("total_deaths") / F.when(pair_total != 0, pair_total)).alias("total_share"),
+        (F.col("attributable_deaths") / F.when(pair_attr != 0, pair_attr)).alias("attributable_share"))
+
+
+def rejects_by_reason(rejects: DataFrame) -> DataFrame:
+    """How many canonical records the load rejects, per pair and reason."""
+    return rejects.groupBy("pair", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def source_consistency(from_tables: DataFrame, from_dumps: DataFrame) -> DataFrame:
+    """Canonical records from the delivered tables beside those parsed from the raw dumps.
+
+    A full outer join on the record key: a cell only one path produces
+    shows NULL on the other side.  Both inputs are aggregated cells.
+    """
+    keys = ["pair", "country_code", "sex_code", "age_group_code", "year"]
+    t = from_tables.select(*keys, F.col("total_deaths").alias("table_total"),
+                           F.col("attributable_deaths").alias("table_attributable"))
+    d = from_dumps.select(*keys, F.col("total_deaths").alias("dump_total"),
+                          F.col("attributable_deaths").alias("dump_attributable"))
+    joined = t.join(d, keys, "full")
+    return joined.withColumn("total_difference",
+                             F.coalesce("dump_total", F.lit(0.0)) - F.coalesce("table_total", F.lit(0.0)))

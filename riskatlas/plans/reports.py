@@ -63,20 +63,20 @@ def country_year_summary(release: Release, pairs: Sequence[str] = rules.PAIRS,
                          short: Mapping[str, str] = rules.PAIR_SHORT_NAMES) -> DataFrame:
     """Per country and year, summed total and attributable deaths of every pair.
 
-    Country-years without any fact are left out; a pair without rows shows 0.
+    Only country-years of the dimensions with at least one fact appear, so
+    the facts themselves are the scaffold; a pair without rows shows 0.
     """
     dims = release.dims()
     sums = _pair_sums(release.facts(pairs), ["country_id", "year_id"], pairs,
                       {"total": "total_deaths", "attr": "attributable_deaths"})
-    scaffold = dims["dim_country"].crossJoin(dims["dim_year"])
-    joined = scaffold.join(sums, ["country_id", "year_id"], "left")
-    any_rows = F.greatest(*[F.coalesce(F.col(f"rows_{p}"), F.lit(0)) for p in pairs]) > 0
+    joined = (sums.join(F.broadcast(dims["dim_country"]), "country_id")
+              .join(F.broadcast(dims["dim_year"]), "year_id"))
     cols = [F.col("country_name"), F.col("year")]
     for pair in pairs:
         for kind in ("total", "attr"):
             cols.append(_whole(F.coalesce(F.col(f"{kind}_{pair}"), F.lit(0).cast(DEC_SUM)))
                         .alias(f"{kind}_{short[pair]}"))
-    return joined.filter(any_rows).select(*cols).orderBy("country_name", "year")
+    return joined.select(*cols).orderBy("country_name", "year")
 
 
 def verification_matrix(release: Release, countries: Sequence[str] = ("CHE", "DEU", "SWE", "USA"),
@@ -213,17 +213,21 @@ def attributable_above_total(release: Release) -> DataFrame:
 
 
 def year_coverage(release: Release, pairs: Sequence[str] = rules.PAIRS,
-                  years: tuple[int, int] = rules.DEFAULT_YEARS) -> DataFrame:
-    """Per pair and country, which years of the window have facts and which are missing."""
+                  years: tuple[int, int] = rules.DEFAULT_YEARS,
+                  countries: Sequence[str] = tuple(c for c, _ in rules.DIM_COUNTRY)) -> DataFrame:
+    """Per pair and country, which years of the window have facts and which are missing.
+
+    The pair-by-country grid is a literal relation of the configured
+    members (16 rows), so pairs without any fact still get their row.
+    """
     spark = release.spark
-    dims = release.dims()
     facts = star_join(release).filter(F.col("year").between(*years))
     present = facts.groupBy("pair", "country_code").agg(
         F.array_sort(F.collect_set("year")).alias("years"))
-    scaffold = (spark.createDataFrame([(p,) for p in pairs], "pair string")
-                .crossJoin(dims["dim_country"].select("country_code")))
+    grid = spark.createDataFrame([(p, c) for p in pairs for c in countries],
+                                 "pair string, country_code string")
     lo, hi = years
-    joined = scaffold.join(present, ["pair", "country_code"], "left").withColumn(
+    joined = grid.join(present, ["pair", "country_code"], "left").withColumn(
         "years", F.coalesce("years", F.array().cast("array<int>")))
     return joined.select(
         "pair", "country_code",
