@@ -100,17 +100,62 @@ def cause_rollup(joined: DataFrame) -> DataFrame:
                  F.sum("attributable_deaths").alias("attributable_deaths")))
 
 
+def _pairs_of_cause(pairs: Mapping) -> dict[str, list[str]]:
+    out: dict[str, list[str]] = {}
+    for pair, (_, causes) in pairs.items():
+        for cause in causes:
+            out.setdefault(cause, []).append(pair)
+    return out
+
+
+def coded_cell_parts(cause_deaths: DataFrame, risk_deaths: DataFrame,
+                     pairs: Mapping = rules.CODED_PAIRS,
+                     years: tuple[int, int] = rules.CODED_YEARS) -> DataFrame:
+    """Totals and attributable rows of the coded source as one aggregate of cause cells.
+
+    Total rows are routed to every pair that uses their cause, attributable
+    rows to their (risk, cause) pair; one aggregate over the union then
+    holds, per pair and cause cell, the total, the attributable sum and the
+    number of attributable rows.  This is the attributable-driven join of
+    the two cell sets done as a single shuffle, and it also works on
+    streams, where totals may arrive after their attributable rows.
+    """
+    by_cause = _pairs_of_cause(pairs)
+    cause_pairs = F.create_map(*[x for cause, ps in by_cause.items()
+                                 for x in (F.lit(cause), F.array(*[F.lit(p) for p in ps]))])
+    totals = (harmonise_coded(cause_deaths, years).filter(F.col("cause_id").isin(list(by_cause)))
+              .select(F.explode(F.element_at(cause_pairs, F.col("cause_id"))).alias("pair"),
+                      "cause_id", "sex_code", "age_group_code", "year",
+                      F.col("value").alias("total_part"), F.lit(0.0).alias("attr_part"),
+                      F.lit(0).cast("long").alias("attr_rows")))
+    attrs = (filters.route_coded_pairs(harmonise_coded(risk_deaths, years), pairs)
+             .select("pair", "cause_id", "sex_code", "age_group_code", "year",
+                     F.lit(0.0).alias("total_part"), F.col("value").alias("attr_part"),
+                     F.lit(1).cast("long").alias("attr_rows")))
+    return (totals.unionByName(attrs)
+            .groupBy("pair", "cause_id", "sex_code", "age_group_code", "year")
+            .agg(F.sum("total_part").alias("total_deaths"),
+                 F.sum("attr_part").alias("attributable_deaths"),
+                 F.sum("attr_rows").alias("attr_rows")))
+
+
+def coded_records_from_cells(cells: DataFrame, country: str = rules.COUNTRY_USA) -> DataFrame:
+    """Canonical records from cause cells: cells with attributable rows, summed over causes."""
+    return to_canonical(cause_rollup(cells.filter(F.col("attr_rows") > 0)), country)
+
+
 def attribution_coded(cause_deaths: DataFrame, risk_deaths: DataFrame,
                       pairs: Mapping = rules.CODED_PAIRS,
                       years: tuple[int, int] = rules.CODED_YEARS,
                       country: str = rules.COUNTRY_USA) -> DataFrame:
     """Source A: coded totals and attributable deaths as canonical pair records.
 
-    The join runs per cause *before* causes are summed, with the attributable
-    side driving: a cause without attributable rows adds nothing to the total.
+    Totals attach per cause *before* causes are summed, with the
+    attributable side driving: a cause without attributable rows adds
+    nothing to the total, and a missing total counts 0.
     """
-    return to_canonical(cause_rollup(coded_cause_join(cause_deaths, risk_deaths, pairs, years)),
-                        country)
+    return coded_records_from_cells(coded_cell_parts(cause_deaths, risk_deaths, pairs, years),
+                                    country)
 
 
 # --- Source B: rates per 100,000 and population ------------------------------------
@@ -298,18 +343,58 @@ def labelled_cells(labelled: DataFrame, attributable: bool,
 
 def labelled_total_join(labelled: DataFrame, pairs: Mapping = rules.LABELLED_PAIRS,
                         years: tuple[int, int] = rules.DEFAULT_YEARS) -> DataFrame:
-    """Total cells with the attributable sum of the same cell, after causes are summed."""
+    """Total cells with the attributable sum of the same cell, after causes are summed.
+
+    Two cell aggregates and a left join with the totals driving; see
+    :func:`labelled_cells_one_pass` for the single-aggregate form the
+    attribution uses.
+    """
     totals = labelled_cells(labelled, False, pairs, years)
     attr = labelled_cells(labelled, True, pairs, years)
     return total_left_join(totals, attr, list(CELL_KEYS)).select(
         *CELL_KEYS, "total_deaths", "attributable_deaths")
 
 
+def labelled_cells_one_pass(labelled: DataFrame, pairs: Mapping = rules.LABELLED_PAIRS,
+                            years: tuple[int, int] = rules.DEFAULT_YEARS) -> DataFrame:
+    """Both extracts in one scan and one aggregate, totals driving.
+
+    Each row is routed by its own extract's rule (cause for totals, risk
+    and cause for attributable rows); cells without a total row are
+    dropped, which is the left join with the totals driving.
+    """
+    is_total = F.col("source_file") == rules.LABELLED_TOTALS_FILE
+    is_attr = F.col("source_file") == rules.LABELLED_ATTRIBUTABLE_FILE
+    rows = labelled.filter(is_total | is_attr)
+    rows = rows.filter(
+        (F.col("measure_name") == rules.LABELLED_MEASURE)
+        & (F.col("metric_name") == rules.LABELLED_METRIC)
+        & F.col("year").between(*years)
+        & F.col("sex_name").isin(list(rules.LABELLED_SEX))
+        & F.col("cause_name").isin(sorted(_labelled_pair_by_cause(pairs))))
+    attr_pair = None
+    for name, (risk, pair_causes) in pairs.items():
+        cond = (F.col("rei_name") == risk) & F.col("cause_name").isin(list(pair_causes))
+        attr_pair = F.when(cond, F.lit(name)) if attr_pair is None else attr_pair.when(cond, F.lit(name))
+    pair = F.when(is_total, codes.lookup("cause_name", _labelled_pair_by_cause(pairs))).otherwise(attr_pair)
+    rows = (rows.withColumn("pair", pair)
+            .withColumn("sex_code", codes.lookup("sex_name", rules.LABELLED_SEX))
+            .withColumn("age_group_code", codes.age_from_label("age_name"))
+            .filter(F.col("pair").isNotNull() & F.col("age_group_code").isNotNull()))
+    cells = rows.groupBy(*CELL_KEYS).agg(
+        F.sum(F.when(is_total, F.col("val"))).alias("t"),
+        F.count(F.when(is_total, F.lit(1))).alias("t_rows"),
+        F.sum(F.when(~is_total, F.col("val"))).alias("a"))
+    return cells.filter(F.col("t_rows") > 0).select(
+        *CELL_KEYS, F.coalesce("t", F.lit(0.0)).alias("total_deaths"),
+        F.coalesce("a", F.lit(0.0)).alias("attributable_deaths"))
+
+
 def attribution_labelled(labelled: DataFrame, pairs: Mapping = rules.LABELLED_PAIRS,
                          years: tuple[int, int] = rules.DEFAULT_YEARS,
                          country: str = rules.COUNTRY_CHE) -> DataFrame:
     """Source D: labelled totals drive, attributable sums attach; location is ignored."""
-    return to_canonical(labelled_total_join(labelled, pairs, years), country)
+    return to_canonical(labelled_cells_one_pass(labelled, pairs, years), country)
 
 
 def attribution_only_labelled(labelled: DataFrame, location: str = rules.LEGACY_LOCATION,

@@ -283,19 +283,20 @@ class Warehouse:
     def manifest_path(self) -> str:
         return f"{self.root}/published"
 
-    def published_run_ids(self) -> list[str]:
+    def current_run_id(self) -> str | None:
+        """The greatest published run id (one aggregate over the manifests)."""
         try:
-            rows = self.spark.read.parquet(self.manifest_path).select("run_id").collect()
+            manifests = self.spark.read.parquet(self.manifest_path)
         except Exception as exc:  # no release published yet
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return []
+                return None
             raise
-        return sorted(r.run_id for r in rows)
+        return manifests.agg(F.max("run_id").alias("run_id")).first().run_id
 
     def current(self) -> Release | None:
         """The newest published release, or None before the first load."""
-        ids = self.published_run_ids()
-        return Release(self.spark, self.root, ids[-1]) if ids else None
+        run_id = self.current_run_id()
+        return Release(self.spark, self.root, run_id) if run_id else None
 
     def publish(self, release: Release, summary: dict[str, int]) -> None:
         """Make ``release`` current in one step by committing its manifest."""

@@ -117,46 +117,14 @@ def registry_attribution_stream(spark: SparkSession, landing_dir: str, year_code
 
 # --- Source A: totals and attributable rows as two streams ------------------------------------
 
-def _pairs_of_cause(pairs: Mapping) -> dict[str, list[str]]:
-    out: dict[str, list[str]] = {}
-    for pair, (_, causes) in pairs.items():
-        for cause in causes:
-            out.setdefault(cause, []).append(pair)
-    return out
-
-
-def coded_cell_parts(cause_rows: DataFrame, risk_rows: DataFrame,
-                     pairs: Mapping = rules.CODED_PAIRS) -> DataFrame:
-    """Both coded streams as one stream of partial cell sums.
-
-    Total rows are routed to every pair that uses their cause; attributable
-    rows to their (risk, cause) pair.  One streaming aggregate over the union
-    then holds, per pair and cause cell, the total, the attributable sum and
-    the number of attributable rows, whichever stream delivers first.
-    """
-    by_cause = _pairs_of_cause(pairs)
-    cause_pairs = F.create_map(*[x for cause, ps in by_cause.items()
-                                 for x in (F.lit(cause), F.array(*[F.lit(p) for p in ps]))])
-    totals = (A.harmonise_coded(cause_rows).filter(F.col("cause_id").isin(list(by_cause)))
-              .select(F.explode(F.element_at(cause_pairs, F.col("cause_id"))).alias("pair"),
-                      "cause_id", "sex_code", "age_group_code", "year",
-                      F.col("value").alias("total_part"), F.lit(0.0).alias("attr_part"),
-                      F.lit(0).cast("long").alias("attr_rows")))
-    attrs = (filters.route_coded_pairs(A.harmonise_coded(risk_rows), pairs)
-             .select("pair", "cause_id", "sex_code", "age_group_code", "year",
-                     F.lit(0.0).alias("total_part"), F.col("value").alias("attr_part"),
-                     F.lit(1).cast("long").alias("attr_rows")))
-    return (totals.unionByName(attrs)
-            .groupBy("pair", "cause_id", "sex_code", "age_group_code", "year")
-            .agg(F.sum("total_part").alias("total_deaths"),
-                 F.sum("attr_part").alias("attributable_deaths"),
-                 F.sum("attr_rows").alias("attr_rows")))
+def coded_cell_parts(cause_rows: DataFrame, risk_rows: DataFrame) -> DataFrame:
+    """Both coded streams as one streaming aggregate of cause cells (see the batch job)."""
+    return A.coded_cell_parts(cause_rows, risk_rows)
 
 
 def coded_records_from_cells(cells: DataFrame) -> DataFrame:
     """Canonical source A records from the cell state: cells with attributable rows only."""
-    kept = cells.filter(F.col("attr_rows") > 0)
-    return A.to_canonical(A.cause_rollup(kept), rules.COUNTRY_USA)
+    return A.coded_records_from_cells(cells)
 
 
 def coded_attribution_stream(spark: SparkSession, landing_dir: str, run: StreamRun,

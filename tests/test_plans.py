@@ -54,3 +54,14 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(one, many)
+
+
+def test_single_aggregate_forms_equal_the_joins(spark):
+    """The one-shuffle attributions give exactly what the two-aggregate joins give."""
+    for folder in ("odd", "sf0.01"):
+        src = SourceTables(spark, data_dir(folder))
+        joined = A.to_canonical(A.cause_rollup(A.coded_cause_join(src.cause_deaths, src.risk_deaths)), "USA")
+        assert_same_rows(A.attribution_coded(src.cause_deaths, src.risk_deaths).collect(), joined.collect())
+        labelled = src.labelled_estimates
+        assert_same_rows(A.labelled_cells_one_pass(labelled).collect(),
+                         A.labelled_total_join(labelled).collect())
