@@ -56,28 +56,50 @@ def labelled_glob_scan(labelled: DataFrame) -> DataFrame:
     return labelled.join(with_risk, "source_file", "left_semi").select(*GLOB_COLUMNS)
 
 
+def _read_one_csv(spark: SparkSession, path: str) -> DataFrame:
+    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    columns = set(raw.columns)
+    cols = []
+    for field in CSV_SCHEMA.fields:
+        name = field.name
+        if name == "rei_id" and name not in columns and "risk_id" in columns:
+            name = "risk_id"              # older extracts call the risk id risk_id
+        if name in columns:
+            cols.append(F.col(name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return raw.select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"), *cols)
+
+
 def read_labelled_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read labelled CSV extracts by header name with declared types.
 
     Each row keeps the name of the file it came from.  Columns are matched
-    by header, so extracts may order them differently; a missing ``rei_*``
-    column reads as NULL.  A missing path fails with Spark's error naming it.
+    by header, so extracts may order them differently; a missing column
+    reads as NULL.  A missing path fails with Spark's error naming it.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    frames = []
+    out = None
     for path in paths:
-        raw = (spark.read.option("header", True).option("escape", '"')
-               .option("enforceSchema", False).csv(path))
-        cols = []
-        for field in CSV_SCHEMA.fields:
-            if field.name in raw.columns:
-                cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-            else:
-                cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        frames.append(raw.select(
-            F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
-            *cols))
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
+        df = _read_one_csv(spark, path)
+        out = df if out is None else out.unionByName(df)
     return out
+
+
+def read_labelled_glob(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read many extracts, skipping files whose header has no risk column.
+
+    A file qualifies when its header has ``rei_id`` or, failing that,
+    ``risk_id`` (read as ``rei_id``).  Only headers are inspected per file;
+    the rows are read in one scan per qualifying file.
+    """
+    keep = []
+    for path in paths:
+        header = spark.read.option("header", True).csv(path).columns
+        if "rei_id" in header or "risk_id" in header:
+            keep.append(path)
+    if not keep:
+        return spark.createDataFrame([], T.StructType(
+            [T.StructField("source_file", T.StringType())] + CSV_SCHEMA.fields)).select(*GLOB_COLUMNS)
+    return read_labelled_csv(spark, keep).select(*GLOB_COLUMNS)
