@@ -38,8 +38,9 @@ STATEMENT_PATTERN = (
 # One VALUES tuple: quoted strings (with '' and backslash escapes) or any text
 # without brackets or quotes, between a bracket pair.
 TUPLE_PATTERN = r"\(((?:'(?:[^'\\]++|\\.|'')*+'|[^()']++)*+)\)"
-# One field: a quoted string, or an unquoted run up to the next comma.
-FIELD_PATTERN = r"('(?:[^'\\]++|\\.|'')*+'|[^,\s][^,]*+)"
+# One field, anchored at the tuple start or at a comma: a quoted string, or an
+# unquoted run (possibly empty) up to the next comma.
+FIELD_PATTERN = r"(?:^|,)\s*+('(?:[^'\\]++|\\.|'')*+'|[^,]*+)"
 
 
 def lenient_text(text: Column) -> Column:
