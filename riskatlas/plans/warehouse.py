@@ -373,16 +373,21 @@ def write_release(release: Release, accepted: DataFrame,
     return summary
 
 
-def fact_sink(fact: DataFrame, path: str) -> int:
+def fact_sink(fact: DataFrame, path: str | None = None, jdbc_url: str | None = None,
+              jdbc_table: str | None = None, jdbc_properties: dict | None = None) -> int:
     """Write one pair's fact table and return its row count.
 
-    An empty pair writes nothing and returns 0; readers see an empty table
-    with the declared schema.  The input is the numbered fact set, already
-    written once, so counting it first does not recompute the load.
+    The table goes to Parquet at ``path`` and/or, when ``jdbc_url`` is given,
+    is appended to ``jdbc_table`` over JDBC (the database's driver must be on
+    the classpath).  An empty pair writes nothing and returns 0; readers see
+    an empty table with the declared schema.  The input is the numbered fact
+    set, already written once, so counting it first does not recompute the load.
     """
     rows = fact.count()
-    if rows:
+    if rows and path:
         fact.coalesce(1).write.mode("errorifexists").parquet(path)
+    if rows and jdbc_url:
+        fact.write.mode("append").jdbc(jdbc_url, jdbc_table, properties=jdbc_properties or {})
     return rows
 
 
