@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what a job returns, for tests.
+"""Expected-result SQL (DuckDB dialect) stating what a job returns, for tests.
 
 Each ``sql/<job>.sql`` file queries the delivered tables registered as views
 under their own names.  Only jobs whose whole result SQL can state have one.

@@ -75,7 +75,8 @@ def _clean_field(f: Column) -> Column:
     value = F.trim(f)
     quoted = value.startswith("'") & value.endswith("'") & (F.length(value) >= 2)
     inner = value.substr(F.lit(2), F.length(value) - 2)
-    unescaped = F.regexp_replace(F.regexp_replace(inner, r"\\'", "'"), "''", "'")
+    # One left-to-right pass, so an escaped quote next to another quote is read once.
+    unescaped = F.regexp_replace(inner, r"\\'|''", "'")
     return (F.when(quoted, unescaped)
             .when(F.upper(value) == "NULL", F.lit(None).cast("string"))
             .otherwise(value))

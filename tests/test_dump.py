@@ -113,3 +113,36 @@ def test_dump_rates_follow_file_order(spark):
                                "line_no long, dump_name string, text string")
     out = from_dump.rates_attribution_from_dump(dump.ingest_dump_tables(st)).collect()
     assert [(r.total_deaths, r.attributable_deaths) for r in out] == [(21165.0, 16932.0)]
+
+
+from hypothesis import given, settings  # noqa: E402
+from hypothesis import strategies as st  # noqa: E402
+
+# Backslashes other than before a quote are kept verbatim, so the alphabet leaves them out.
+TEXT = st.text(alphabet=st.sampled_from(list("ab ,;()'xyzé\n-")), max_size=12)
+VALUE = st.one_of(st.none(), st.integers(-10**6, 10**6), TEXT)
+
+
+def render(value, backslash: bool) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, int):
+        return str(value)
+    body = value.replace("'", "\\'") if backslash else value.replace("'", "''")
+    return "'" + body + "'"
+
+
+def expected(value):
+    return None if value is None else str(value)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.lists(VALUE, min_size=1, max_size=5), min_size=1, max_size=4), st.booleans())
+def test_rendered_values_parse_back(spark, tuples, backslash):
+    """Made-up values rendered as one INSERT statement come back field for field."""
+    values = ",\n ".join("(" + ", ".join(render(v, backslash) for v in t) + ")" for t in tuples)
+    text = f"INSERT INTO `t` VALUES {values};"
+    df = spark.createDataFrame([(1, "made_up.sql", text)], "line_no long, dump_name string, text string")
+    got = [r.fields for r in dump.dump_rows(df, "t").orderBy("pos").collect()]
+    want = [[expected(v) if not isinstance(v, str) else v for v in t] for t in tuples]
+    assert got == want

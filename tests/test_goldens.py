@@ -266,3 +266,17 @@ def test_fact_ids_restart_per_pair_and_refresh(spark, tmp_path):
         ids = release.facts().groupBy("pair").agg(F.sort_array(F.collect_list("fact_id")).alias("ids"))
         assert {r.pair: r.ids for r in ids.collect()} == {"smoking_lung_cancer": [1, 2, 3, 4],
                                                           "bmi_cardiovascular": [1]}
+
+
+def test_stopped_load_stays_invisible_and_rerun_publishes(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    first = W.build_warehouse(spark, canonical(spark, [("smoking_lung_cancer", "USA", "M", "ALL", 2017, 1.0, 1.0)]), root)
+    warehouse = W.Warehouse(spark, root)
+    # A run that stops after staging and validating, before writing facts or publishing.
+    stopped = W.stage_release(warehouse, canonical(spark, [("smoking_lung_cancer", "USA", "M", "ALL", 2018, 9.0, 9.0)]))
+    W.validate_release(stopped)
+    assert warehouse.current().run_id == first.run_id
+    assert [r.year_id for r in warehouse.current().facts().collect()] == [5]
+    rerun = W.build_warehouse(spark, canonical(spark, [("smoking_lung_cancer", "USA", "M", "ALL", 2019, 2.0, 1.0)]), root)
+    assert warehouse.current().run_id == rerun.run_id != stopped.run_id
+    assert [r.year_id for r in warehouse.current().facts().collect()] == [7]

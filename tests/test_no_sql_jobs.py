@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force versions and exact counts."""
+"""Jobs without expected-result SQL, checked against brute-force versions and exact counts."""
 
 from __future__ import annotations
 

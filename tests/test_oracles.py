@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL in DuckDB."""
+"""Every job with expected-result SQL returns the same rows as that SQL in DuckDB."""
 
 from __future__ import annotations
 
