@@ -302,10 +302,9 @@ def build_warehouse_from_dumps(spark, source_dir, root: str | None = None):
     """The full delivery (three dumps and the labelled extracts) loaded as a release."""
     s = _src(spark, source_dir)
     root = root or etl.default_warehouse_root(spark, source_dir) + "-dumps"
-    tuples_path = scratch_path(spark, "dump-tuples")
-    dump.ingest_dump_tables(s.dump_text).write.mode("errorifexists").parquet(tuples_path)
-    canonical = from_dump.all_sources_from_tuples(spark.read.parquet(tuples_path),
-                                                  s.labelled_estimates)
+    ingest_dir = scratch_path(spark, "dump-ingest")
+    dump.write_dump_tables(dump.ingest_dump_tables(s.dump_text), ingest_dir)
+    canonical = from_dump.all_sources_from_ingest(spark, ingest_dir, s.labelled_estimates)
     release = W.build_warehouse(spark, canonical, root)
     return release.facts().select("pair", "fact_id", *W.GRAIN_IDS, "total_deaths",
                                   "attributable_deaths")

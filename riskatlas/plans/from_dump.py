@@ -7,7 +7,7 @@ delivered tables, so the attribution code is shared with the table path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskatlas import rules
 from riskatlas.plans import attribution
@@ -57,3 +57,22 @@ def all_sources_from_tuples(tuples: DataFrame, labelled: DataFrame) -> DataFrame
         registry_attribution_from_dump(tuples),
         attribution.attribution_labelled(labelled),
     )
+
+
+def all_sources_from_ingest(spark: SparkSession, ingest_dir: str, labelled: DataFrame) -> DataFrame:
+    """Canonical records of all four sources from the typed tables of a dump ingest.
+
+    ``ingest_dir`` is the output of :func:`riskatlas.sources.dump.write_dump_tables`.
+    """
+    def read(table: str) -> DataFrame:
+        return dump.read_dump_table(spark, ingest_dir, table)
+
+    diseases = {str(d): v for d, v in rules.REGISTRY_DISEASES.items()}
+    return attribution.union_sources(
+        attribution.attribution_coded(read("fact_disease"), read("fact_disease_risk")),
+        attribution.attribution_from_rates(dump.read_rate_tables(spark, ingest_dir), read("population"),
+                                           order=FILE_ORDER),
+        attribution.attribution_from_registry(read("disease_data"), read("rok"), diseases=diseases,
+                                              genders={"1": "M", "2": "F"}, order=FILE_ORDER),
+        attribution.attribution_labelled(labelled),
+    )

@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 
 from riskatlas import rules
 from riskatlas.functions.codes import round_half_away
+from riskatlas.session import run_jobs
 
 GRAIN_IDS = ("country_id", "sex_id", "age_group_id", "year_id")
 FACT_KEY = ("pair", *GRAIN_IDS)
@@ -343,10 +344,12 @@ def validate_release(release: Release) -> DataFrame:
 
 def write_release(release: Release, accepted: DataFrame,
                   pairs: Sequence[str] = rules.PAIRS) -> dict[str, int]:
-    """Write dimensions, per-pair fact tables, rejects and stage counts."""
+    """Write dimensions, per-pair fact tables, rejects and stage counts.
+
+    The numbered facts are written once (partitioned by pair); every other
+    output is a small independent job, so they are submitted together.
+    """
     spark = release.spark
-    for name, df in dimensions(spark).items():
-        df.coalesce(1).write.mode("errorifexists").parquet(release.table_path(name))
     facts = surrogate_ids(accepted.select(
         "pair", *GRAIN_IDS, F.col("total_dec").alias("total_deaths"),
         F.col("attr_dec").alias("attributable_deaths")))
@@ -354,20 +357,27 @@ def write_release(release: Release, accepted: DataFrame,
     facts.write.mode("errorifexists").partitionBy("pair").parquet(facts_path)
     numbered = spark.read.parquet(facts_path)
     counts = {r.pair: r["count"] for r in numbered.groupBy("pair").count().collect()}
+    staged = release.read("_stage")
+    writes = []
+    for name, df in dimensions(spark).items():
+        writes.append(lambda df=df, name=name: df.coalesce(1).write.mode("errorifexists")
+                      .parquet(release.table_path(name)))
     for pair in pairs:
         if counts.get(pair):
             fact = (numbered.filter(F.col("pair") == pair)
                     .select("fact_id", *GRAIN_IDS,
                             F.col("total_deaths").alias(rules.PAIR_TOTAL_COLUMNS[pair]),
                             "attributable_deaths"))
-            fact.coalesce(1).write.mode("errorifexists").parquet(release.table_path(f"fact_{pair}"))
-    staged = release.read("_stage")
-    (staged.filter(F.col("reason").isNotNull())
-     .select("pair", "country_code", "sex_code", "age_group_code", "year",
-             "total_deaths", "attributable_deaths", "reason")
-     .write.mode("errorifexists").parquet(release.table_path("rejects")))
+            writes.append(lambda fact=fact, pair=pair: fact.coalesce(1).write.mode("errorifexists")
+                          .parquet(release.table_path(f"fact_{pair}")))
+    rejects = (staged.filter(F.col("reason").isNotNull())
+               .select("pair", "country_code", "sex_code", "age_group_code", "year",
+                       "total_deaths", "attributable_deaths", "reason"))
+    writes.append(lambda: rejects.write.mode("errorifexists").parquet(release.table_path("rejects")))
     stage = stage_counts(staged, numbered, pairs)
-    stage.coalesce(1).write.mode("errorifexists").parquet(release.table_path("stage_counts"))
+    writes.append(lambda: stage.coalesce(1).write.mode("errorifexists")
+                  .parquet(release.table_path("stage_counts")))
+    run_jobs(writes)
     summary = {pair: int(counts.get(pair, 0)) for pair in pairs}
     summary["fact_rows"] = sum(summary.values())
     return summary

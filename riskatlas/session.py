@@ -83,3 +83,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of one source table (a Parquet file or folder) inside ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
+
+
+def run_jobs(actions, max_workers: int = 8) -> list:
+    """Run independent Spark actions (zero-argument callables) concurrently.
+
+    Each action is its own Spark job; submitting them from several driver
+    threads lets the scheduler run their tasks side by side instead of one
+    small job after another.  The first failure is raised after all finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        errors = [f.exception() for f in futures]
+    for err in errors:
+        if err is not None:
+            raise err
+    return [f.result() for f in futures]

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from riskatlas import rules
 from riskatlas.functions.codes import null_to_zero
+from riskatlas.session import run_jobs
 
 REPLACEMENT_CHAR = "\ufffd"
 
@@ -199,20 +200,45 @@ def bind_rate_tables(tuples: DataFrame, tables: Sequence[str] = tuple(rules.RATE
 
 
 def write_dump_tables(tuples: DataFrame, out_dir: str) -> None:
-    """Write one typed table per known source table plus the short-tuple quarantine.
-
-    Each table is bound from the same exploded tuples; persisting them first
-    (a written table in ``out_dir``) keeps the statement parse to one pass.
+    """Write one typed table per known source table, the quarantine and the counts.
+
+    ``out_dir/_tuples`` holds the parsed tuples (partitioned by table), so the
+    statements are parsed once; each ``out_dir/<table>`` is then bound by
+    position and cast from it (ANSI casts fail the job on a bad year),
+    ``out_dir/quarantine`` keeps short tuples with their ``line_no`` and
+    ``pos``, and ``out_dir/counts`` holds tuples read, kept and quarantined
+    per table.
     """
+    spark = tuples.sparkSession
     staged = f"{out_dir}/_tuples"
     tuples.write.mode("errorifexists").partitionBy("table_name").parquet(staged)
-    parsed = tuples.sparkSession.read.parquet(staged)
-    (parsed.filter(F.col("short"))
-     .select("table_name", "dump_name", "line_no", "pos", "fields")
-     .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
+    parsed = spark.read.parquet(staged)
+    writes = [
+        lambda: (parsed.filter(F.col("short"))
+                 .select("table_name", "dump_name", "line_no", "pos", "fields")
+                 .write.mode("errorifexists").parquet(f"{out_dir}/quarantine")),
+        lambda: ingest_counts(parsed).coalesce(1).write.mode("errorifexists").parquet(
+            f"{out_dir}/counts"),
+    ]
     for table, fields in TABLE_FIELDS.items():
-        bind_columns(parsed, table, fields).write.mode("errorifexists").parquet(
-            f"{out_dir}/{table}")
+        bound = bind_columns(parsed, table, fields)
+        writes.append(lambda df=bound, t=table: df.write.mode("errorifexists").parquet(f"{out_dir}/{t}"))
+    run_jobs(writes)
+
+
+def read_dump_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """One typed table written by :func:`write_dump_tables`."""
+    return spark.read.parquet(f"{out_dir}/{table}")
+
+
+def read_rate_tables(spark: SparkSession, out_dir: str,
+                     tables: Sequence[str] = tuple(rules.RATE_TABLES)) -> DataFrame:
+    """The written rate tables as one table with ``table_name``, like ``death_rates``."""
+    out = None
+    for table in tables:
+        df = read_dump_table(spark, out_dir, table).withColumn("table_name", F.lit(table))
+        out = df if out is None else out.unionByName(df)
+    return out
 
 
 def read_dump_files(spark: SparkSession, paths: str | Sequence[str],

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from riskatlas.plans import from_dump
 from riskatlas.sources import dump
@@ -115,9 +117,6 @@ def test_dump_rates_follow_file_order(spark):
     assert [(r.total_deaths, r.attributable_deaths) for r in out] == [(21165.0, 16932.0)]
 
 
-from hypothesis import given, settings  # noqa: E402
-from hypothesis import strategies as st  # noqa: E402
-
 # Backslashes other than before a quote are kept verbatim, so the alphabet leaves them out.
 TEXT = st.text(alphabet=st.sampled_from(list("ab ,;()'xyzé\n-")), max_size=12)
 VALUE = st.one_of(st.none(), st.integers(-10**6, 10**6), TEXT)
@@ -146,3 +145,20 @@ def test_rendered_values_parse_back(spark, tuples, backslash):
     got = [r.fields for r in dump.dump_rows(df, "t").orderBy("pos").collect()]
     want = [[expected(v) if not isinstance(v, str) else v for v in t] for t in tuples]
     assert got == want
+
+
+def test_written_ingest_tables_round_trip(spark, tmp_path):
+    """Typed tables, quarantine and counts written by the ingest read back consistently."""
+    s = SourceTables(spark, data_dir("sf0.01"))
+    tuples = dump.ingest_dump_tables(s.dump_text)
+    out = str(tmp_path / "ingest")
+    dump.write_dump_tables(tuples, out)
+    counts = {r.table_name: (r.read, r.kept, r.quarantined) for r in spark.read.parquet(out + "/counts").collect()}
+    local = tuples.groupBy("table_name", "short").count().collect()
+    for table, (read, kept, quarantined) in counts.items():
+        assert read == kept + quarantined
+        assert quarantined == sum(r["count"] for r in local if r.table_name == table and r.short)
+        assert dump.read_dump_table(spark, out, table).count() == kept
+    assert spark.read.parquet(out + "/quarantine").count() == sum(c[2] for c in counts.values())
+    assert_same_rows(from_dump.all_sources_from_ingest(spark, out, s.labelled_estimates).collect(),
+                     from_dump.all_sources_from_tuples(tuples, s.labelled_estimates).collect())
