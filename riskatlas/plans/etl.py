@@ -15,7 +15,7 @@ from riskatlas.sources.tables import SourceTables
 
 log = logging.getLogger("riskatlas")
 
-_LOADED: dict[tuple[int, str], str] = {}
+_LOADED: dict[tuple[int, str], Release] = {}
 
 
 def default_warehouse_root(spark: SparkSession, source_dir: str) -> str:
@@ -33,16 +33,16 @@ def refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> Re
     """Run the full load and publish a new release; raises ``LoadError`` on refusal."""
     root = root or default_warehouse_root(spark, source_dir)
     release = build_warehouse(spark, canonical_records(spark, source_dir), root)
-    _LOADED[(id(spark.sparkContext), root)] = release.run_id
+    _LOADED[(id(spark.sparkContext), root)] = release
     return release
 
 
 def current_release(spark: SparkSession, source_dir: str, root: str | None = None) -> Release:
     """The release this session loaded from ``source_dir``, loading it on first use."""
     root = root or default_warehouse_root(spark, source_dir)
-    run_id = _LOADED.get((id(spark.sparkContext), root))
-    if run_id is not None:
-        return Release(spark, root, run_id)
+    release = _LOADED.get((id(spark.sparkContext), root))
+    if release is not None:
+        return release
     return refresh(spark, source_dir, root)
 
 

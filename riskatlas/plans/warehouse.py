@@ -5,6 +5,7 @@ Layout of a warehouse folder ``root``::
     root/releases/<run_id>/_stage            resolved canonical rows (lineage cut)
     root/releases/<run_id>/dim_country ...   the four dimensions
     root/releases/<run_id>/fact_<pair>       one table per pair, own total column
+    root/releases/<run_id>/facts_by_pair     all facts, partitioned by pair, for reports
     root/releases/<run_id>/rejects           records that did not resolve
     root/releases/<run_id>/stage_counts      rows per load stage and pair
     root/published/run_id=<run_id>/          one-row manifest, written last
@@ -29,7 +30,7 @@ import datetime as _dt
 import functools
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -217,13 +218,26 @@ def _new_run_id() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+FACTS_BY_PAIR_SCHEMA = T.StructType(
+    [T.StructField("fact_id", T.LongType())]
+    + [T.StructField(c, T.IntegerType()) for c in GRAIN_IDS]
+    + [T.StructField("total_deaths", T.DecimalType(15, 2)),
+       T.StructField("attributable_deaths", T.DecimalType(15, 2)),
+       T.StructField("pair", T.StringType())])
+
+
 @dataclass
 class Release:
-    """One published (or staged) set of dimensions and facts."""
+    """One published (or staged) set of dimensions and facts.
+
+    Table handles are kept per release, so reports that run one after the
+    other reuse the same file listings instead of listing the folders again.
+    """
 
     spark: SparkSession
     root: str
     run_id: str
+    _tables: dict = field(default_factory=dict, repr=False, compare=False)
 
     @property
     def path(self) -> str:
@@ -233,7 +247,9 @@ class Release:
         return f"{self.path}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(name))
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.parquet(self.table_path(name))
+        return self._tables[name]
 
     def dims(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in DIMENSION_NAMES}
@@ -248,15 +264,19 @@ class Release:
             return self.spark.createDataFrame([], fact_schema(pair))
 
     def facts(self, pairs: Sequence[str] = rules.PAIRS) -> DataFrame:
-        """All four fact tables as one long table with ``pair`` and ``total_deaths``."""
-        out = None
-        for pair in pairs:
-            df = self.fact_table(pair).select(
-                F.lit(pair).alias("pair"), "fact_id", *GRAIN_IDS,
-                F.col(rules.PAIR_TOTAL_COLUMNS[pair]).alias("total_deaths"),
-                "attributable_deaths")
-            out = df if out is None else out.unionByName(df)
-        return out
+        """All facts as one long table with ``pair`` and ``total_deaths``.
+
+        This reads the release's copy of the facts partitioned by pair, so a
+        filter on ``pair`` prunes whole partitions; its rows are exactly those
+        of the four ``fact_<pair>`` tables.
+        """
+        if "facts_by_pair" not in self._tables:
+            self._tables["facts_by_pair"] = (self.spark.read.schema(FACTS_BY_PAIR_SCHEMA)
+                                             .parquet(self.table_path("facts_by_pair")))
+        df = self._tables["facts_by_pair"]
+        if tuple(pairs) != tuple(rules.PAIRS):
+            df = df.filter(F.col("pair").isin(list(pairs)))
+        return df.select("pair", "fact_id", *GRAIN_IDS, "total_deaths", "attributable_deaths")
 
     def rejects(self) -> DataFrame:
         return self.read("rejects")
@@ -353,7 +373,7 @@ def write_release(release: Release, accepted: DataFrame,
     facts = surrogate_ids(accepted.select(
         "pair", *GRAIN_IDS, F.col("total_dec").alias("total_deaths"),
         F.col("attr_dec").alias("attributable_deaths")))
-    facts_path = release.table_path("_facts")
+    facts_path = release.table_path("facts_by_pair")
     facts.write.mode("errorifexists").partitionBy("pair").parquet(facts_path)
     numbered = spark.read.parquet(facts_path)
     counts = {r.pair: r["count"] for r in numbered.groupBy("pair").count().collect()}
