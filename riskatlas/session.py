@@ -23,14 +23,42 @@ JOB_CONF = {
 }
 
 
+# Sizing for very large inputs (hundreds of TB over a thousand executors).
+# Scans split files into 256 MB tasks; shuffles start wide and adaptive
+# execution coalesces them to ~256 MB partitions after measuring, so the
+# small post-aggregation shuffles of this job collapse to a few tasks while
+# the full-table shuffles (row-id dedupe, distinct counts) stay spill-free.
+# Skewed partitions over 512 MB and 5x the median are split at runtime, and a
+# join side is broadcast only when measured below 64 MB.
+LARGE_INPUT_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(64 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "riskatlas",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the job depends on."""
+                  extra_conf: dict[str, str] | None = None,
+                  large_input: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the job depends on.
+
+    ``large_input`` adds :data:`LARGE_INPUT_CONF`, the sizing for cluster runs
+    over very large tables; explicit ``shuffle_partitions`` and
+    ``extra_conf`` still win.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(JOB_CONF)
+    if large_input:
+        conf.update(LARGE_INPUT_CONF)
     conf.setdefault("spark.ui.enabled", "false")
     conf.setdefault("spark.ui.showConsoleProgress", "false")
     if shuffle_partitions is not None:
