@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 
 from riskatlas import rules
 from riskatlas.functions.codes import round_half_away
-from riskatlas.session import run_jobs
+from riskatlas.session import apply_job_conf, run_jobs
 
 GRAIN_IDS = ("country_id", "sex_id", "age_group_id", "year_id")
 FACT_KEY = ("pair", *GRAIN_IDS)
@@ -428,6 +428,7 @@ def build_warehouse(spark: SparkSession, canonical: DataFrame, root: str,
     Raises ``LoadError`` (publishing nothing) on a duplicate grain; ANSI
     errors (decimal overflow, bad casts) also fail before publishing.
     """
+    apply_job_conf(spark)
     warehouse = Warehouse(spark, root)
     release = stage_release(warehouse, canonical)
     accepted = validate_release(release)

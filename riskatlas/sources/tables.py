@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from riskatlas.session import table_path
+from riskatlas.session import apply_job_conf, table_path
 
 _S = T.StringType()
 _I = T.IntegerType()
@@ -84,6 +84,9 @@ class SourceTables:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        # The jobs rely on ANSI casts (bad years and overflow fail) and on
+        # adaptive execution; make sure the session has them on.
+        apply_job_conf(spark)
         self.spark = spark
         self.folder = folder
 
