@@ -12,12 +12,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the job depends on; anything else is left to the cluster.
-JOB_CONF = {
+# Settings the jobs depend on: ANSI casts (bad text and decimal overflow fail
+# instead of becoming NULL) and adaptive execution (runtime-sized broadcasts,
+# partition coalescing and skew splitting).
+REQUIRED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+# Defaults for sessions this library builds; anything else is left to the cluster.
+JOB_CONF = {
+    **REQUIRED_CONF,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
 }
@@ -67,14 +74,17 @@ def build_session(master: str | None = None, app_name: str = "riskatlas",
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    apply_job_conf(spark)
+    for key, value in conf.items():
+        if key.startswith("spark.sql."):
+            spark.conf.set(key, value)
     return spark
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings the job depends on to an existing session."""
-    for key, value in JOB_CONF.items():
-        spark.conf.set(key, value)
+    """Switch on the runtime SQL settings the jobs depend on, if a session lacks them."""
+    for key, value in REQUIRED_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
