@@ -25,6 +25,11 @@ def _whole(c) -> F.Column:
     return F.round(c, 0).cast(DEC_WHOLE)
 
 
+def _asc(*cols: str) -> list[F.Column]:
+    """Ascending sort keys with NULLs last (descending sorts put them first)."""
+    return [F.col(c).asc_nulls_last() for c in cols]
+
+
 def star_join(release: Release, facts: DataFrame | None = None) -> DataFrame:
     """Every fact of every pair with its country, sex, band and year attributes."""
     dims = release.dims()
@@ -76,7 +81,7 @@ def country_year_summary(release: Release, pairs: Sequence[str] = rules.PAIRS,
         for kind in ("total", "attr"):
             cols.append(_whole(F.coalesce(F.col(f"{kind}_{pair}"), F.lit(0).cast(DEC_SUM)))
                         .alias(f"{kind}_{short[pair]}"))
-    return joined.select(*cols).orderBy("country_name", "year")
+    return joined.select(*cols).orderBy(*_asc("country_name", "year"))
 
 
 def verification_matrix(release: Release, countries: Sequence[str] = ("CHE", "DEU", "SWE", "USA"),
@@ -92,7 +97,7 @@ def verification_matrix(release: Release, countries: Sequence[str] = ("CHE", "DE
             .select("country_name", "year",
                     *[_whole(F.coalesce(F.col(f"total_{p}"), F.lit(0).cast(DEC_SUM))).alias(names[p])
                       for p in pairs])
-            .orderBy("country_name", "year"))
+            .orderBy(*_asc("country_name", "year")))
 
 
 def country_trend(release: Release, pair: str = "smoking_lung_cancer",
@@ -100,7 +105,7 @@ def country_trend(release: Release, pair: str = "smoking_lung_cancer",
     """Yearly total deaths of one pair in one country, rounded to whole deaths."""
     facts = star_join(release).filter((F.col("pair") == pair) & (F.col("country_code") == country))
     return (facts.groupBy("year").agg(_whole(F.sum("total_deaths")).alias("deaths"))
-            .orderBy("year"))
+            .orderBy(*_asc("year")))
 
 
 def cell_detail(release: Release, pair: str = "smoking_lung_cancer", year: int = 2017,
@@ -116,7 +121,7 @@ def trend_by_country(release: Release, pair: str = "smoking_lung_cancer") -> Dat
     facts = star_join(release).filter(F.col("pair") == pair)
     return (facts.groupBy("country_name", "year")
             .agg(_whole(F.sum("total_deaths")).alias("deaths"))
-            .orderBy("country_name", "year"))
+            .orderBy(*_asc("country_name", "year")))
 
 
 def risk_comparison(release: Release, country: str = "USA",
@@ -133,7 +138,7 @@ def risk_comparison(release: Release, country: str = "USA",
     scaffold = dims["dim_year"].filter(F.col("year").between(*years)).select("year")
     return (scaffold.join(sums, "year", "left")
             .select("year", *[F.col(f"total_{p}").cast(DEC_SUM).alias(names[p]) for p in pairs])
-            .orderBy("year"))
+            .orderBy(*_asc("year")))
 
 
 def sex_breakdown(release: Release, pair: str = "smoking_lung_cancer") -> DataFrame:
@@ -142,7 +147,7 @@ def sex_breakdown(release: Release, pair: str = "smoking_lung_cancer") -> DataFr
     return (facts.groupBy("country_name", "sex_name")
             .agg(F.sum("total_deaths").cast(DEC_SUM).alias("total_deaths"),
                  F.sum("attributable_deaths").cast(DEC_SUM).alias("attributable_deaths"))
-            .orderBy(F.col("country_name").asc(), F.col("total_deaths").desc_nulls_first()))
+            .orderBy(F.col("country_name").asc_nulls_last(), F.col("total_deaths").desc_nulls_first()))
 
 
 def population_table(release: Release,
@@ -179,7 +184,7 @@ def attributable_share(release: Release, pair: str = "smoking_lung_cancer",
         F.sum("attributable_deaths").cast(DEC_SUM).alias("attributable_deaths"))
     return (sums.withColumn("attributable_percentage",
                             _share(F.col("total_deaths"), F.col("attributable_deaths")))
-            .orderBy("country_name"))
+            .orderBy(*_asc("country_name")))
 
 
 def attributable_share_matrix(release: Release) -> DataFrame:
@@ -189,7 +194,7 @@ def attributable_share_matrix(release: Release) -> DataFrame:
         F.sum("attributable_deaths").cast(DEC_SUM).alias("attributable_deaths"))
     return (sums.withColumn("attributable_percentage",
                             _share(F.col("total_deaths"), F.col("attributable_deaths")))
-            .orderBy("pair", "country_name", "year"))
+            .orderBy(*_asc("pair", "country_name", "year")))
 
 
 def load_audit(release: Release, pairs: Sequence[str] = rules.PAIRS) -> DataFrame:
@@ -202,7 +207,7 @@ def load_audit(release: Release, pairs: Sequence[str] = rules.PAIRS) -> DataFram
                  .select("ord", "table_name", F.coalesce("n", F.lit(0).cast("long")).alias("total_records")))
     total = per_table.agg(F.lit(len(pairs)).alias("ord"), F.lit("TOTAL").alias("table_name"),
                           F.sum("total_records").cast("long").alias("total_records"))
-    return per_table.unionByName(total).orderBy("ord").select("table_name", "total_records")
+    return per_table.unionByName(total).orderBy(*_asc("ord")).select("table_name", "total_records")
 
 
 def attributable_above_total(release: Release) -> DataFrame:

@@ -75,6 +75,20 @@ def latest_epoch(spark: SparkSession, output: str, schema: T.StructType) -> Data
     return epochs.join(F.broadcast(last), "epoch", "left_semi").select(*schema.fieldNames())
 
 
+def _start(stream_writer, run: StreamRun, every: str | None):
+    """Start a stream: drain what has landed and stop, or keep running every ``every``.
+
+    With ``every`` (for example ``"1 minute"``) the running query is returned
+    for the caller to manage; otherwise this waits until the landing folder
+    has no unprocessed file and returns None.
+    """
+    writer = stream_writer.option("checkpointLocation", run.checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
+
+
 CANONICAL_SCHEMA = T.StructType([
     T.StructField("pair", T.StringType()), T.StructField("country_code", T.StringType()),
     T.StructField("sex_code", T.StringType()), T.StructField("age_group_code", T.StringType()),
@@ -88,13 +102,13 @@ CANONICAL_SCHEMA = T.StructType([
 def registry_attribution_stream(spark: SparkSession, landing_dir: str, year_codes: DataFrame,
                                 run: StreamRun, max_files_per_trigger: int | None = None,
                                 diseases: Mapping[int, tuple[str, float]] = rules.REGISTRY_DISEASES,
-                                ) -> None:
+                                every: str | None = None):
     """Keep source C attribution current while registry files arrive.
 
     The stream sums death counts per year code, gender and disease (the
     running state); each batch turns the complete state into canonical
     records with the static year code table and writes them as one epoch.
-    Runs until the landing folder holds no unprocessed file.
+    Drains the landing folder and stops, or with ``every`` keeps running.
     """
     rows = read_landing(spark, landing_dir, "registry_deaths", max_files_per_trigger)
     rolled = A.region_rollup(rows, (1, 2), list(diseases))
@@ -110,9 +124,7 @@ def registry_attribution_stream(spark: SparkSession, landing_dir: str, year_code
                    "disease_id", {d: f for d, (_, f) in diseases.items()})))
         _write_epoch(A.to_canonical(out, rules.COUNTRY_SWE, rules.AGE_ALL), run.output, batch_id)
 
-    query = (rolled.writeStream.outputMode("complete").foreachBatch(finish)
-             .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    return _start(rolled.writeStream.outputMode("complete").foreachBatch(finish), run, every)
 
 
 # --- Source A: totals and attributable rows as two streams ------------------------------------
@@ -128,7 +140,7 @@ def coded_records_from_cells(cells: DataFrame) -> DataFrame:
 
 
 def coded_attribution_stream(spark: SparkSession, landing_dir: str, run: StreamRun,
-                             max_files_per_trigger: int | None = None) -> None:
+                             max_files_per_trigger: int | None = None, every: str | None = None):
     """Source A attribution over coded totals and attributable rows arriving as streams."""
     cause_rows = read_landing(spark, landing_dir, "cause_deaths", max_files_per_trigger)
     risk_rows = read_landing(spark, landing_dir, "risk_deaths", max_files_per_trigger)
@@ -137,9 +149,7 @@ def coded_attribution_stream(spark: SparkSession, landing_dir: str, run: StreamR
     def finish(batch: DataFrame, batch_id: int) -> None:
         _write_epoch(coded_records_from_cells(batch), run.output, batch_id)
 
-    query = (cells.writeStream.outputMode("complete").foreachBatch(finish)
-             .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    return _start(cells.writeStream.outputMode("complete").foreachBatch(finish), run, every)
 
 
 # --- Dump statements as a stream --------------------------------------------------------------
@@ -152,7 +162,7 @@ TUPLE_SCHEMA = T.StructType([
 
 
 def dump_ingest_stream(spark: SparkSession, landing_dir: str, run: StreamRun,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None, every: str | None = None):
     """Parse dump statements as they land, appending tuples per table.
 
     Full-width tuples go to ``output/tuples`` and short ones to
@@ -169,9 +179,7 @@ def dump_ingest_stream(spark: SparkSession, landing_dir: str, run: StreamRun,
         (batch.filter(F.col("short")).write.mode("overwrite").partitionBy("table_name")
          .parquet(f"{run.output}/quarantine/{epoch}"))
 
-    query = (tuples.writeStream.foreachBatch(append)
-             .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    return _start(tuples.writeStream.foreachBatch(append), run, every)
 
 
 def ingested_tuples(spark: SparkSession, run: StreamRun) -> DataFrame:

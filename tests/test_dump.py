@@ -162,3 +162,13 @@ def test_written_ingest_tables_round_trip(spark, tmp_path):
     assert spark.read.parquet(out + "/quarantine").count() == sum(c[2] for c in counts.values())
     assert_same_rows(from_dump.all_sources_from_ingest(spark, out, s.labelled_estimates).collect(),
                      from_dump.all_sources_from_tuples(tuples, s.labelled_estimates).collect())
+
+
+def test_crlf_dump_files(spark, tmp_path):
+    # Made-up dump file with Windows line endings.
+    text = ("INSERT INTO rok VALUES (1,2011),(2,2012);\r\n"
+            "-- note\r\nINSERT INTO `rok` VALUES\r\n (3,2013);\r\n")
+    (tmp_path / "sweden.sql").write_bytes(text.encode("utf-8"))
+    files = dump.read_dump_files(spark, str(tmp_path), line_sep=";\r\n")
+    rows = dump.dump_rows(files, "rok").orderBy("line_no", "pos").collect()
+    assert [r.fields for r in rows] == [["1", "2011"], ["2", "2012"], ["3", "2013"]]
