@@ -172,3 +172,22 @@ def test_crlf_dump_files(spark, tmp_path):
     files = dump.read_dump_files(spark, str(tmp_path), line_sep=";\r\n")
     rows = dump.dump_rows(files, "rok").orderBy("line_no", "pos").collect()
     assert [r.fields for r in rows] == [["1", "2011"], ["2", "2012"], ["3", "2013"]]
+
+
+def test_file_order_survives_split_reading(spark, tmp_path):
+    """line_no from split file reads sorts statements in their order within each file."""
+    s = SourceTables(spark, data_dir("sf0.01"))
+    stmts = s.dump_text.orderBy("line_no").collect()
+    by_file = {}
+    for r in stmts:
+        by_file.setdefault(r.dump_name, []).append(r)
+    for name, rows in by_file.items():
+        _write_dump([r.text for r in rows], tmp_path / name)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        files = dump.read_dump_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for name, rows in by_file.items():
+        read = sorted((r for r in files if r.dump_name == name), key=lambda r: r.line_no)
+        assert [r.text for r in read] == [r.text for r in rows]
