@@ -14,15 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def grouped_sum(df: DataFrame, keys: Sequence[str], value: str, alias: str,
-                zero_if_empty: bool = False) -> DataFrame:
-    """Sum ``value`` per key; NULLs are skipped, optionally an all-NULL group is 0."""
-    total = F.sum(F.col(value))
-    if zero_if_empty:
-        total = F.coalesce(total, F.lit(0.0))
-    return df.groupBy(*keys).agg(total.alias(alias))
-
-
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str],
               values: Sequence[str]) -> DataFrame:
     """Per key, the row that comes last in ``order`` wins, NULL values included.
@@ -49,7 +40,3 @@ def keep_last_value(df: DataFrame, keys: Sequence[str], order: str, value: str,
     return df.groupBy(*keys).agg(F.max(order).alias(order),
                                  F.max_by(F.col(value), F.col(order)).alias(alias or value))
 
-
-def row_count(df: DataFrame, alias: str = "rows") -> DataFrame:
-    """One row with the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias(alias))

@@ -44,12 +44,6 @@ def drop_unmapped(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.dropna(subset=list(cols))
 
 
-def arity_filter(df: DataFrame, min_width: int | Column, fields_col: str = "fields") -> DataFrame:
-    """Drop tuples with fewer fields than the table needs."""
-    width = F.lit(min_width) if isinstance(min_width, int) else min_width
-    return df.filter(F.size(fields_col) >= width)
-
-
 def location_filter(df: DataFrame, text: str = rules.LEGACY_LOCATION,
                     col: str = "location_name") -> DataFrame:
     """Case-insensitive substring match on the location; NULL never matches."""

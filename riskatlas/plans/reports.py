@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskatlas import rules
-from riskatlas.plans.warehouse import GRAIN_IDS, Release
+from riskatlas.plans.warehouse import Release
 
 DEC_SUM = T.DecimalType(25, 2)
 DEC_WHOLE = T.DecimalType(25, 0)

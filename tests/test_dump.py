@@ -161,7 +161,7 @@ def test_written_ingest_tables_round_trip(spark, tmp_path):
         assert dump.read_dump_table(spark, out, table).count() == kept
     assert spark.read.parquet(out + "/quarantine").count() == sum(c[2] for c in counts.values())
     assert_same_rows(from_dump.all_sources_from_ingest(spark, out, s.labelled_estimates).collect(),
-                     from_dump.all_sources_from_tuples(tuples, s.labelled_estimates).collect())
+                     from_dump.all_sources_from_dumps(s.dump_text, s.labelled_estimates).collect())
 
 
 def test_crlf_dump_files(spark, tmp_path):
