@@ -565,3 +565,21 @@ def source_consistency(spark, source_dir):
                             from_dump.rates_attribution_from_dump(tuples),
                             from_dump.registry_attribution_from_dump(tuples))
     return quality.source_consistency(tables, dumps)
+
+
+def exposure_vs_attribution(spark, source_dir):
+    """Source B exposure prevalence beside the attributable deaths of its pair."""
+    s = _src(spark, source_dir)
+    attributed = A.attribution_from_rates(s.death_rates, s.population_counts)
+    return quality.exposure_vs_attribution(s.exposure_values, attributed)
+
+
+def registry_region_profile(spark, source_dir):
+    """Registry deaths per region with their share of the national sum."""
+    s = _src(spark, source_dir)
+    return quality.registry_region_profile(s.registry_deaths, s.year_codes)
+
+
+def implied_fraction_trend(spark, source_dir):
+    """Yearly attributable fraction per pair and country and its change."""
+    return quality.implied_fraction_trend(reports.star_facts(_release(spark, source_dir)))

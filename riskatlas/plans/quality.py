@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from riskatlas import rules
 from riskatlas.functions import codes
-from riskatlas.plans.attribution import harmonise_sex_text, keep_last_rates, population_total
+from riskatlas.plans.attribution import (harmonise_sex_text, keep_last_rates,
+                                        keep_last_year_codes, population_total, registry_kept)
 
 
 def duplicate_ids(df: DataFrame, table_name: str, id_col: str = "id") -> DataFrame:
@@ -176,3 +177,54 @@ def source_consistency(from_tables: DataFrame, from_dumps: DataFrame) -> DataFra
     joined = t.join(d, keys, "full")
     return joined.withColumn("total_difference",
                              F.coalesce("dump_total", F.lit(0.0)) - F.coalesce("table_total", F.lit(0.0)))
+
+
+def exposure_vs_attribution(exposure: DataFrame, attributed: DataFrame,
+                            pairs: Mapping[str, str] = rules.EXPOSURE_PAIRS) -> DataFrame:
+    """Source B exposure prevalence beside the attributable deaths of the same pair.
+
+    ``attributed`` is the rates attribution (one row per pair, sex and
+    year); pairs without an exposure table show NULL exposure.
+    """
+    totals = exposure_totals(exposure).filter(F.col("table_name").isin(list(pairs)))
+    totals = totals.select(codes.lookup("table_name", pairs).alias("pair"), "sex_code", "year",
+                           F.col("total").alias("exposure_total"))
+    return (attributed.join(totals, ["pair", "sex_code", "year"], "left")
+            .select("pair", "sex_code", "year", "exposure_total", "total_deaths",
+                    "attributable_deaths"))
+
+
+def registry_region_profile(registry: DataFrame, year_codes: DataFrame,
+                            diseases: Mapping[int, tuple[str, float]] = rules.REGISTRY_DISEASES,
+                            years: tuple[int, int] = rules.DEFAULT_YEARS) -> DataFrame:
+    """Per region, gender and disease of the registry: deaths and share of the national sum.
+
+    The same rows as the source C attribution (male and female, positive
+    counts, listed diseases, known years in the window), kept per region.
+    The share's window runs over one (year, gender, disease) group of
+    regions at a time, a bounded set after the aggregate.
+    """
+    rows = registry_kept(registry).filter(F.col("disease_id").isin(list(diseases)))
+    per_region = rows.groupBy("year_id", "gender_id", "disease_id", "region_id").agg(
+        F.sum("death_cases").alias("deaths"))
+    joined = per_region.join(keep_last_year_codes(year_codes), "year_id")
+    joined = joined.filter(F.col("year").between(*years))
+    national = F.sum("deaths").over(Window.partitionBy("year", "gender_id", "disease_id"))
+    return joined.select("year", "gender_id", "disease_id", "region_id", "deaths",
+                         (F.col("deaths") / national).alias("share"))
+
+
+def implied_fraction_trend(star: DataFrame) -> DataFrame:
+    """Per pair, country and year: both sums, attributable / total, and its change.
+
+    A source with a fixed fraction shows a flat line; estimated sources move.
+    ``star`` is the star join of the loaded facts; the year-over-year window
+    runs per pair and country over at most the dimension's years.
+    """
+    yearly = star.groupBy("pair", "country_code", "year").agg(
+        F.sum("total_deaths").cast("double").alias("total_deaths"),
+        F.sum("attributable_deaths").cast("double").alias("attributable_deaths"))
+    fraction = F.col("attributable_deaths") / F.when(F.col("total_deaths") != 0, F.col("total_deaths"))
+    w = Window.partitionBy("pair", "country_code").orderBy("year")
+    return (yearly.withColumn("fraction", fraction)
+            .withColumn("change", F.col("fraction") - F.lag("fraction").over(w)))

@@ -94,6 +94,13 @@ RATE_PER = 100000.0
 # Exposure prevalence tables of source B, summed but never loaded.
 EXPOSURE_TABLES = ("lm_tobaco", "lm_alcohol_use_disorders", "em_air_polution")
 
+# The pair each exposure table describes (no table covers body-mass index).
+EXPOSURE_PAIRS = {
+    "lm_tobaco": "smoking_lung_cancer",
+    "lm_alcohol_use_disorders": "alcohol_cirrhosis",
+    "em_air_polution": "pollution_respiratory",
+}
+
 # --- Source C: registry counts ---------------------------------------------------
 
 # disease_id -> (pair, attributable fraction).
