@@ -24,8 +24,10 @@ from riskatlas.sources.tables import SourceTables
 from riskatlas.streaming import attribution_streams as streams
 
 
-# Jobs keyed by row id keep one row per id with dropDuplicates: repeated ids
-# are copies of one row, and the partial aggregate collapses them map-side.
+# Jobs keyed by row id keep one row per id with distinct() over the projected
+# columns: repeated ids are copies of one row, so this is one row per id, and a
+# keys-only aggregate runs as a hash aggregate whose partial step collapses the
+# copies map-side (dropDuplicates would need a sort-based first() per column).
 
 def _src(spark: SparkSession, source_dir: str) -> SourceTables:
     return SourceTables(spark, source_dir)
@@ -40,7 +42,7 @@ def _release(spark: SparkSession, source_dir: str) -> W.Release:
 def sex_from_code(spark, source_dir):
     """Coded sex to M/F/B per distinct row id."""
     df = _src(spark, source_dir).cause_deaths
-    return df.select("id", "sex_id", codes.sex_from_code("sex_id").alias("sex_code")).dropDuplicates(["id"])
+    return df.select("id", "sex_id", codes.sex_from_code("sex_id").alias("sex_code")).distinct()
 
 
 def sex_from_text(spark, source_dir):
@@ -52,7 +54,7 @@ def sex_from_text(spark, source_dir):
 def age_from_code(spark, source_dir):
     """Detailed coded ages to bands per distinct row id."""
     df = _src(spark, source_dir).cause_deaths
-    return df.select("id", "age_id", codes.age_from_code("age_id").alias("age_group_code")).dropDuplicates(["id"])
+    return df.select("id", "age_id", codes.age_from_code("age_id").alias("age_group_code")).distinct()
 
 
 def age_from_label(spark, source_dir):
@@ -78,37 +80,37 @@ def drop_unmapped(spark, source_dir):
     df = _src(spark, source_dir).cause_deaths.select(
         "id", codes.sex_from_code("sex_id").alias("sex_code"),
         codes.age_from_code("age_id").alias("age_group_code"))
-    return filters.drop_unmapped(df, ["sex_code", "age_group_code"]).dropDuplicates(["id"])
+    return filters.drop_unmapped(df, ["sex_code", "age_group_code"]).distinct()
 
 
 def measure_filter(spark, source_dir):
     """Coded attributable rows that are death counts, per distinct row id."""
     df = filters.measure_filter(_src(spark, source_dir).risk_deaths)
-    return df.select("id", "cause_id", "risk_id", "year", "value").dropDuplicates(["id"])
+    return df.select("id", "cause_id", "risk_id", "year", "value").distinct()
 
 
 def year_window(spark, source_dir, lo: int = 2014, hi: int = 2023):
     """Coded rows inside an inclusive year window, per distinct row id."""
     df = filters.year_window(_src(spark, source_dir).cause_deaths, (lo, hi))
-    return df.select("id", "year").dropDuplicates(["id"])
+    return df.select("id", "year").distinct()
 
 
 def exclude_aggregate_members(spark, source_dir):
     """Registry rows of males and females only, per distinct row id."""
     df = filters.exclude_aggregate_members(_src(spark, source_dir).registry_deaths, "gender_id", [1, 2])
-    return df.select("id", "gender_id", "disease_id", "death_cases").dropDuplicates(["id"])
+    return df.select("id", "gender_id", "disease_id", "death_cases").distinct()
 
 
 def positive_filter(spark, source_dir):
     """Registry rows with a positive death count, per distinct row id."""
     df = filters.positive_filter(_src(spark, source_dir).registry_deaths, "death_cases")
-    return df.select("id", "death_cases").dropDuplicates(["id"])
+    return df.select("id", "death_cases").distinct()
 
 
 def route_pairs(spark, source_dir):
     """Coded attributable rows whose risk and cause form a pair, tagged with it."""
     df = filters.route_coded_pairs(_src(spark, source_dir).risk_deaths)
-    return df.select("id", "pair", "risk_id", "cause_id").dropDuplicates(["id"])
+    return df.select("id", "pair", "risk_id", "cause_id").distinct()
 
 
 def location_filter(spark, source_dir, text: str = rules.LEGACY_LOCATION):
@@ -126,7 +128,7 @@ def apply_fraction(spark, source_dir):
     return df.select(
         "id", codes.lookup("disease_id", {d: p for d, (p, _) in diseases.items()}).alias("pair"),
         F.col("death_cases").alias("total_deaths"),
-        (F.col("death_cases") * fraction).alias("attributable_deaths")).dropDuplicates(["id"])
+        (F.col("death_cases") * fraction).alias("attributable_deaths")).distinct()
 
 
 # --- Aggregates and joins of the sources ----------------------------------------------------
