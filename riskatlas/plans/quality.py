@@ -36,13 +36,16 @@ def duplicate_source_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def conflicting_rates(rates: DataFrame, years: tuple[int, int] = rules.DEFAULT_YEARS) -> DataFrame:
-    """Rate cells written more than once with different values, and the winning rate."""
+    """Rate cells written more than once with different values, and the winning rate.
+
+    Rates are zero-filled first, so ``max_by`` (a hash aggregate) sees no NULL.
+    """
     rows = harmonise_sex_text(rates, years).withColumn("rate", codes.measure_or_zero("rate"))
     cells = rows.groupBy("table_name", "sex_code", "year").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("rate").alias("min_rate"),
         F.max("rate").alias("max_rate"),
-        F.max(F.struct("line_no", "rate")).getField("rate").alias("winning_rate"))
+        F.max_by("rate", "line_no").alias("winning_rate"))
     return cells.filter((F.col("rows") >= 2) & (F.col("min_rate") < F.col("max_rate")))
 
 
