@@ -65,3 +65,19 @@ def test_single_aggregate_forms_equal_the_joins(spark):
         labelled = src.labelled_estimates
         assert_same_rows(A.labelled_cells_one_pass(labelled).collect(),
                          A.labelled_total_join(labelled).collect())
+
+
+def test_raw_rows_are_pre_aggregated_before_shuffling(spark):
+    """Every exchange over source rows sits above a partial aggregate (hot keys collapse map-side)."""
+    src = SourceTables(spark, data_dir("sf0.01"))
+    for df in (A.attribution_coded(src.cause_deaths, src.risk_deaths),
+               A.attribution_from_rates(src.death_rates, src.population_counts),
+               A.attribution_from_registry(src.registry_deaths, src.year_codes),
+               A.attribution_labelled(src.labelled_estimates)):
+        text = plan_text(df)
+        tree = text.split("\n\n\n")[0].splitlines()
+        for i, line in enumerate(tree):
+            if "Exchange" in line and "BroadcastExchange" not in line:
+                below = tree[i + 1].strip()
+                assert "Aggregate" in below, f"exchange over raw rows:\n{text[:2000]}"
+        assert "partial_" in text
