@@ -280,9 +280,16 @@ def null_to_zero(spark, source_dir):
     return rows.select("line_no", "pos", codes.null_to_zero(F.col("fields")[6]).alias("value"))
 
 
-def ingest_dump_tables(spark, source_dir):
-    """Positional tuples of every known dump table, short ones flagged."""
-    return dump.ingest_dump_tables(_src(spark, source_dir).dump_text)
+def ingest_dump_tables(spark, source_dir, out_dir: str | None = None):
+    """Parse the dumps once into typed per-table outputs, a quarantine and counts.
+
+    The outputs go to ``out_dir`` (a fresh folder under the checkpoint root by
+    default); the result is every tuple, short ones flagged, read back from
+    what was written.
+    """
+    out_dir = out_dir or scratch_path(spark, "dump-ingest")
+    dump.write_dump_tables(dump.ingest_dump_tables(_src(spark, source_dir).dump_text), out_dir)
+    return dump.read_ingested_tuples(spark, out_dir)
 
 
 def coded_attribution_from_dump(spark, source_dir):

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import functools
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -48,6 +49,8 @@ STAGES = ("extracted_USA", "extracted_DEU", "extracted_SWE", "extracted_CHE", "r
           "inserted")
 DIMENSION_NAMES = ("dim_country", "dim_sex", "dim_age_group", "dim_year")
 
+log = logging.getLogger("riskatlas.load")
+
 
 def fact_schema(pair: str) -> T.StructType:
     """Schema of ``fact_<pair>``: grain ids, the pair's total column, attributable."""
@@ -349,16 +352,22 @@ def stage_release(warehouse: Warehouse, canonical: DataFrame) -> Release:
 
 
 def validate_release(release: Release) -> DataFrame:
-    """Check the staged rows; raise ``LoadError`` on a duplicate grain.
+    """Check the staged rows; raise ``LoadError`` on a duplicate grain or a missing key.
 
-    Accepted rows carry all four ids by construction (a missing id is a
-    reject reason), so the grain check is the one that can refuse a load.
+    One aggregate over the accepted rows finds both: grains held more than
+    once, and grains with a NULL id (none are expected, since a missing id
+    is a reject reason, but the constraint is checked before publishing).
     """
     staged = release.read("_stage")
     accepted = staged.filter(F.col("reason").isNull())
-    dupes = unique_violations(accepted).limit(5).collect()
-    if dupes:
-        raise LoadError(f"duplicate fact grain, load refused: {[r.asDict() for r in dupes]}")
+    any_missing = functools.reduce(lambda a, b: a | b, [F.col(c).isNull() for c in GRAIN_IDS])
+    bad = (accepted.groupBy(*FACT_KEY).agg(F.count(F.lit(1)).alias("copies"))
+           .filter((F.col("copies") > 1) | any_missing).limit(5).collect())
+    missing = [r.asDict() for r in bad if any(r[c] is None for c in GRAIN_IDS)]
+    if missing:
+        raise LoadError(f"fact row with a missing key, load refused: {missing}")
+    if bad:
+        raise LoadError(f"duplicate fact grain, load refused: {[r.asDict() for r in bad]}")
     return accepted
 
 
@@ -398,6 +407,8 @@ def write_release(release: Release, accepted: DataFrame,
     writes.append(lambda: stage.coalesce(1).write.mode("errorifexists")
                   .parquet(release.table_path("stage_counts")))
     run_jobs(writes)
+    for row in release.read("stage_counts").collect():   # 24 rows: stages x pairs
+        log.info("load %s: %s %s = %d", release.run_id, row.stage, row.pair, row.rows)
     summary = {pair: int(counts.get(pair, 0)) for pair in pairs}
     summary["fact_rows"] = sum(summary.values())
     return summary

@@ -23,6 +23,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskatlas import rules
 from riskatlas.functions.codes import null_to_zero
@@ -226,6 +227,16 @@ def write_dump_tables(tuples: DataFrame, out_dir: str) -> None:
     run_jobs(writes)
 
 
+def read_ingested_tuples(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every parsed tuple written by :func:`write_dump_tables`, short ones flagged."""
+    schema = T.StructType([
+        T.StructField("dump_name", T.StringType()), T.StructField("line_no", T.LongType()),
+        T.StructField("pos", T.IntegerType()), T.StructField("fields", T.ArrayType(T.StringType())),
+        T.StructField("short", T.BooleanType()), T.StructField("table_name", T.StringType())])
+    tuples = spark.read.schema(schema).parquet(f"{out_dir}/_tuples")
+    return tuples.select("table_name", "dump_name", "line_no", "pos", "fields", "short")
+
+
 def read_dump_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """One typed table written by :func:`write_dump_tables`."""
     return spark.read.parquet(f"{out_dir}/{table}")
