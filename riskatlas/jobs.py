@@ -9,6 +9,8 @@ published release.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -280,43 +282,56 @@ def null_to_zero(spark, source_dir):
     return rows.select("line_no", "pos", codes.null_to_zero(F.col("fields")[6]).alias("value"))
 
 
+_INGESTED: dict[tuple[int, str], str] = {}
+
+
+def _ingest(spark, source_dir: str) -> str:
+    """The folder of this session's ingest of ``source_dir``'s dumps, ingesting on first use.
+
+    The ingest writes typed per-table outputs, the short-tuple quarantine and
+    per-table counts, so the dump jobs parse the statements once per session.
+    """
+    key = (id(spark.sparkContext), os.path.abspath(source_dir))
+    if key not in _INGESTED:
+        out_dir = scratch_path(spark, "dump-ingest")
+        dump.write_dump_tables(dump.ingest_dump_tables(_src(spark, source_dir).dump_text), out_dir)
+        _INGESTED[key] = out_dir
+    return _INGESTED[key]
+
+
 def ingest_dump_tables(spark, source_dir, out_dir: str | None = None):
     """Parse the dumps once into typed per-table outputs, a quarantine and counts.
 
-    The outputs go to ``out_dir`` (a fresh folder under the checkpoint root by
-    default); the result is every tuple, short ones flagged, read back from
-    what was written.
+    The outputs go to ``out_dir`` (this session's ingest folder by default);
+    the result is every tuple, short ones flagged, read back from what was
+    written.
     """
-    out_dir = out_dir or scratch_path(spark, "dump-ingest")
-    dump.write_dump_tables(dump.ingest_dump_tables(_src(spark, source_dir).dump_text), out_dir)
-    return dump.read_ingested_tuples(spark, out_dir)
+    if out_dir is not None:
+        dump.write_dump_tables(dump.ingest_dump_tables(_src(spark, source_dir).dump_text), out_dir)
+    return dump.read_ingested_tuples(spark, out_dir or _ingest(spark, source_dir))
 
 
 def coded_attribution_from_dump(spark, source_dir):
-    """Source A canonical records from the raw dump statements."""
-    tuples = dump.ingest_dump_tables(_src(spark, source_dir).dump_text)
-    return from_dump.coded_attribution_from_dump(tuples)
+    """Source A canonical records from the raw dump statements (short tuples skipped, counted)."""
+    return from_dump.coded_attribution_from_ingest(spark, _ingest(spark, source_dir))
 
 
 def rates_attribution_from_dump(spark, source_dir):
-    """Source B canonical records from the raw dump statements."""
-    tuples = dump.ingest_dump_tables(_src(spark, source_dir).dump_text)
-    return from_dump.rates_attribution_from_dump(tuples)
+    """Source B canonical records from the raw dump statements (short tuples skipped, counted)."""
+    return from_dump.rates_attribution_from_ingest(spark, _ingest(spark, source_dir))
 
 
 def registry_attribution_from_dump(spark, source_dir):
-    """Source C canonical records from the raw dump statements."""
-    tuples = dump.ingest_dump_tables(_src(spark, source_dir).dump_text)
-    return from_dump.registry_attribution_from_dump(tuples)
+    """Source C canonical records from the raw dump statements (short tuples skipped, counted)."""
+    return from_dump.registry_attribution_from_ingest(spark, _ingest(spark, source_dir))
 
 
 def build_warehouse_from_dumps(spark, source_dir, root: str | None = None):
     """The full delivery (three dumps and the labelled extracts) loaded as a release."""
     s = _src(spark, source_dir)
     root = root or etl.default_warehouse_root(spark, source_dir) + "-dumps"
-    ingest_dir = scratch_path(spark, "dump-ingest")
-    dump.write_dump_tables(dump.ingest_dump_tables(s.dump_text), ingest_dir)
-    canonical = from_dump.all_sources_from_ingest(spark, ingest_dir, s.labelled_estimates)
+    canonical = from_dump.all_sources_from_ingest(spark, _ingest(spark, source_dir),
+                                                  s.labelled_estimates)
     release = W.build_warehouse(spark, canonical, root)
     return release.facts().select("pair", "fact_id", *W.GRAIN_IDS, "total_deaths",
                                   "attributable_deaths")
@@ -569,10 +584,10 @@ def source_consistency(spark, source_dir):
     tables = A.union_sources(A.attribution_coded(s.cause_deaths, s.risk_deaths),
                              A.attribution_from_rates(s.death_rates, s.population_counts),
                              A.attribution_from_registry(s.registry_deaths, s.year_codes))
-    tuples = dump.ingest_dump_tables(s.dump_text)
-    dumps = A.union_sources(from_dump.coded_attribution_from_dump(tuples),
-                            from_dump.rates_attribution_from_dump(tuples),
-                            from_dump.registry_attribution_from_dump(tuples))
+    ingest_dir = _ingest(spark, source_dir)
+    dumps = A.union_sources(from_dump.coded_attribution_from_ingest(spark, ingest_dir),
+                            from_dump.rates_attribution_from_ingest(spark, ingest_dir),
+                            from_dump.registry_attribution_from_ingest(spark, ingest_dir))
     return quality.source_consistency(tables, dumps)
 
 

@@ -59,20 +59,41 @@ def all_sources_from_tuples(tuples: DataFrame, labelled: DataFrame) -> DataFrame
     )
 
 
+def _reader(spark: SparkSession, ingest_dir: str):
+    def read(table: str) -> DataFrame:
+        return dump.read_dump_table(spark, ingest_dir, table)
+    return read
+
+
+def coded_attribution_from_ingest(spark: SparkSession, ingest_dir: str) -> DataFrame:
+    """Source A from the typed ``fact_disease`` and ``fact_disease_risk`` tables of an ingest."""
+    read = _reader(spark, ingest_dir)
+    return attribution.attribution_coded(read("fact_disease"), read("fact_disease_risk"))
+
+
+def rates_attribution_from_ingest(spark: SparkSession, ingest_dir: str) -> DataFrame:
+    """Source B from the typed population and rate tables of an ingest."""
+    read = _reader(spark, ingest_dir)
+    return attribution.attribution_from_rates(dump.read_rate_tables(spark, ingest_dir),
+                                              read("population"), order=FILE_ORDER)
+
+
+def registry_attribution_from_ingest(spark: SparkSession, ingest_dir: str) -> DataFrame:
+    """Source C from the typed ``disease_data`` and ``rok`` tables of an ingest."""
+    read = _reader(spark, ingest_dir)
+    diseases = {str(d): v for d, v in rules.REGISTRY_DISEASES.items()}
+    return attribution.attribution_from_registry(read("disease_data"), read("rok"), diseases=diseases,
+                                                 genders={"1": "M", "2": "F"}, order=FILE_ORDER)
+
+
 def all_sources_from_ingest(spark: SparkSession, ingest_dir: str, labelled: DataFrame) -> DataFrame:
     """Canonical records of all four sources from the typed tables of a dump ingest.
 
     ``ingest_dir`` is the output of :func:`riskatlas.sources.dump.write_dump_tables`.
     """
-    def read(table: str) -> DataFrame:
-        return dump.read_dump_table(spark, ingest_dir, table)
-
-    diseases = {str(d): v for d, v in rules.REGISTRY_DISEASES.items()}
     return attribution.union_sources(
-        attribution.attribution_coded(read("fact_disease"), read("fact_disease_risk")),
-        attribution.attribution_from_rates(dump.read_rate_tables(spark, ingest_dir), read("population"),
-                                           order=FILE_ORDER),
-        attribution.attribution_from_registry(read("disease_data"), read("rok"), diseases=diseases,
-                                              genders={"1": "M", "2": "F"}, order=FILE_ORDER),
+        coded_attribution_from_ingest(spark, ingest_dir),
+        rates_attribution_from_ingest(spark, ingest_dir),
+        registry_attribution_from_ingest(spark, ingest_dir),
         attribution.attribution_labelled(labelled),
     )

@@ -19,6 +19,7 @@ statement of any length is parsed in one pass.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,8 @@ from riskatlas import rules
 from riskatlas.functions.codes import null_to_zero
 from riskatlas.session import run_jobs
 
+log = logging.getLogger("riskatlas.ingest")
+
 REPLACEMENT_CHAR = "\ufffd"
 
 # Leading comment lines, INSERT INTO, optional public. and backticks, the name,
@@ -225,6 +228,9 @@ def write_dump_tables(tuples: DataFrame, out_dir: str) -> None:
         bound = bind_columns(parsed, table, fields)
         writes.append(lambda df=bound, t=table: df.write.mode("errorifexists").parquet(f"{out_dir}/{t}"))
     run_jobs(writes)
+    for row in spark.read.parquet(f"{out_dir}/counts").collect():   # one row per table
+        log.info("ingest %s: read %d, kept %d, quarantined %d",
+                 row.table_name, row.read, row.kept, row.quarantined)
 
 
 def read_ingested_tuples(spark: SparkSession, out_dir: str) -> DataFrame:
