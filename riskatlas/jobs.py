@@ -607,3 +607,19 @@ def registry_region_profile(spark, source_dir):
 def implied_fraction_trend(spark, source_dir):
     """Yearly attributable fraction per pair and country and its change."""
     return quality.implied_fraction_trend(reports.star_facts(_release(spark, source_dir)))
+
+
+def age_band_share(spark, source_dir):
+    """Each age band's share of total and attributable deaths per pair, country, sex and year."""
+    return quality.age_band_share(reports.star_facts(_release(spark, source_dir)))
+
+
+def fraction_outliers(spark, source_dir):
+    """Countries' attributable fractions per pair and year against their median."""
+    return quality.fraction_outliers(reports.star_facts(_release(spark, source_dir)))
+
+
+def late_row_audit(spark, source_dir):
+    """Rows each load window leaves out, per table and year."""
+    s = _src(spark, source_dir)
+    return quality.late_row_audit({name: s.table(name) for name in quality.LATE_ROW_TABLES})

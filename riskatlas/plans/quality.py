@@ -231,3 +231,69 @@ def implied_fraction_trend(star: DataFrame) -> DataFrame:
     w = Window.partitionBy("pair", "country_code").orderBy("year")
     return (yearly.withColumn("fraction", fraction)
             .withColumn("change", F.col("fraction") - F.lag("fraction").over(w)))
+
+
+def age_band_share(star: DataFrame, all_band: str = rules.AGE_ALL) -> DataFrame:
+    """Each age band's share of a cell's total and attributable deaths.
+
+    Cells are pair, country, sex and year; the all-ages band is left out so
+    that shares are not counted twice.  The window runs over at most the
+    four bands of one cell.
+    """
+    banded = (star.filter(F.col("age_group_code") != all_band)
+              .groupBy("pair", "country_code", "sex_code", "year", "age_group_code")
+              .agg(F.sum("total_deaths").cast("decimal(25,2)").alias("total_deaths"),
+                   F.sum("attributable_deaths").cast("decimal(25,2)").alias("attributable_deaths")))
+    cell = Window.partitionBy("pair", "country_code", "sex_code", "year")
+    cell_total = F.sum("total_deaths").over(cell).cast("double")
+    cell_attr = F.sum("attributable_deaths").over(cell).cast("double")
+    return banded.select(
+        "pair", "country_code", "sex_code", "year", "age_group_code", "total_deaths",
+        "attributable_deaths",
+        (F.col("total_deaths").cast("double") / F.when(cell_total != 0, cell_total)).alias("total_share"),
+        (F.col("attributable_deaths").cast("double") / F.when(cell_attr != 0, cell_attr))
+        .alias("attributable_share"))
+
+
+def fraction_outliers(star: DataFrame) -> DataFrame:
+    """Per pair and year, each country's attributable fraction against the countries' median.
+
+    ``deviation`` is the country's fraction minus the median of the pair's
+    country fractions that year; the countries farthest from it are the
+    sources to review.
+    """
+    yearly = star.groupBy("pair", "year", "country_code").agg(
+        F.sum("total_deaths").cast("double").alias("t"),
+        F.sum("attributable_deaths").cast("double").alias("a"))
+    fractions = yearly.select("pair", "year", "country_code",
+                              (F.col("a") / F.when(F.col("t") != 0, F.col("t"))).alias("fraction"))
+    medians = fractions.groupBy("pair", "year").agg(F.median("fraction").alias("median_fraction"))
+    return (fractions.join(medians, ["pair", "year"])
+            .withColumn("deviation", F.col("fraction") - F.col("median_fraction")))
+
+
+# Tables with a year column, their measure and the window their job uses.
+LATE_ROW_TABLES = {
+    "cause_deaths": ("value", rules.CODED_YEARS),
+    "risk_deaths": ("value", rules.CODED_YEARS),
+    "death_rates": ("rate", rules.DEFAULT_YEARS),
+    "population_counts": ("value", rules.DEFAULT_YEARS),
+    "exposure_values": ("value", rules.DEFAULT_YEARS),
+    "labelled_estimates": ("val", rules.DEFAULT_YEARS),
+}
+
+
+def late_row_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows outside each table's load window, per table and year, with their measure sum.
+
+    Sizes what the windows leave out; NULL measures count 0 in the sum.
+    """
+    out = None
+    for name, df in tables.items():
+        measure, (lo, hi) = LATE_ROW_TABLES[name]
+        part = (df.filter(~F.col("year").between(lo, hi))
+                .groupBy("year").agg(F.count(F.lit(1)).alias("rows"),
+                                     F.sum(codes.measure_or_zero(measure)).alias("measure_total"))
+                .select(F.lit(name).alias("table_name"), "year", "rows", "measure_total"))
+        out = part if out is None else out.unionByName(part)
+    return out
