@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import os
 from decimal import Decimal
@@ -82,3 +84,11 @@ def assert_same_rows(got: list, expected: list, ordered: bool = False):
         e = sorted(e, key=_key)
     bad = [(x, y) for x, y in zip(g, e) if not _close(x, y)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan, as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()

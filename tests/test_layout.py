@@ -6,8 +6,7 @@ from riskatlas.plans import attribution as A
 from riskatlas.sources.layout import partition_by_year
 from riskatlas.sources.tables import SourceTables
 
-from conftest import assert_same_rows, data_dir
-from test_plans import plan_text
+from conftest import assert_same_rows, data_dir, plan_text
 
 
 def test_year_partitioned_layout_gives_same_records_and_prunes(spark, tmp_path):

@@ -2,27 +2,16 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
-
 from riskatlas.plans import attribution as A
 from riskatlas.plans import warehouse as W
 from riskatlas.sources.tables import SourceTables
 
-from conftest import assert_same_rows, data_dir
+from conftest import assert_same_rows, data_dir, plan_text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
 
 
-def plan_text(df) -> str:
-    """The formatted physical plan, as ``explain`` prints it."""
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain("formatted")
-    return out.getvalue()
-
-
 def test_coded_scan_gets_the_filters(spark):
     src = SourceTables(spark, data_dir("sf0.01"))
     df = A.attribution_coded(src.cause_deaths, src.risk_deaths)
