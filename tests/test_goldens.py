@@ -280,3 +280,19 @@ def test_stopped_load_stays_invisible_and_rerun_publishes(spark, tmp_path):
     rerun = W.build_warehouse(spark, canonical(spark, [("smoking_lung_cancer", "USA", "M", "ALL", 2019, 2.0, 1.0)]), root)
     assert warehouse.current().run_id == rerun.run_id != stopped.run_id
     assert [r.year_id for r in warehouse.current().facts().collect()] == [7]
+
+
+def test_failure_while_writing_release_tables_keeps_old_release(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "wh")
+    first = W.build_warehouse(spark, canonical(spark, [("smoking_lung_cancer", "USA", "M", "ALL", 2017, 1.0, 1.0)]), root)
+
+    def failing_stage_counts(staged, inserted, pairs):
+        # A made-up fault: this table's job fails at runtime (ANSI division by zero).
+        return staged.sparkSession.range(1).select((F.lit(1) / F.lit(0)).alias("rows"))
+
+    monkeypatch.setattr(W, "stage_counts", failing_stage_counts)
+    with pytest.raises(Exception):
+        W.build_warehouse(spark, canonical(spark, [("smoking_lung_cancer", "USA", "F", "ALL", 2018, 5.0, 1.0)]), root)
+    current = W.Warehouse(spark, root).current()
+    assert current.run_id == first.run_id
+    assert [(r.sex_id, r.year_id) for r in current.facts().collect()] == [(1, 5)]
