@@ -623,3 +623,19 @@ def late_row_audit(spark, source_dir):
     """Rows each load window leaves out, per table and year."""
     s = _src(spark, source_dir)
     return quality.late_row_audit({name: s.table(name) for name in quality.LATE_ROW_TABLES})
+
+
+def sex_gap_trend(spark, source_dir):
+    """Male and female attributable deaths side by side per pair, country and year."""
+    return quality.sex_gap_trend(reports.star_facts(_release(spark, source_dir)))
+
+
+def dump_vs_table_rows(spark, source_dir):
+    """Dump tuples against delivered rows per dump table and year."""
+    s = _src(spark, source_dir)
+    ingest_dir = _ingest(spark, source_dir)
+    dumped = {name: dump.read_dump_table(spark, ingest_dir, name)
+              for name in quality.DUMP_TABLE_COUNTERPARTS}
+    delivered = {name: s.table(name) for name in
+                 {table for table, _ in quality.DUMP_TABLE_COUNTERPARTS.values()}}
+    return quality.dump_vs_table_rows(dumped, delivered)

@@ -297,3 +297,54 @@ def late_row_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
                 .select(F.lit(name).alias("table_name"), "year", "rows", "measure_total"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def sex_gap_trend(star: DataFrame) -> DataFrame:
+    """Male and female attributable deaths per pair, country and year, with gap and ratio.
+
+    Only cells with both sexes appear; the ratio is NULL when the female sum is 0.
+    """
+    yearly = star.filter(F.col("sex_code").isin("M", "F")).groupBy("pair", "country_code", "year").agg(
+        F.sum(F.when(F.col("sex_code") == "M", F.col("attributable_deaths"))).cast("decimal(25,2)")
+        .alias("male_attributable"),
+        F.sum(F.when(F.col("sex_code") == "F", F.col("attributable_deaths"))).cast("decimal(25,2)")
+        .alias("female_attributable"))
+    both = yearly.filter(F.col("male_attributable").isNotNull() & F.col("female_attributable").isNotNull())
+    return both.select(
+        "pair", "country_code", "year", "male_attributable", "female_attributable",
+        (F.col("male_attributable") - F.col("female_attributable")).cast("decimal(26,2)").alias("gap"),
+        (F.col("male_attributable").cast("double")
+         / F.when(F.col("female_attributable") != 0, F.col("female_attributable").cast("double")))
+        .alias("ratio"))
+
+
+# Dump table -> (delivered table, rows of it that the dump table corresponds to).
+DUMP_TABLE_COUNTERPARTS = {
+    "fact_disease": ("cause_deaths", None),
+    "fact_disease_risk": ("risk_deaths", None),
+    "population": ("population_counts", None),
+    **{t: ("death_rates", t) for t in rules.RATE_TABLES},
+    "lm_tobaco": ("exposure_values", "lm_tobaco"),
+}
+
+
+def dump_vs_table_rows(dump_tables: Mapping[str, DataFrame],
+                       delivered: Mapping[str, DataFrame]) -> DataFrame:
+    """Per dump table and year, full-width tuples in the dumps beside rows in the delivered table.
+
+    ``dump_tables`` are the typed tables of an ingest, ``delivered`` the
+    delivered tables by name.  A year only one side has shows NULL on the
+    other, so losses and additions of the delivery are visible per year.
+    """
+    out = None
+    for name, (table, table_name) in DUMP_TABLE_COUNTERPARTS.items():
+        dumped = dump_tables[name].groupBy("year").agg(F.count(F.lit(1)).alias("dump_rows"))
+        rows = delivered[table]
+        if table_name is not None:
+            rows = rows.filter(F.col("table_name") == table_name)
+        kept = rows.groupBy("year").agg(F.count(F.lit(1)).alias("table_rows"))
+        part = (dumped.join(kept, "year", "full")
+                .select(F.lit(name).alias("dump_table"), F.lit(table).alias("table_name"), "year",
+                        "dump_rows", "table_rows"))
+        out = part if out is None else out.unionByName(part)
+    return out
