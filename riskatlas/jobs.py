@@ -639,3 +639,9 @@ def dump_vs_table_rows(spark, source_dir):
     delivered = {name: s.table(name) for name in
                  {table for table, _ in quality.DUMP_TABLE_COUNTERPARTS.values()}}
     return quality.dump_vs_table_rows(dumped, delivered)
+
+
+def release_diff(spark, source_dir):
+    """What the latest refresh changed in the facts, against the release before it."""
+    release = _release(spark, source_dir)
+    return W.release_diff(release, W.Warehouse(spark, release.root).previous(release))

@@ -322,6 +322,18 @@ class Warehouse:
         run_id = self.current_run_id()
         return Release(self.spark, self.root, run_id) if run_id else None
 
+    def previous(self, release: Release) -> Release | None:
+        """The newest release published before ``release``, or None."""
+        try:
+            manifests = self.spark.read.parquet(self.manifest_path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return None
+            raise
+        run_id = (manifests.filter(F.col("run_id") < release.run_id)
+                  .agg(F.max("run_id").alias("run_id")).first().run_id)
+        return Release(self.spark, self.root, run_id) if run_id else None
+
     def publish(self, release: Release, summary: dict[str, int]) -> None:
         """Make ``release`` current in one step by committing its manifest."""
         schema = T.StructType([T.StructField("published_at", T.StringType()),
@@ -446,3 +458,32 @@ def build_warehouse(spark: SparkSession, canonical: DataFrame, root: str,
     summary = write_release(release, accepted, pairs)
     warehouse.publish(release, summary)
     return release
+
+
+def release_diff(current: Release, previous: Release | None) -> DataFrame:
+    """What a refresh changed: facts of two releases side by side on the grain.
+
+    ``change`` is ``added``, ``removed``, ``changed`` or ``same``.  Without a
+    previous release every fact is ``added``.  Facts are bounded by the
+    dimensions, so the full outer join is small.
+    """
+    new = current.facts().select(*FACT_KEY, F.col("total_deaths").alias("new_total"),
+                                 F.col("attributable_deaths").alias("new_attributable"))
+    if previous is None:
+        old = current.spark.createDataFrame([], T.StructType(
+            [T.StructField("pair", T.StringType())]
+            + [T.StructField(c, T.IntegerType()) for c in GRAIN_IDS]
+            + [T.StructField("old_total", T.DecimalType(15, 2)),
+               T.StructField("old_attributable", T.DecimalType(15, 2))]))
+    else:
+        old = previous.facts().select(*FACT_KEY, F.col("total_deaths").alias("old_total"),
+                                      F.col("attributable_deaths").alias("old_attributable"))
+    joined = new.join(old, list(FACT_KEY), "full")
+    change = (F.when(F.col("old_total").isNull() & F.col("old_attributable").isNull()
+                     & F.col("new_total").isNotNull(), F.lit("added"))
+              .when(F.col("new_total").isNull() & F.col("new_attributable").isNull(), F.lit("removed"))
+              .when(F.col("old_total").eqNullSafe(F.col("new_total"))
+                    & F.col("old_attributable").eqNullSafe(F.col("new_attributable")), F.lit("same"))
+              .otherwise(F.lit("changed")))
+    return joined.select(*FACT_KEY, "old_total", "new_total", "old_attributable", "new_attributable",
+                         change.alias("change"))

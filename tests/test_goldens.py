@@ -296,3 +296,20 @@ def test_failure_while_writing_release_tables_keeps_old_release(spark, tmp_path,
     current = W.Warehouse(spark, root).current()
     assert current.run_id == first.run_id
     assert [(r.sex_id, r.year_id) for r in current.facts().collect()] == [(1, 5)]
+
+
+def test_release_diff_shows_what_a_refresh_changed(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    W.build_warehouse(spark, canonical(spark, [
+        ("smoking_lung_cancer", "USA", "M", "ALL", 2017, 1.0, 1.0),
+        ("smoking_lung_cancer", "USA", "F", "ALL", 2017, 2.0, 1.0),
+        ("smoking_lung_cancer", "USA", "B", "ALL", 2017, 3.0, 1.0)]), root)
+    second = W.build_warehouse(spark, canonical(spark, [
+        ("smoking_lung_cancer", "USA", "M", "ALL", 2017, 1.0, 1.0),
+        ("smoking_lung_cancer", "USA", "F", "ALL", 2017, 2.5, 1.0),
+        ("smoking_lung_cancer", "USA", "M", "ALL", 2018, 4.0, 1.0)]), root)
+    wh = W.Warehouse(spark, root)
+    diff = {(r.sex_id, r.year_id): r.change for r in W.release_diff(second, wh.previous(second)).collect()}
+    assert diff == {(1, 5): "same", (2, 5): "changed", (3, 5): "removed", (1, 6): "added"}
+    first_only = W.release_diff(wh.previous(second), None).collect()
+    assert {r.change for r in first_only} == {"added"}
