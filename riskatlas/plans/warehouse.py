@@ -307,14 +307,21 @@ class Warehouse:
     def manifest_path(self) -> str:
         return f"{self.root}/published"
 
-    def current_run_id(self) -> str | None:
-        """The greatest published run id (one aggregate over the manifests)."""
+    def _manifests(self) -> DataFrame | None:
+        """Published manifests (run_id read as text), or None before the first load."""
         try:
-            manifests = self.spark.read.parquet(self.manifest_path)
-        except Exception as exc:  # no release published yet
+            return (self.spark.read.schema("published_at string, fact_rows long, run_id string")
+                    .parquet(self.manifest_path))
+        except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
+
+    def current_run_id(self) -> str | None:
+        """The greatest published run id (one aggregate over the manifests)."""
+        manifests = self._manifests()
+        if manifests is None:
+            return None
         return manifests.agg(F.max("run_id").alias("run_id")).first().run_id
 
     def current(self) -> Release | None:
@@ -324,12 +331,9 @@ class Warehouse:
 
     def previous(self, release: Release) -> Release | None:
         """The newest release published before ``release``, or None."""
-        try:
-            manifests = self.spark.read.parquet(self.manifest_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+        manifests = self._manifests()
+        if manifests is None:
+            return None
         run_id = (manifests.filter(F.col("run_id") < release.run_id)
                   .agg(F.max("run_id").alias("run_id")).first().run_id)
         return Release(self.spark, self.root, run_id) if run_id else None
