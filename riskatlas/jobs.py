@@ -645,3 +645,8 @@ def release_diff(spark, source_dir):
     """What the latest refresh changed in the facts, against the release before it."""
     release = _release(spark, source_dir)
     return W.release_diff(release, W.Warehouse(spark, release.root).previous(release))
+
+
+def cause_coverage(spark, source_dir):
+    """Which causes, disease codes or rate tables feed each pair per source and year."""
+    return quality.cause_coverage(_src(spark, source_dir))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from riskatlas import rules
 from riskatlas.functions import codes
+from riskatlas.operators import filters
+from riskatlas.plans import attribution as A
 from riskatlas.plans.attribution import (harmonise_sex_text, keep_last_rates,
                                         keep_last_year_codes, population_total, registry_kept)
 
@@ -348,3 +350,62 @@ def dump_vs_table_rows(dump_tables: Mapping[str, DataFrame],
                         "dump_rows", "table_rows"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def _expected_codes() -> dict[tuple[str, str], list[str]]:
+    """Per (pair, country): the codes that feed the pair in that country's source."""
+    out: dict[tuple[str, str], list[str]] = {}
+    for pair, (_, causes) in rules.CODED_PAIRS.items():
+        out[(pair, rules.COUNTRY_USA)] = sorted(causes)
+    for table, (pair, _) in rules.RATE_TABLES.items():
+        out.setdefault((pair, rules.COUNTRY_DEU), []).append(table)
+    for disease, (pair, _) in rules.REGISTRY_DISEASES.items():
+        out.setdefault((pair, rules.COUNTRY_SWE), []).append(str(disease))
+    for pair, (_, causes) in rules.LABELLED_PAIRS.items():
+        out[(pair, rules.COUNTRY_CHE)] = sorted(causes)
+    return out
+
+
+def cause_coverage(sources) -> DataFrame:
+    """Which of each pair's causes (or disease codes, or rate tables) appear per source and year.
+
+    A code is present in a year when at least one row that the source's
+    attribution would use carries it (the driving side: attributable rows
+    for the coded source, totals for the labelled one).  The year grid is a
+    literal relation of the configured pairs, countries and window years, so
+    years where nothing arrived still show every code as missing.
+    """
+    spark = sources.spark
+    coded = (filters.route_coded_pairs(A.harmonise_coded(sources.risk_deaths))
+             .select("pair", F.lit(rules.COUNTRY_USA).alias("country_code"), "year",
+                     F.col("cause_id").alias("code")))
+    rates = (A.kept_rates(sources.death_rates, tables=list(rules.RATE_TABLES))
+             .select(codes.lookup("table_name", {t: p for t, (p, _) in rules.RATE_TABLES.items()})
+                     .alias("pair"), F.lit(rules.COUNTRY_DEU).alias("country_code"), "year",
+                     F.col("table_name").alias("code")))
+    registry = (A.registry_kept(sources.registry_deaths)
+                .filter(F.col("disease_id").isin(list(rules.REGISTRY_DISEASES)))
+                .join(A.keep_last_year_codes(sources.year_codes), "year_id")
+                .select(codes.lookup("disease_id", {d: p for d, (p, _) in rules.REGISTRY_DISEASES.items()})
+                        .alias("pair"), F.lit(rules.COUNTRY_SWE).alias("country_code"), "year",
+                        F.col("disease_id").cast("string").alias("code")))
+    by_cause = {c: p for p, (_, cs) in rules.LABELLED_PAIRS.items() for c in cs}
+    labelled = (A.labelled_rows(sources.labelled_estimates, rules.LABELLED_TOTALS_FILE)
+                .filter(F.col("cause_name").isin(list(by_cause)))
+                .select(codes.lookup("cause_name", by_cause).alias("pair"),
+                        F.lit(rules.COUNTRY_CHE).alias("country_code"), "year",
+                        F.col("cause_name").alias("code")))
+    present = (coded.unionByName(rates).unionByName(registry).unionByName(labelled)
+               .groupBy("pair", "country_code", "year")
+               .agg(F.array_sort(F.collect_set("code")).alias("present_codes")))
+    grid_rows = []
+    for (pair, country), expected in _expected_codes().items():
+        lo, hi = rules.CODED_YEARS if country == rules.COUNTRY_USA else rules.DEFAULT_YEARS
+        grid_rows += [(pair, country, year, sorted(expected)) for year in range(lo, hi + 1)]
+    grid = spark.createDataFrame(grid_rows, "pair string, country_code string, year int, "
+                                            "expected_codes array<string>")
+    joined = grid.join(present, ["pair", "country_code", "year"], "left").withColumn(
+        "present_codes", F.coalesce("present_codes", F.array().cast("array<string>")))
+    return joined.select("pair", "country_code", "year", "expected_codes", "present_codes",
+                         F.array_sort(F.array_except("expected_codes", "present_codes"))
+                         .alias("missing_codes"))

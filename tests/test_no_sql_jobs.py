@@ -201,3 +201,35 @@ def test_dump_vs_table_rows_counts_match_brute_force(spark):
                 table_counts[(name, r.year)] = table_counts.get((name, r.year), 0) + 1
     keys = set(dump_counts) | set(table_counts)
     assert got == {k: (dump_counts.get(k), table_counts.get(k)) for k in keys}
+
+
+def test_cause_coverage_matches_brute_force(spark):
+    src = SourceTables(spark, data_dir("odd"))
+    got = {(r.pair, r.country_code, r.year): r for r in quality.cause_coverage(src).collect()}
+    assert len(got) == 4 * 10 + 12 * 11
+    for r in got.values():
+        assert sorted(set(r.present_codes) | set(r.missing_codes)) == sorted(r.expected_codes)
+    usa = {}
+    for r in src.risk_deaths.collect():
+        if (r.measure_id, r.metric_id) != ("1", "1") or r.year is None or not 2014 <= r.year <= 2023:
+            continue
+        if r.sex_id not in rules.CODED_SEX or r.age_id not in rules.CODED_AGE:
+            continue
+        for pair, (risk, causes) in rules.CODED_PAIRS.items():
+            if r.risk_id == risk and r.cause_id in causes:
+                usa.setdefault((pair, r.year), set()).add(r.cause_id)
+    for (pair, country, year), r in got.items():
+        if country == "USA":
+            assert r.present_codes == sorted(usa.get((pair, year), set()))
+    years = {}
+    for r in sorted(src.year_codes.collect(), key=lambda r: r.line_no):
+        years[r.year_id] = r.year
+    swe = {}
+    for r in src.registry_deaths.collect():
+        if r.gender_id in (1, 2) and r.death_cases is not None and r.death_cases > 0 \
+                and r.disease_id in rules.REGISTRY_DISEASES and r.year_id in years:
+            pair = rules.REGISTRY_DISEASES[r.disease_id][0]
+            swe.setdefault((pair, years[r.year_id]), set()).add(str(r.disease_id))
+    for (pair, country, year), r in got.items():
+        if country == "SWE":
+            assert r.present_codes == sorted(swe.get((pair, year), set()))
