@@ -650,3 +650,9 @@ def release_diff(spark, source_dir):
 def cause_coverage(spark, source_dir):
     """Which causes, disease codes or rate tables feed each pair per source and year."""
     return quality.cause_coverage(_src(spark, source_dir))
+
+
+def refresh_history(spark, source_dir):
+    """Every published release of this source folder's warehouse, oldest first, with its counts."""
+    release = _release(spark, source_dir)
+    return W.Warehouse(spark, release.root).history()

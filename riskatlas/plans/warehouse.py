@@ -296,6 +296,11 @@ class Release:
         return list(DIMENSION_NAMES) + [f"fact_{p}" for p in pairs]
 
 
+# Manifest columns; run_id is the partition folder, read as text.  Manifests
+# written before pair_rows existed read it as NULL.
+MANIFEST_SCHEMA = "published_at string, fact_rows long, pair_rows map<string,bigint>, run_id string"
+
+
 class Warehouse:
     """A folder of releases with one published pointer."""
 
@@ -310,8 +315,7 @@ class Warehouse:
     def _manifests(self) -> DataFrame | None:
         """Published manifests (run_id read as text), or None before the first load."""
         try:
-            return (self.spark.read.schema("published_at string, fact_rows long, run_id string")
-                    .parquet(self.manifest_path))
+            return (self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path))
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
@@ -338,11 +342,22 @@ class Warehouse:
                   .agg(F.max("run_id").alias("run_id")).first().run_id)
         return Release(self.spark, self.root, run_id) if run_id else None
 
+    def history(self) -> DataFrame:
+        """One row per published release: run id, publish time, fact rows in all and per pair."""
+        manifests = self._manifests()
+        if manifests is None:
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA).select(
+                "run_id", "published_at", "fact_rows", "pair_rows")
+        return manifests.select("run_id", "published_at", "fact_rows", "pair_rows").orderBy("run_id")
+
     def publish(self, release: Release, summary: dict[str, int]) -> None:
         """Make ``release`` current in one step by committing its manifest."""
         schema = T.StructType([T.StructField("published_at", T.StringType()),
-                               T.StructField("fact_rows", T.LongType())])
-        row = (_dt.datetime.now(_dt.timezone.utc).isoformat(), int(summary.get("fact_rows", 0)))
+                               T.StructField("fact_rows", T.LongType()),
+                               T.StructField("pair_rows", T.MapType(T.StringType(), T.LongType()))])
+        pair_rows = {k: int(v) for k, v in summary.items() if k != "fact_rows"}
+        row = (_dt.datetime.now(_dt.timezone.utc).isoformat(), int(summary.get("fact_rows", 0)),
+               pair_rows)
         (self.spark.createDataFrame([row], schema).coalesce(1).write.mode("errorifexists")
          .parquet(f"{self.manifest_path}/run_id={release.run_id}"))
 

@@ -313,3 +313,17 @@ def test_release_diff_shows_what_a_refresh_changed(spark, tmp_path):
     assert diff == {(1, 5): "same", (2, 5): "changed", (3, 5): "removed", (1, 6): "added"}
     first_only = W.release_diff(wh.previous(second), None).collect()
     assert {r.change for r in first_only} == {"added"}
+
+
+def test_refresh_history_lists_releases_with_pair_counts(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    wh = W.Warehouse(spark, root)
+    assert wh.history().count() == 0
+    first = W.build_warehouse(spark, canonical(spark, [("smoking_lung_cancer", "USA", "M", "ALL", 2017, 1.0, 1.0)]), root)
+    second = W.build_warehouse(spark, canonical(spark, [
+        ("smoking_lung_cancer", "USA", "M", "ALL", 2017, 1.0, 1.0),
+        ("alcohol_cirrhosis", "USA", "M", "ALL", 2017, 1.0, 1.0)]), root)
+    rows = wh.history().collect()
+    assert [r.run_id for r in rows] == [first.run_id, second.run_id]
+    assert [r.fact_rows for r in rows] == [1, 2]
+    assert rows[1].pair_rows["alcohol_cirrhosis"] == 1 and rows[0].pair_rows["alcohol_cirrhosis"] == 0
