@@ -63,3 +63,19 @@ def test_dump_stream_neither_loses_nor_repeats(spark, tmp_path):
     got = S.ingested_tuples(spark, run).collect()
     expected = dump.ingest_dump_tables(SourceTables(spark, data_dir("sf0.01")).dump_text).collect()
     assert_same_rows(got, expected)
+
+
+def test_registry_stream_runs_continuously(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    run = S.StreamRun(str(tmp_path / "ck"), str(tmp_path / "out"))
+    src = SourceTables(spark, data_dir("odd"))
+    land("registry_deaths", "odd", landing, 2)
+    query = S.registry_attribution_stream(spark, str(landing), src.year_codes, run, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = S.latest_epoch(spark, run.output, S.CANONICAL_SCHEMA).collect()
+    expected = A.attribution_from_registry(src.registry_deaths, src.year_codes).collect()
+    assert_same_rows(got, expected)
