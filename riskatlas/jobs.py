@@ -656,3 +656,8 @@ def refresh_history(spark, source_dir):
     """Every published release of this source folder's warehouse, oldest first, with its counts."""
     release = _release(spark, source_dir)
     return W.Warehouse(spark, release.root).history()
+
+
+def fraction_sensitivity(spark, source_dir, step: float = 0.05):
+    """Attributable deaths per pair, country and year with the fraction moved by +/- ``step``."""
+    return quality.fraction_sensitivity(reports.star_facts(_release(spark, source_dir)), step)

@@ -409,3 +409,23 @@ def cause_coverage(sources) -> DataFrame:
     return joined.select("pair", "country_code", "year", "expected_codes", "present_codes",
                          F.array_sort(F.array_except("expected_codes", "present_codes"))
                          .alias("missing_codes"))
+
+
+def fraction_sensitivity(star: DataFrame, step: float = 0.05) -> DataFrame:
+    """Attributable deaths per pair, country and year if the attributable fraction moved by ``step``.
+
+    The fraction is the one the facts imply (attributable / total, fixed for
+    some sources, estimated for others); ``low`` and ``high`` apply it minus
+    and plus ``step``, kept within 0 and 1, to the same total.  Shows how
+    much the reports rest on the fractions.
+    """
+    yearly = star.groupBy("pair", "country_code", "year").agg(
+        F.sum("total_deaths").cast("double").alias("total_deaths"),
+        F.sum("attributable_deaths").cast("double").alias("attributable_deaths"))
+    fraction = F.col("attributable_deaths") / F.when(F.col("total_deaths") != 0, F.col("total_deaths"))
+    low = F.greatest(fraction - F.lit(step), F.lit(0.0))
+    high = F.least(fraction + F.lit(step), F.lit(1.0))
+    return yearly.select("pair", "country_code", "year", "total_deaths", "attributable_deaths",
+                         fraction.alias("fraction"),
+                         (F.col("total_deaths") * low).alias("attributable_low"),
+                         (F.col("total_deaths") * high).alias("attributable_high"))
