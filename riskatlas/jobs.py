@@ -661,3 +661,8 @@ def refresh_history(spark, source_dir):
 def fraction_sensitivity(spark, source_dir, step: float = 0.05):
     """Attributable deaths per pair, country and year with the fraction moved by +/- ``step``."""
     return quality.fraction_sensitivity(reports.star_facts(_release(spark, source_dir)), step)
+
+
+def population_coverage(spark, source_dir):
+    """The make-up of source B's summed population per sex and year."""
+    return quality.population_coverage(_src(spark, source_dir).population_counts)

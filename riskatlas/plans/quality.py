@@ -429,3 +429,27 @@ def fraction_sensitivity(star: DataFrame, step: float = 0.05) -> DataFrame:
                          fraction.alias("fraction"),
                          (F.col("total_deaths") * low).alias("attributable_low"),
                          (F.col("total_deaths") * high).alias("attributable_high"))
+
+
+def population_coverage(population: DataFrame, national: str = rules.COUNTRY_DEU,
+                        years: tuple[int, int] = rules.DEFAULT_YEARS) -> DataFrame:
+    """What the summed population of source B is made of, per sex and year.
+
+    The rate conversion sums every kept row, national and regional codes,
+    age ranges and totals alike; this splits the rows and the population by
+    those kinds so double counting in the denominator is visible.
+    """
+    rows = harmonise_sex_text(population, years)
+    value = codes.measure_or_zero("value")
+    is_national = F.col("country") == national
+    age = F.upper(F.trim(F.col("age_group")))
+    is_total = age == "TOTAL"
+    is_range = codes.age_from_range_text("age_group").isNotNull()
+    return rows.groupBy("sex_code", "year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(is_national.cast("long")).alias("national_rows"),
+        F.sum((~is_national).cast("long")).alias("regional_rows"),
+        F.sum(F.coalesce(is_total, F.lit(False)).cast("long")).alias("total_age_rows"),
+        F.sum(is_range.cast("long")).alias("range_age_rows"),
+        F.sum(value).alias("population"),
+        F.sum(F.when(is_national, value).otherwise(F.lit(0.0))).alias("national_population"))
