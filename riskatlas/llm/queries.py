@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskatlas.llm import best_fit_packing, byte_bpe, lm_scoring, repeated_passages, simhash_dedup
+from riskatlas.llm import (best_fit_packing, byte_bpe, collision_search, lm_scoring, quality_classifier,
+                           repeated_passages, simhash_dedup)
 from riskatlas.session import table_path
 
 
@@ -64,3 +65,15 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
     return best_fit_packing.pack_documents(read(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the quality of all documents; one fold of five is held out of the fit."""
+    held_out = fold("doc_id", 5) == 0
+    found = quality_classifier.score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"), ~held_out)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, among all vectors."""
+    return collision_search.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
