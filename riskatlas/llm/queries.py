@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskatlas.llm import (best_fit_packing, byte_bpe, collision_search, lm_scoring, quality_classifier,
-                           repeated_passages, simhash_dedup)
+from riskatlas.llm import (best_fit_packing, bm25_search, byte_bpe, collision_search, html_extraction,
+                           lm_scoring, quality_classifier, repeated_passages, simhash_dedup)
 from riskatlas.session import table_path
 
 
@@ -34,7 +34,7 @@ def squeezed(text: F.Column) -> F.Column:
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has, from all documents."""
-    found = repeated_passages.remove_repeats(read(spark, folder, "documents"))
+    found = repeated_passages.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(squeezed("text").cast("binary"), 256).alias("kept_sha256"))
 
 
@@ -77,3 +77,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector, among all vectors."""
     return collision_search.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of all pages and its length."""
+    return html_extraction.extract(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches for the whole text of every hundredth document, among all documents."""
+    docs = read(spark, folder, "documents")
+    return bm25_search.top_documents(docs, docs.where(F.col("doc_id") % 100 == 0))

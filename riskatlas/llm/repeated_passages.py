@@ -16,6 +16,7 @@ import re
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskatlas.llm.fm_index import FMIndex
 from riskatlas.llm.words import (PARTIAL_SCHEMA, SIDE_SCHEMA, corpus_counts, hash_words, in_blocks, mix, pack,
@@ -176,30 +177,30 @@ def _remove(width: int):
         n_removed = gone[ends] - gone[ends - windows.lengths]
         kept = [_cut(t, removed[e - n:e]) if r else t
                 for t, e, n, r in zip(windows.texts, ends, windows.lengths, n_removed)]
-        out = windows.table.drop_columns(["block", "text"])
-        return (out.append_column("text", pa.array(kept, pa.binary()).cast(pa.string()))
-                .append_column("n_words", pa.array(windows.lengths)).append_column("n_removed", pa.array(n_removed)))
+        return pa.table({"doc_id": windows.table["doc_id"], "text": pa.array(kept, pa.binary()).cast(pa.string()),
+                         "n_words": pa.array(windows.lengths), "n_removed": pa.array(n_removed),
+                         "rest": windows.table["rest"]})
     return remove
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 50,
-                   extra: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 50) -> DataFrame:
     """Each document without the words of any window that also begins in a document with a smaller id.
 
     Words are runs of anything but ASCII white space.  Windows are judged on the
-    texts as given, not on what is left of them.  Returns doc_id, the ``extra``
-    columns, text (what is kept, with the white space between kept words),
-    n_words and n_removed.  Null texts become empty; shorter texts than a window
-    stay whole; passages repeated inside one document, or between rows with the
-    same id, stay; an empty table gives no rows.
+    texts as given, not on what is left of them.  Returns doc_id, text (what is
+    kept, with the white space between kept words), n_words, n_removed and rest,
+    a struct of all other columns.  Null texts become empty; shorter texts than a
+    window stay whole; passages repeated inside one document, or between rows
+    with the same id, stay; rows without an id come after all others; an empty
+    table gives no rows.
     """
-    frame, blocks = in_blocks(docs, key, text, extra=extra)
+    others = [F.col(c) for c in docs.columns if c not in (key, text)]
+    rest = F.struct(*others) if others else F.lit(True)
+    frame, blocks = in_blocks(docs.select(F.col(key), F.col(text), rest.alias("rest")), key, text, extra=("rest",))
     by_block = frame.groupBy("block")
     partials = by_block.applyInArrow(_count(width, blocks), PARTIAL_SCHEMA)
     strings = by_block.cogroup(corpus_counts(partials).groupBy("block")).applyInArrow(
         _strings(width, blocks), STRINGS_SCHEMA)
     found = strings.groupBy("shard").applyInArrow(_search(width), SIDE_SCHEMA)
-    kinds = dict(docs.dtypes)
-    schema = ", ".join(["doc_id long", *(f"`{c}` {kinds[c]}" for c in extra), "text string", "n_words long",
-                        "n_removed long"])
-    return by_block.cogroup(found.groupBy("block")).applyInArrow(_remove(width), schema)
+    return by_block.cogroup(found.groupBy("block")).applyInArrow(
+        _remove(width), f"doc_id long, text string, n_words long, n_removed long, rest {dict(frame.dtypes)['rest']}")
