@@ -1,7 +1,8 @@
 """Cut passages that repeat across documents, keeping the copy in the document with the smallest id.
 
 A window is a run of ``width`` words.  Only windows that several documents hold
-can repeat, so a first exchange of window hashes singles those out.  What is
+can repeat, so a first exchange of short window hashes singles those out, with a
+few others that share a hash by chance.  What is
 left is cut into short strings, dealt by their smallest word group, which puts
 equal windows into the same shard.  Each shard builds a compressed FM-index of
 its distinct strings and streams the strings through it by backward search: the
@@ -19,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskatlas.llm.fm_index import FMIndex
-from riskatlas.llm.words import (PARTIAL_SCHEMA, SIDE_SCHEMA, corpus_counts, hash_words, in_blocks, mix, pack,
-                                 partial_rows, side_table, spread, texts, totals, unpack, window_hashes)
+from riskatlas.llm.words import (BLOCK_BYTES, PARTIAL_SCHEMA, SIDE_SCHEMA, corpus_counts, hash_words, in_blocks,
+                                 mix, pack, partial_rows, side_table, spread, texts, totals, unpack,
+                                 window_hashes)
 
 STRINGS_SCHEMA = "shard int, block int, owners binary, lengths binary, words binary"
 GROUP = 8  # words whose smallest hash in a window chooses the shard
@@ -31,10 +33,10 @@ WORD = re.compile(rb"[^ \t-\r]+")
 class _Windows:
     """The windows of a block's documents, in order of document id."""
 
-    def __init__(self, table: pa.Table, width: int):
+    def __init__(self, table: pa.Table, width: int):  # words are told apart by 48 bits
         self.table = table = table.sort_by("doc_id")
         self.texts = texts(table["text"])
-        docs = [hash_words(t.split()) for t in self.texts]
+        docs = [hash_words(t.split()) >> np.uint64(16) for t in self.texts]
         self.lengths = np.array([len(d) for d in docs], np.int64)
         self.words = np.concatenate(docs)
         self.hashes = window_hashes(self.words, width)
@@ -44,18 +46,18 @@ class _Windows:
         self.doc = doc[self.place]
         self.hashes = self.hashes[self.place]
 
-    def counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct windows, each window's place among them, and 1 for those in one document, 2 for others."""
-        keys, first, at = np.unique(self.hashes, return_index=True, return_inverse=True)
+    def counts(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct short hashes, each window's place among them, and 1 for those in one document, 2 for others."""
+        keys, first, at = np.unique(self.hashes >> np.uint64(64 - bits), return_index=True, return_inverse=True)
         last = np.zeros(len(keys), np.int64)
         last[at] = self.ids[self.doc]
         return keys, at, 1 + (last != self.ids[self.doc[first]])
 
 
-def _count(width: int, parts: int):
+def _count(width: int, parts: int, bits: int):
     def count(table: pa.Table) -> pa.Table:
-        keys, _, counts = _Windows(table, width).counts()
-        return partial_rows(table["block"][0].as_py(), 1, keys, counts, parts)
+        keys, _, counts = _Windows(table, width).counts(bits)
+        return partial_rows(table["block"][0].as_py(), 1, keys, counts, parts, bits)
     return count
 
 
@@ -73,11 +75,11 @@ def _string_keys(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray) ->
     return mix(np.add.reduceat(mix(hashes), starts) + counts.astype(np.uint64))
 
 
-def _strings(width: int, shards: int):
+def _strings(width: int, shards: int, bits: int):
     def strings(table: pa.Table, side: pa.Table) -> pa.Table:
         out = {k: [] for k in ("shard", "block", "owners", "lengths", "words")}
         windows = _Windows(table, width)
-        keys, at, local = windows.counts()
+        keys, at, local = windows.counts(bits)
         repeated = np.flatnonzero((totals(keys, local, side, 1) > 1)[at])
         if len(repeated):
             place = windows.place[repeated]
@@ -101,12 +103,18 @@ def _strings(width: int, shards: int):
                     out["block"].append(table["block"][0].as_py())
                     out["owners"].append(windows.ids[windows.doc[repeated[starts[mine]]]].astype(np.int64).tobytes())
                     out["lengths"].append(length.astype(np.int64).tobytes())
-                    out["words"].append(windows.words[spread(begin, length)].tobytes())
+                    out["words"].append(windows.words[spread(begin, length)].view(np.uint8).reshape(-1, 8)[:, :6].tobytes())
         return pa.table({k: pa.array(v, pa.int32() if k in ("shard", "block") else pa.binary())
                          for k, v in out.items()})
     return strings
 
 
+def _words(data: list[bytes]) -> np.ndarray:
+    """Word hashes sent in six bytes each."""
+    raw = np.frombuffer(b"".join(data), np.uint8).reshape(-1, 6)
+    return np.pad(raw, ((0, 0), (0, 2))).reshape(-1).view(np.uint64)
+
+
 def _search(width: int):
     def search(table: pa.Table) -> pa.Table:
         blocks = table["block"].to_numpy()
@@ -114,7 +122,7 @@ def _search(width: int):
         block = np.repeat(blocks, [len(x) for x in owners])
         owner = np.concatenate(owners)
         length = np.concatenate([np.frombuffer(x, np.int64) for x in table["lengths"].to_pylist()])
-        words = np.concatenate([np.frombuffer(x, np.uint64) for x in table["words"].to_pylist()])
+        words = _words(table["words"].to_pylist())
         begin, count = np.cumsum(length) - length, length - width + 1
         window = spread(begin, count)
         hashes = window_hashes(words, width)[window]
@@ -198,9 +206,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     rest = F.struct(*others) if others else F.lit(True)
     frame, blocks = in_blocks(docs.select(F.col(key), F.col(text), rest.alias("rest")), key, text, extra=("rest",))
     by_block = frame.groupBy("block")
-    partials = by_block.applyInArrow(_count(width, blocks), PARTIAL_SCHEMA)
+    # Of the windows that do not repeat, at most one in about 256 shares its short hash with another.
+    bits = min(64, (blocks * BLOCK_BYTES).bit_length() + 8)
+    partials = by_block.applyInArrow(_count(width, blocks, bits), PARTIAL_SCHEMA)
     strings = by_block.cogroup(corpus_counts(partials).groupBy("block")).applyInArrow(
-        _strings(width, blocks), STRINGS_SCHEMA)
+        _strings(width, blocks, bits), STRINGS_SCHEMA)
     found = strings.groupBy("shard").applyInArrow(_search(width), SIDE_SCHEMA)
     return by_block.cogroup(found.groupBy("block")).applyInArrow(
         _remove(width), f"doc_id long, text string, n_words long, n_removed long, rest {dict(frame.dtypes)['rest']}")

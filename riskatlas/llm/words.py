@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 12 * 1024 * 1024
+BLOCK_BYTES = 8 * 1024 * 1024
 SIDE_SCHEMA = "block int, kind int, keys binary, counts binary"
 PARTIAL_SCHEMA = "part int, block int, kind int, keys binary, counts binary"
 
@@ -94,17 +94,16 @@ def in_blocks(docs: DataFrame, key: str, text: str, block_bytes: int = BLOCK_BYT
 
 
 def pack(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences: six bytes each where they all fit, else eight."""
+    """Sorted keys as their first one and differences, in as few bytes each as all of these fit."""
     steps = np.diff(keys, prepend=np.uint64(0))
-    first, steps = steps[:1].copy(), steps[1:]
-    wide = bool(len(steps)) and int(steps.max()) >> 48 != 0
-    body = steps.tobytes() if wide else steps.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-    return bytes([wide]) + first.tobytes() + body
+    first, steps = steps[:1].tobytes(), steps[1:]
+    width = max(1, (int(steps.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + first + steps.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The keys that :func:`pack` was given."""
-    width, raw = (8 if data[0] else 6), np.frombuffer(data, np.uint8, offset=1)
+    width, raw = data[0], np.frombuffer(data, np.uint8, offset=1)
     if not len(raw):
         return np.zeros(0, np.uint64)
     steps = np.zeros((1 + (len(raw) - 8) // width, 8), np.uint8)
@@ -113,17 +112,27 @@ def unpack(data: bytes) -> np.ndarray:
     return np.cumsum(steps.reshape(-1).view(np.uint64), dtype=np.uint64)
 
 
-def partial_rows(block: int, kind: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
-    """A block's sorted distinct ``keys`` with their counts, cut by hash range into ``parts`` rows."""
-    edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+def narrow(numbers: np.ndarray) -> bytes:
+    """Counts in the smallest unsigned type that holds them all."""
+    kind = np.min_scalar_type(int(numbers.max(initial=0)))
+    return bytes([kind.itemsize]) + numbers.astype(kind).tobytes()
+
+
+def widen(data: bytes) -> np.ndarray:
+    """The counts that :func:`narrow` was given."""
+    return np.frombuffer(data, f"u{data[0]}", offset=1)
+
+
+def partial_rows(block: int, kind: int, keys: np.ndarray, counts: np.ndarray, parts: int, bits: int = 64) -> pa.Table:
+    """A block's sorted distinct ``keys`` of ``bits`` with their counts, cut by range into ``parts`` rows."""
+    edges = np.array([(i << bits) // parts for i in range(1, parts)], np.uint64)
     cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-    counts = counts.astype(np.uint32)
     return pa.table({
         "part": pa.array(range(parts), pa.int32()),
         "block": pa.array([block] * parts, pa.int32()),
         "kind": pa.array([kind] * parts, pa.int32()),
         "keys": pa.array([pack(keys[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
-        "counts": pa.array([counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        "counts": pa.array([narrow(counts[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
     })
 
 
@@ -147,7 +156,7 @@ def _merge(table: pa.Table) -> pa.Table:
     keys = [unpack(x) for x in table["keys"].to_pylist()]
     owner = np.repeat(np.arange(len(keys), dtype=np.uint32), [len(k) for k in keys])
     keys = np.concatenate(keys)
-    local = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
+    local = np.concatenate([widen(x) for x in table["counts"].to_pylist()])
     order = np.argsort(keys)
     keys, local, owner = keys[order], local[order], owner[order]
     new = np.ones(len(keys), bool)
@@ -162,7 +171,7 @@ def _merge(table: pa.Table) -> pa.Table:
     rows = [(b, STATS - kind, stats, b"") for b in blocks]
     for b, i, j in zip(blocks, cuts, cuts[1:]):
         if j > i:
-            rows.append((b, kind, pack(keys[back[i:j]]), total[back[i:j]].tobytes()))
+            rows.append((b, kind, pack(keys[back[i:j]]), narrow(total[back[i:j]])))
     return side_table(rows)
 
 
@@ -176,7 +185,7 @@ def totals(keys: np.ndarray, local: np.ndarray, side: pa.Table, kind: int) -> np
     out = local.astype(np.uint64)
     for k, packed, counts in zip(side["kind"].to_pylist(), side["keys"].to_pylist(), side["counts"].to_pylist()):
         if k == kind:
-            out[np.searchsorted(keys, unpack(packed))] = np.frombuffer(counts, np.uint64)
+            out[np.searchsorted(keys, unpack(packed))] = widen(counts)
     return out
 
 
