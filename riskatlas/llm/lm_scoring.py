@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from riskatlas.llm.words import (PARTIAL_SCHEMA, corpus_counts, corpus_stats, hash_words, in_blocks, mix,
                                  partial_rows, texts, totals)
 
+# Larger blocks hold more of their n-grams' counts themselves, so less is exchanged.
+BLOCK_BYTES = 12 * 1024 * 1024
 END, START = np.uint64(0x5D1E), np.uint64(0x57A7)
 SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                 "base_score double, score double")
@@ -114,7 +116,7 @@ def score_documents(docs: DataFrame, held_out: F.Column = None, key: str = "doc_
     by 64-bit hashes.
     """
     flag = F.coalesce(held_out if held_out is not None else F.lit(False), F.lit(False))
-    frame, blocks = in_blocks(docs.withColumn("held_out", flag), key, text, extra=("held_out",))
+    frame, blocks = in_blocks(docs.withColumn("held_out", flag), key, text, BLOCK_BYTES, ("held_out",))
     partials = frame.groupBy("block").applyInArrow(_count(order, blocks), PARTIAL_SCHEMA)
     side = corpus_counts(partials)
     return frame.groupBy("block").cogroup(side.groupBy("block")).applyInArrow(_score(order, strength), SCORE_SCHEMA)
