@@ -92,7 +92,8 @@ def _strings(width: int, shards: int, bits: int):
             counts = np.diff(np.append(starts, len(place)))
             _, first = np.unique(_string_keys(windows.hashes[repeated], starts, counts), return_index=True)
             starts, counts = starts[first], counts[first]
-            shard = ((group[starts] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+            # The smallest hashes are all small; mixed again they spread over the shards.
+            shard = ((mix(group[starts]) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
             for s, (i, j) in enumerate(zip(cuts, cuts[1:])):
