@@ -88,10 +88,10 @@ def _score(order: int, strength: float):
             # State: the n-1 words before each position, with its corpus count.
             state = np.empty_like(context)
             state[1:] = context[:-1]
-            state[starts] = documents
+            state[starts] = documents if n == 2 else 0  # a text's beginning is one word of context
             grams = _longer(grams, words, starts, n)
             keys, at, local = _distinct(grams, train)
-            context = totals(keys, local, side, n).astype(float)[at]
+            context = np.where(state > 0, totals(keys, local, side, n).astype(float)[at], 0)
             arc = np.log10((context + strength * 10.0 ** path) / (state + strength))
             failure = np.log10(strength / (state + strength))
             path = np.where(context > 0, arc, path + failure)
