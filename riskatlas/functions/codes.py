@@ -70,7 +70,7 @@ def age_from_range_text(c: Column | str, starts=rules.AGE_RANGE_STARTS,
     Text is trimmed and upper-cased first; texts that do not start with
     digits, a hyphen and digits give NULL.
     """
-    text = F.upper(F.trim(_col(c)))
+    text = F.upper(strip(_col(c)))
     start = F.regexp_extract(text, r"^([0-9]+)-[0-9]+", 1)
     a = F.when(start != "", start.try_cast("bigint"))
     expr = None
@@ -81,7 +81,7 @@ def age_from_range_text(c: Column | str, starts=rules.AGE_RANGE_STARTS,
 
 def age_from_id_range(c: Column | str, ranges=rules.AGE_ID_RANGES) -> Column:
     """Band numeric age ids by fixed inclusive id ranges; other text gives NULL."""
-    n = F.trim(_col(c)).try_cast("int")
+    n = strip(_col(c)).try_cast("int")
     expr = None
     for low, high, band in ranges:
         cond = n.between(low, high)
@@ -89,6 +89,17 @@ def age_from_id_range(c: Column | str, ranges=rules.AGE_ID_RANGES) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def strip(c: Column) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.btrim(c, F.lit(" \t\n\r\f\v\u00a0"))
+
+
+def number_or_null(c: Column | str) -> Column:
+    """A number held as text: NULL, the text NULL and empty text are NULL; other text must be a number."""
+    c = _col(c)
+    return F.when((c != "NULL") & (c != ""), c.cast("double"))
+
+
 def null_to_zero(c: Column | str) -> Column:
     """A measure held as text: NULL, the text NULL and empty text are 0.0.
 

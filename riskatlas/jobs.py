@@ -9,8 +9,9 @@ published release.
 
 from __future__ import annotations
 
-import os
+import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from riskatlas.operators import filters
 from riskatlas.plans import attribution as A
 from riskatlas.plans import etl, from_dump, quality, reports
 from riskatlas.plans import warehouse as W
-from riskatlas.session import scratch_path
+from riskatlas.session import absolute, checkpoint_root, scratch_path, source_fingerprint
 from riskatlas.sources import dump, labelled
 from riskatlas.sources.tables import SourceTables
 from riskatlas.streaming import attribution_streams as streams
@@ -286,29 +287,40 @@ _INGESTED: dict[tuple[int, str], str] = {}
 
 
 def _ingest(spark, source_dir: str) -> str:
-    """The folder of this session's ingest of ``source_dir``'s dumps, ingesting on first use.
+    """The folder of the parsed dumps that ``source_dir`` holds now, parsing them if there is none.
 
-    The ingest writes typed per-table outputs, the short-tuple quarantine and
-    per-table counts, so the dump jobs parse the statements once per session.
+    A finished ingest leaves a note under its sources' fingerprint, so later
+    sessions use it too until a source file changes.
     """
-    key = (id(spark.sparkContext), os.path.abspath(source_dir))
+    sources = f"{hashlib.sha1(absolute(source_dir).encode()).hexdigest()[:16]}-{source_fingerprint(spark, source_dir)}"
+    key = (id(spark.sparkContext), sources)
     if key not in _INGESTED:
-        out_dir = scratch_path(spark, "dump-ingest")
-        dump.write_dump_tables(dump.ingest_dump_tables(_src(spark, source_dir).dump_text), out_dir)
-        _INGESTED[key] = out_dir
+        note = f"{checkpoint_root(spark)}/dump-ingests/{sources}"
+        try:
+            _INGESTED[key] = spark.read.schema("folder string").parquet(note).first().folder
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            out_dir = scratch_path(spark, "dump-ingest")
+            dump.write_tuples(dump.ingest_dump_tables(_src(spark, source_dir).dump_text), out_dir)
+            spark.range(1).select(F.lit(out_dir).alias("folder")).write.mode("ignore").parquet(note)
+            _INGESTED[key] = out_dir
     return _INGESTED[key]
 
 
 def ingest_dump_tables(spark, source_dir, out_dir: str | None = None):
     """Parse the dumps once into typed per-table outputs, a quarantine and counts.
 
-    The outputs go to ``out_dir`` (this session's ingest folder by default);
+    The outputs go to ``out_dir`` (the shared ingest folder by default);
     the result is every tuple, short ones flagged, read back from what was
     written.
     """
     if out_dir is not None:
         dump.write_dump_tables(dump.ingest_dump_tables(_src(spark, source_dir).dump_text), out_dir)
-    return dump.read_ingested_tuples(spark, out_dir or _ingest(spark, source_dir))
+    else:
+        out_dir = _ingest(spark, source_dir)
+        dump.write_typed_tables(spark, out_dir)
+    return dump.read_ingested_tuples(spark, out_dir)
 
 
 def coded_attribution_from_dump(spark, source_dir):

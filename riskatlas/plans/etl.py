@@ -4,23 +4,22 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskatlas.plans import attribution, reports
 from riskatlas.plans.warehouse import LoadError, Release, Warehouse, build_warehouse
-from riskatlas.session import checkpoint_root
+from riskatlas.session import absolute, checkpoint_root, source_fingerprint
 from riskatlas.sources.tables import SourceTables
 
 log = logging.getLogger("riskatlas")
 
-_LOADED: dict[tuple[int, str], Release] = {}
+_LOADED: dict[tuple[int, str, str], Release] = {}
 
 
 def default_warehouse_root(spark: SparkSession, source_dir: str) -> str:
     """A warehouse folder for one source folder, under the shared checkpoint root."""
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
+    digest = hashlib.sha1(absolute(source_dir).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/warehouse/{digest}"
 
 
@@ -32,18 +31,27 @@ def canonical_records(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> Release:
     """Run the full load and publish a new release; raises ``LoadError`` on refusal."""
     root = root or default_warehouse_root(spark, source_dir)
-    release = build_warehouse(spark, canonical_records(spark, source_dir), root)
-    _LOADED[(id(spark.sparkContext), root)] = release
+    source = source_fingerprint(spark, source_dir)
+    release = build_warehouse(spark, canonical_records(spark, source_dir), root, source=source)
+    _LOADED[(id(spark.sparkContext), root, source)] = release
     return release
 
 
 def current_release(spark: SparkSession, source_dir: str, root: str | None = None) -> Release:
-    """The release this session loaded from ``source_dir``, loading it on first use."""
+    """The newest release made from the files that ``source_dir`` holds now, loading them if there is none.
+
+    A release published by an earlier session is reused as long as no source
+    file has changed.  ``source_dir`` may also be a warehouse folder, whose
+    current release is then taken as it is.
+    """
+    loaded = Warehouse(spark, source_dir).current()
+    if loaded is not None:
+        return loaded
     root = root or default_warehouse_root(spark, source_dir)
-    release = _LOADED.get((id(spark.sparkContext), root))
-    if release is not None:
-        return release
-    return refresh(spark, source_dir, root)
+    key = (id(spark.sparkContext), root, source_fingerprint(spark, source_dir))
+    if key not in _LOADED:
+        _LOADED[key] = Warehouse(spark, root).made_from(key[2]) or refresh(spark, source_dir, root)
+    return _LOADED[key]
 
 
 def etl_run(spark: SparkSession, source_dir: str, root: str | None = None,
@@ -60,8 +68,8 @@ def etl_run(spark: SparkSession, source_dir: str, root: str | None = None,
         raise
     summary = reports.country_year_summary(release)
     if show_audit:
-        summary.show(100, truncate=False)
-        reports.load_audit(release).show(truncate=False)
+        for report in (summary, reports.load_audit(release)):
+            report.show(report.count(), truncate=False)  # bounded by the dimensions
     return summary
 
 

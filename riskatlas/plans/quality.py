@@ -94,19 +94,21 @@ PROFILE_COLUMNS = {
 def profile_table(df: DataFrame, table_name: str, measure: str, year: str | None,
                   years: tuple[int, int] = rules.DEFAULT_YEARS) -> DataFrame:
     """Rows, NULL and negative measures, out-of-window years and repeated rows of one table."""
-    whole_row = [c for c in df.columns if c != "line_no"]
+    # Rows with one id are copies of each other, so the ids alone tell the repeated rows.
+    row = ["id"] if "id" in df.columns else [c for c in df.columns if c != "line_no"]
+    distinct = F.count_distinct(F.struct(*row))
     lo, hi = years
     if year is None:
         outside = F.lit(None).cast("long")
     else:
-        outside = F.sum((F.col(year).isNull() | ~F.col(year).between(lo, hi)).cast("long"))
+        outside = F.count_if((F.col(year).isNull() | ~F.col(year).between(lo, hi)))
     return df.agg(
         F.lit(table_name).alias("table_name"),
         F.count(F.lit(1)).alias("rows"),
-        F.sum(F.col(measure).isNull().cast("long")).alias("null_measure"),
-        F.sum((F.col(measure) < 0).cast("long")).alias("negative_measure"),
+        F.count_if(F.col(measure).isNull()).alias("null_measure"),
+        F.count_if(F.col(measure) < 0).alias("negative_measure"),
         outside.alias("outside_window"),
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(*whole_row))).alias("repeated"))
+        (F.count(F.lit(1)) - distinct).alias("repeated"))
 
 
 def source_quality_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -232,7 +234,8 @@ def implied_fraction_trend(star: DataFrame) -> DataFrame:
     fraction = F.col("attributable_deaths") / F.when(F.col("total_deaths") != 0, F.col("total_deaths"))
     w = Window.partitionBy("pair", "country_code").orderBy("year")
     return (yearly.withColumn("fraction", fraction)
-            .withColumn("change", F.col("fraction") - F.lag("fraction").over(w)))
+            .withColumn("change", F.when(F.lag("year").over(w) == F.col("year") - 1,
+                                         F.col("fraction") - F.lag("fraction").over(w))))
 
 
 def age_band_share(star: DataFrame, all_band: str = rules.AGE_ALL) -> DataFrame:
@@ -423,8 +426,8 @@ def fraction_sensitivity(star: DataFrame, step: float = 0.05) -> DataFrame:
         F.sum("total_deaths").cast("double").alias("total_deaths"),
         F.sum("attributable_deaths").cast("double").alias("attributable_deaths"))
     fraction = F.col("attributable_deaths") / F.when(F.col("total_deaths") != 0, F.col("total_deaths"))
-    low = F.greatest(fraction - F.lit(step), F.lit(0.0))
-    high = F.least(fraction + F.lit(step), F.lit(1.0))
+    within = lambda x: F.when(x.isNotNull(), F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0)))
+    low, high = within(fraction - step), within(fraction + step)
     return yearly.select("pair", "country_code", "year", "total_deaths", "attributable_deaths",
                          fraction.alias("fraction"),
                          (F.col("total_deaths") * low).alias("attributable_low"),
@@ -442,7 +445,7 @@ def population_coverage(population: DataFrame, national: str = rules.COUNTRY_DEU
     rows = harmonise_sex_text(population, years)
     value = codes.measure_or_zero("value")
     is_national = F.col("country") == national
-    age = F.upper(F.trim(F.col("age_group")))
+    age = F.upper(codes.strip(F.col("age_group")))
     is_total = age == "TOTAL"
     is_range = codes.age_from_range_text("age_group").isNotNull()
     return rows.groupBy("sex_code", "year").agg(

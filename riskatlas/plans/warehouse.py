@@ -39,7 +39,7 @@ from pyspark.sql import types as T
 
 from riskatlas import rules
 from riskatlas.functions.codes import round_half_away
-from riskatlas.session import apply_job_conf, run_jobs
+from riskatlas.session import apply_job_conf, remove_own_folder, run_jobs
 
 GRAIN_IDS = ("country_id", "sex_id", "age_group_id", "year_id")
 FACT_KEY = ("pair", *GRAIN_IDS)
@@ -298,7 +298,7 @@ class Release:
 
 # Manifest columns; run_id is the partition folder, read as text.  Manifests
 # written before pair_rows existed read it as NULL.
-MANIFEST_SCHEMA = "published_at string, fact_rows long, pair_rows map<string,bigint>, run_id string"
+MANIFEST_SCHEMA = "published_at string, fact_rows long, pair_rows map<string,bigint>, source string, run_id string"
 
 
 class Warehouse:
@@ -350,27 +350,35 @@ class Warehouse:
                 "run_id", "published_at", "fact_rows", "pair_rows")
         return manifests.select("run_id", "published_at", "fact_rows", "pair_rows").orderBy("run_id")
 
-    def publish(self, release: Release, summary: dict[str, int]) -> None:
+    def made_from(self, source: str) -> Release | None:
+        """The newest published release whose sources had this fingerprint, or None."""
+        manifests = self._manifests()
+        if manifests is None:
+            return None
+        run_id = manifests.filter(F.col("source") == source).agg(F.max("run_id")).first()[0]
+        return Release(self.spark, self.root, run_id) if run_id else None
+
+    def publish(self, release: Release, summary: dict[str, int], source: str | None = None) -> None:
         """Make ``release`` current in one step by committing its manifest."""
         schema = T.StructType([T.StructField("published_at", T.StringType()),
                                T.StructField("fact_rows", T.LongType()),
-                               T.StructField("pair_rows", T.MapType(T.StringType(), T.LongType()))])
+                               T.StructField("pair_rows", T.MapType(T.StringType(), T.LongType())),
+                               T.StructField("source", T.StringType())])
         pair_rows = {k: int(v) for k, v in summary.items() if k != "fact_rows"}
         row = (_dt.datetime.now(_dt.timezone.utc).isoformat(), int(summary.get("fact_rows", 0)),
-               pair_rows)
+               pair_rows, source)
         (self.spark.createDataFrame([row], schema).coalesce(1).write.mode("errorifexists")
          .parquet(f"{self.manifest_path}/run_id={release.run_id}"))
 
 
-def stage_release(warehouse: Warehouse, canonical: DataFrame) -> Release:
+def stage_release(warehouse: Warehouse, canonical: DataFrame, run_id: str | None = None) -> Release:
     """Resolve keys and round measures, writing the result once (lineage cut).
 
     This is the only job that touches the large inputs.  Decimal overflow
     fails it under ANSI rules, before anything else is written.
     """
-    spark = warehouse.spark
-    release = Release(spark, warehouse.root, _new_run_id())
-    dims = dimensions(spark)
+    release = Release(warehouse.spark, warehouse.root, run_id or _new_run_id())
+    dims = dimensions(warehouse.spark)
     resolved = resolve_with_reason(canonical, dims)
     accepted = F.col("reason").isNull()
     staged = resolved.select(
@@ -415,7 +423,7 @@ def write_release(release: Release, accepted: DataFrame,
         F.col("attr_dec").alias("attributable_deaths")))
     facts_path = release.table_path("facts_by_pair")
     facts.write.mode("errorifexists").partitionBy("pair").parquet(facts_path)
-    numbered = spark.read.parquet(facts_path)
+    numbered = spark.read.schema(FACTS_BY_PAIR_SCHEMA).parquet(facts_path)
     counts = {r.pair: r["count"] for r in numbered.groupBy("pair").count().collect()}
     staged = release.read("_stage")
     writes = []
@@ -464,18 +472,25 @@ def fact_sink(fact: DataFrame, path: str | None = None, jdbc_url: str | None = N
 
 
 def build_warehouse(spark: SparkSession, canonical: DataFrame, root: str,
-                    pairs: Sequence[str] = rules.PAIRS) -> Release:
+                    pairs: Sequence[str] = rules.PAIRS, source: str | None = None) -> Release:
     """Load canonical records into a new release and publish it in one step.
 
     Raises ``LoadError`` (publishing nothing) on a duplicate grain; ANSI
-    errors (decimal overflow, bad casts) also fail before publishing.
+    errors (decimal overflow, bad casts) also fail before publishing.  A load
+    that fails removes what it has written.  ``source`` is kept with the
+    release, to tell later whether the sources have changed.
     """
     apply_job_conf(spark)
     warehouse = Warehouse(spark, root)
-    release = stage_release(warehouse, canonical)
-    accepted = validate_release(release)
-    summary = write_release(release, accepted, pairs)
-    warehouse.publish(release, summary)
+    release = Release(spark, warehouse.root, _new_run_id())
+    try:
+        stage_release(warehouse, canonical, release.run_id)
+        accepted = validate_release(release)
+        summary = write_release(release, accepted, pairs)
+    except Exception:
+        remove_own_folder(spark, release.path)
+        raise
+    warehouse.publish(release, summary, source)
     return release
 
 

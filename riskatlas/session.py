@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs depend on: ANSI casts (bad text and decimal overflow fail
 # instead of becoming NULL) and adaptive execution (runtime-sized broadcasts,
@@ -75,7 +76,7 @@ def build_session(master: str | None = None, app_name: str = "riskatlas",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in conf.items():
-        if key.startswith("spark.sql."):
+        if spark.conf.isModifiable(key):
             spark.conf.set(key, value)
     return spark
 
@@ -118,6 +119,35 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def absolute(path: str) -> str:
+    """A local path made absolute; a URI such as ``s3a://bucket/folder`` unchanged."""
+    return path.rstrip("/") if "://" in path or path.startswith("file:") else os.path.abspath(path)
+
+
+def source_fingerprint(spark: SparkSession, folder: str) -> str:
+    """Changes whenever a file under ``folder`` is added, removed or replaced.
+
+    Names, lengths and modification times are hashed by Spark; no file is opened.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+             .select("path", "length", "modificationTime"))
+    row = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{row[0]}-{(row[1] or 0) & (1 << 64) - 1:016x}"
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder, on whatever file system it is."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run, on whatever file system it is."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of one source table (a Parquet file or folder) inside ``folder``."""
     return os.path.join(folder, f"{name}.parquet")

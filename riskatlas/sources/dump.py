@@ -22,22 +22,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskatlas import rules
-from riskatlas.functions.codes import null_to_zero
+from riskatlas.functions.codes import number_or_null, strip
 from riskatlas.session import run_jobs
 
 log = logging.getLogger("riskatlas.ingest")
 
 REPLACEMENT_CHAR = "\ufffd"
 
-# Leading comment lines, INSERT INTO, optional public. and backticks, the name,
+# Leading comments of either kind, INSERT INTO, optional public. and backticks, the name,
 # an optional column list, then VALUES and the rest of the statement.
 STATEMENT_PATTERN = (
-    r"(?is)^(?:\s*--[^\n]*(?:\n|$))*\s*insert\s+into\s+(?:`?public`?\.)?`?([a-z0-9_]+)`?"
+    r"(?is)^(?:\s*(?:--[^\n]*(?:\n|$)|/\*.*?\*/))*+\s*insert\s+into\s+(?:`?public`?\.)?`?([a-z0-9_]+)`?"
     r"\s*(?:\([^)]*\))?\s*values(.*)$"
 )
 # One VALUES tuple: quoted strings (with '' and backslash escapes) or any text
@@ -77,7 +77,7 @@ def dump_scan(statements: DataFrame, table: str = "fact_disease") -> DataFrame:
 
 
 def _clean_field(f: Column) -> Column:
-    value = F.trim(f)
+    value = strip(f)
     quoted = value.startswith("'") & value.endswith("'") & (F.length(value) >= 2)
     inner = value.substr(F.lit(2), F.length(value) - 2)
     # One left-to-right pass, so an escaped quote next to another quote is read once.
@@ -150,7 +150,7 @@ def bind_columns(tuples: DataFrame, table: str, columns: Sequence[tuple[str, int
 
     ``columns`` lists ``(name, field_number, kind)`` with kind ``text``
     (unchanged), ``int`` (ANSI cast: a field that is not a whole number
-    fails the job) or ``measure`` (NULL, the text NULL and '' are 0).
+    fails the job) or ``measure`` (NULL, the text NULL and '' are NULL).
     """
     rows = tuples.filter((F.col("table_name") == table.lower()) & ~F.col("short"))
     exprs = [F.col(k) for k in keep]
@@ -159,17 +159,20 @@ def bind_columns(tuples: DataFrame, table: str, columns: Sequence[tuple[str, int
         if kind == "int":
             f = f.cast("int")
         elif kind == "measure":
-            f = null_to_zero(f)
+            f = number_or_null(f)
         exprs.append(f.alias(name))
     return rows.select(*exprs)
 
 
 FACT_DISEASE_FIELDS = (("id", 1, "text"), ("measure_id", 2, "text"), ("sex_id", 3, "text"),
                        ("age_id", 4, "text"), ("cause_id", 5, "text"), ("metric_id", 6, "text"),
-                       ("year", 7, "int"), ("value", 8, "measure"))
+                       ("year", 7, "int"), ("value", 8, "measure"), ("upper", 9, "measure"),
+                       ("lower", 10, "measure"), ("unit", 11, "text"))
 FACT_DISEASE_RISK_FIELDS = (("id", 1, "text"), ("measure_id", 2, "text"), ("sex_id", 3, "text"),
                             ("age_id", 4, "text"), ("cause_id", 5, "text"), ("risk_id", 6, "text"),
-                            ("metric_id", 7, "text"), ("year", 8, "int"), ("value", 9, "measure"))
+                            ("metric_id", 7, "text"), ("year", 8, "int"),
+                            ("value", 9, "measure"), ("upper", 10, "measure"),
+                            ("lower", 11, "measure"), ("unit", 12, "text"))
 POPULATION_FIELDS = (("country", 1, "text"), ("sex", 2, "text"), ("age_group", 3, "text"),
                      ("year", 4, "int"), ("value", 5, "measure"))
 RATE_FIELDS = (("country", 1, "text"), ("sex", 2, "text"), ("year", 3, "int"),
@@ -200,37 +203,38 @@ def bind_rate_tables(tuples: DataFrame, tables: Sequence[str] = tuple(rules.RATE
     rows = tuples.filter(F.col("table_name").isin([t.lower() for t in tables]) & ~F.col("short"))
     return rows.select("line_no", "pos", "table_name",
                        _field(1).alias("country"), _field(2).alias("sex"),
-                       _field(3).cast("int").alias("year"), null_to_zero(_field(4)).alias("rate"))
+                       _field(3).cast("int").alias("year"), number_or_null(_field(4)).alias("rate"))
+
+
+def write_tuples(tuples: DataFrame, out_dir: str) -> None:
+    """Write the parsed tuples, partitioned by table, to ``out_dir/_tuples`` and their counts to ``out_dir/counts``."""
+    spark = tuples.sparkSession
+    tuples.write.mode("errorifexists").partitionBy("table_name").parquet(f"{out_dir}/_tuples")
+    ingest_counts(read_ingested_tuples(spark, out_dir)).coalesce(1).write.mode("errorifexists").parquet(
+        f"{out_dir}/counts")
+    for row in spark.read.parquet(f"{out_dir}/counts").collect():   # one row per table
+        log.info("ingest %s: read %d, kept %d, quarantined %d",
+                 row.table_name, row.read, row.kept, row.quarantined)
 
 
 def write_dump_tables(tuples: DataFrame, out_dir: str) -> None:
     """Write one typed table per known source table, the quarantine and the counts.
 
-    ``out_dir/_tuples`` holds the parsed tuples (partitioned by table), so the
-    statements are parsed once; each ``out_dir/<table>`` is then bound by
-    position and cast from it (ANSI casts fail the job on a bad year),
-    ``out_dir/quarantine`` keeps short tuples with their ``line_no`` and
-    ``pos``, and ``out_dir/counts`` holds tuples read, kept and quarantined
-    per table.
+    The statements are parsed once, by :func:`write_tuples`; each
+    ``out_dir/<table>`` is then bound by position and cast from its tuples
+    (ANSI casts fail the job on a bad year), and ``out_dir/quarantine`` keeps
+    short tuples with their ``line_no`` and ``pos``.
     """
     spark = tuples.sparkSession
-    staged = f"{out_dir}/_tuples"
-    tuples.write.mode("errorifexists").partitionBy("table_name").parquet(staged)
-    parsed = spark.read.parquet(staged)
-    writes = [
-        lambda: (parsed.filter(F.col("short"))
-                 .select("table_name", "dump_name", "line_no", "pos", "fields")
-                 .write.mode("errorifexists").parquet(f"{out_dir}/quarantine")),
-        lambda: ingest_counts(parsed).coalesce(1).write.mode("errorifexists").parquet(
-            f"{out_dir}/counts"),
-    ]
-    for table, fields in TABLE_FIELDS.items():
-        bound = bind_columns(parsed, table, fields)
-        writes.append(lambda df=bound, t=table: df.write.mode("errorifexists").parquet(f"{out_dir}/{t}"))
-    run_jobs(writes)
-    for row in spark.read.parquet(f"{out_dir}/counts").collect():   # one row per table
-        log.info("ingest %s: read %d, kept %d, quarantined %d",
-                 row.table_name, row.read, row.kept, row.quarantined)
+    write_tuples(tuples, out_dir)
+    write_typed_tables(spark, out_dir)
+
+
+def write_typed_tables(spark: SparkSession, out_dir: str) -> None:
+    """The typed tables and the quarantine of an ingest, from its tuples; those already written stay."""
+    short = read_ingested_tuples(spark, out_dir).filter(F.col("short")).drop("short")
+    outputs = {"quarantine": short, **{t: read_dump_table(spark, out_dir, t) for t in TABLE_FIELDS}}
+    run_jobs([lambda df=df, t=t: df.write.mode("ignore").parquet(f"{out_dir}/{t}") for t, df in outputs.items()])
 
 
 def read_ingested_tuples(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -244,8 +248,11 @@ def read_ingested_tuples(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_dump_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """One typed table written by :func:`write_dump_tables`."""
-    return spark.read.parquet(f"{out_dir}/{table}")
+    """One table of an ingest, bound by position and cast when it is read.
+
+    A field that can't be cast fails only the jobs that use its table.
+    """
+    return bind_columns(read_ingested_tuples(spark, out_dir), table, TABLE_FIELDS[table])
 
 
 def read_rate_tables(spark: SparkSession, out_dir: str,
@@ -263,16 +270,20 @@ def read_dump_files(spark: SparkSession, paths: str | Sequence[str],
     """Read raw ``.sql`` dump files as statement rows, split across tasks.
 
     Each record ends at ``line_sep`` (use ``";\\r\\n"`` for CRLF dumps), so one
-    large file is read by many tasks.  ``line_no`` follows file order within
-    a file: the split's byte offset in the high bits and the record's place
-    within the split in the low 24 bits.  Bad UTF-8 bytes become U+FFFD and
-    are deleted by the ingest, as for the statement table.
+    large file is read by many tasks.  ``line_no`` numbers the records in the
+    order of files, splits and places, with gaps but never twice.  Bad UTF-8
+    bytes become U+FFFD and are deleted by the ingest, as for the statement table.
     """
     df = spark.read.option("lineSep", line_sep).text(paths if isinstance(paths, str) else list(paths))
     mono = F.monotonically_increasing_id()
-    within = mono - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    start = F.col("_metadata.file_block_start")
-    return df.select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("dump_name"),
-        (F.shiftleft(start, 24) + within).alias("line_no"),
+    records = df.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        (mono - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("place"), "value")
+    # One row per split, so its size follows the number of splits, not of records.
+    before = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = records.groupBy("file", "start").agg((F.max("place") + 1).alias("room")).select(
+        "file", "start", F.coalesce(F.sum("room").over(before), F.lit(0)).alias("before"))
+    return records.join(splits, ["file", "start"]).select(
+        F.element_at(F.split("file", "/"), -1).alias("dump_name"),
+        (F.col("before") + F.col("place")).alias("line_no"),
         F.concat(F.col("value"), F.lit(";")).alias("text"))

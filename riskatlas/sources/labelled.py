@@ -56,7 +56,11 @@ def labelled_glob_scan(labelled: DataFrame) -> DataFrame:
     return labelled.join(with_risk, "source_file", "left_semi").select(*GLOB_COLUMNS)
 
 
-def _read_one_csv(spark: SparkSession, path: str) -> DataFrame:
+# Totals have no risk columns, and older extracts of one metric do not name it.
+RISK_COLUMNS = ("rei_id", "rei_name")
+
+
+def _read_one_csv(spark: SparkSession, path: str, optional: Sequence[str]) -> DataFrame:
     raw = spark.read.option("header", True).option("escape", '"').csv(path)
     columns = set(raw.columns)
     cols = []
@@ -66,23 +70,26 @@ def _read_one_csv(spark: SparkSession, path: str) -> DataFrame:
             name = "risk_id"              # older extracts call the risk id risk_id
         if name in columns:
             cols.append(F.col(name).cast(field.dataType).alias(field.name))
+        elif field.name not in optional:
+            raise ValueError(f"labelled extract {path} has no column {field.name}")
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return raw.select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"), *cols)
 
 
-def read_labelled_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_labelled_csv(spark: SparkSession, paths: str | Sequence[str],
+                      optional: Sequence[str] = RISK_COLUMNS) -> DataFrame:
     """Read labelled CSV extracts by header name with declared types.
 
     Each row keeps the name of the file it came from.  Columns are matched
-    by header, so extracts may order them differently; a missing column
-    reads as NULL.  A missing path fails with Spark's error naming it.
+    by header, so extracts may order them differently; a missing
+    ``optional`` column reads as NULL and any other fails, naming it.  A missing path fails with Spark's error naming it.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     out = None
     for path in paths:
-        df = _read_one_csv(spark, path)
+        df = _read_one_csv(spark, path, optional)
         out = df if out is None else out.unionByName(df)
     return out
 
@@ -102,4 +109,4 @@ def read_labelled_glob(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if not keep:
         return spark.createDataFrame([], T.StructType(
             [T.StructField("source_file", T.StringType())] + CSV_SCHEMA.fields)).select(*GLOB_COLUMNS)
-    return read_labelled_csv(spark, keep).select(*GLOB_COLUMNS)
+    return read_labelled_csv(spark, keep, (*RISK_COLUMNS, "metric_name")).select(*GLOB_COLUMNS)

@@ -25,7 +25,7 @@ from riskatlas import rules
 from riskatlas.functions import codes
 from riskatlas.operators import filters
 from riskatlas.plans import attribution as A
-from riskatlas.session import scratch_path
+from riskatlas.session import is_folder, scratch_path, table_path
 from riskatlas.sources import dump
 from riskatlas.sources.tables import SCHEMAS
 
@@ -48,14 +48,17 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str,
                  file_pattern: str | None = None) -> DataFrame:
     """Stream the Parquet files of one table as they land in ``landing_dir``.
 
-    ``file_pattern`` selects the table's files (default ``<table>*.parquet``),
-    so several tables can share one landing folder.
+    ``file_pattern`` selects the table's files or folders (default
+    ``<table>*.parquet``), so several tables can share one landing folder and
+    a table may be one file, many, or a folder as Spark writes it.
     """
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("pathGlobFilter", file_pattern or f"{table}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    folder = table_path(landing_dir, table)
+    if file_pattern is None and is_folder(spark, folder):
+        return reader.parquet(folder)  # by its own path, so that partition columns are found
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{file_pattern or f'{table}*.parquet'}")
 
 
 def _write_epoch(df: DataFrame, output: str, batch_id: int) -> None:
