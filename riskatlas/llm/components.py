@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from riskatlas.session import checkpoint_root
 
 
-def _towards_smallest(edges: DataFrame) -> DataFrame:
-    """Link every node's larger neighbours, and itself, to the smallest of its neighbours and itself."""
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to the smallest of its neighbours and itself."""
     both = edges.union(edges.select("b", "a")).toDF("node", "other")
-    least = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
-    larger = both.where(F.col("other") > F.col("node")).join(least, "node").select(F.col("other"), "least")
-    own = least.where(F.col("least") < F.col("node")).select("node", "least")
-    return larger.union(own).toDF("a", "b").where("a <> b").distinct()
+    least = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("b"))
+    return both.where("other > node").join(least, "node").select(F.col("other").alias("a"), "b").distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    smaller = edges.join(least, "a").select("b", "least")
+    return smaller.union(least).toDF("a", "b").where("a <> b").distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -31,4 +36,4 @@ def components(edges: DataFrame) -> DataFrame:
         chained = edges.select("a").join(edges.select(F.col("b").alias("a")), "a", "left_semi").limit(1)
         if many.select("a").union(chained).isEmpty():
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        edges = _towards_smallest(edges).checkpoint()
+        edges = _small_star(_large_star(edges)).checkpoint()

@@ -187,6 +187,17 @@ def test_bk_forest_finds_all_within_the_radius():
     assert found == set(zip(*(x.tolist() for x in np.nonzero(near)))) and found
 
 
+def test_components_of_random_links(spark):
+    draw = random.Random(6)
+    links = [(draw.randrange(300), draw.randrange(300)) for _ in range(220)] + [(299, 1), (299, 2), (298, 2), (298, 3)]
+    label = list(range(300))
+    for _ in range(300):
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {i: c for i, c in enumerate(label) if i != c}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 50), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
