@@ -25,7 +25,7 @@ from riskatlas.session import checkpoint_root
 
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 END_ID = 0
-RANKED_TOGETHER = 500_000
+RANKED_TOGETHER = 50_000
 
 
 def cut(total: int, capacity: int) -> list[tuple[int, int]]:

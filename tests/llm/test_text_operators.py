@@ -136,7 +136,8 @@ def test_byte_bpe_equals_the_library_and_round_trips(spark, rows, nothing):
     assert byte_bpe.encode(nothing, path).count() == 0
 
 
-def test_packing(docs, rows, nothing):
+def test_packing(docs, rows, nothing, monkeypatch):
+    monkeypatch.setattr(best_fit_packing, "RANKED_TOGETHER", 10)  # so that even these rows are ranked in parts
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
