@@ -54,6 +54,12 @@ def current_release(spark: SparkSession, source_dir: str, root: str | None = Non
     return _LOADED[key]
 
 
+def show_reports(release: Release) -> None:
+    """Print the country-year summary and the load audit; both are bounded by the dimensions."""
+    for report in (reports.country_year_summary(release), reports.load_audit(release)):
+        report.show(report.count(), truncate=False)
+
+
 def etl_run(spark: SparkSession, source_dir: str, root: str | None = None,
             show_audit: bool = True) -> DataFrame:
     """Refresh the warehouse, then report the country-year summary and the load audit.
@@ -66,11 +72,9 @@ def etl_run(spark: SparkSession, source_dir: str, root: str | None = None,
     except LoadError:
         log.error("warehouse load refused; reports skipped, previous facts stay current")
         raise
-    summary = reports.country_year_summary(release)
     if show_audit:
-        for report in (summary, reports.load_audit(release)):
-            report.show(report.count(), truncate=False)  # bounded by the dimensions
-    return summary
+        show_reports(release)
+    return reports.country_year_summary(release)
 
 
 def rerun_after_failure(spark: SparkSession, source_dir: str,
@@ -84,5 +88,5 @@ def rerun_after_failure(spark: SparkSession, source_dir: str,
     return refresh(spark, source_dir, root)
 
 
-__all__ = ["Warehouse", "LoadError", "refresh", "current_release", "etl_run",
+__all__ = ["Warehouse", "LoadError", "refresh", "current_release", "etl_run", "show_reports",
            "rerun_after_failure", "canonical_records", "default_warehouse_root"]

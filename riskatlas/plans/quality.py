@@ -330,25 +330,38 @@ DUMP_TABLE_COUNTERPARTS = {
     "population": ("population_counts", None),
     **{t: ("death_rates", t) for t in rules.RATE_TABLES},
     "lm_tobaco": ("exposure_values", "lm_tobaco"),
+    "disease_data": ("registry_deaths", None),
+    "faktor_data": ("factor_shares", None),
+    "rok": ("year_codes", None),
 }
 
 
+def _rows_by_year(rows: DataFrame, year_codes: DataFrame, count: str) -> DataFrame:
+    """Rows per year; a table with year codes is counted by code first, then each code gets its year."""
+    if "year" in rows.columns:
+        return rows.groupBy("year").agg(F.count(F.lit(1)).alias(count))
+    by_code = rows.groupBy(F.expr("try_cast(year_id as int)").alias("year_id")).agg(F.count(F.lit(1)).alias(count))
+    return by_code.join(year_codes, "year_id", "left").groupBy("year").agg(F.sum(count).alias(count))
+
+
 def dump_vs_table_rows(dump_tables: Mapping[str, DataFrame],
                        delivered: Mapping[str, DataFrame]) -> DataFrame:
     """Per dump table and year, full-width tuples in the dumps beside rows in the delivered table.
 
     ``dump_tables`` are the typed tables of an ingest, ``delivered`` the
     delivered tables by name.  A year only one side has shows NULL on the
-    other, so losses and additions of the delivery are visible per year.
+    other, so losses and additions of the delivery are visible per year.  Rows
+    without a known year are counted under a NULL year.
     """
+    year_codes = A.keep_last_year_codes(delivered["year_codes"])
     out = None
     for name, (table, table_name) in DUMP_TABLE_COUNTERPARTS.items():
-        dumped = dump_tables[name].groupBy("year").agg(F.count(F.lit(1)).alias("dump_rows"))
         rows = delivered[table]
         if table_name is not None:
             rows = rows.filter(F.col("table_name") == table_name)
-        kept = rows.groupBy("year").agg(F.count(F.lit(1)).alias("table_rows"))
-        part = (dumped.join(kept, "year", "full")
+        both = _rows_by_year(dump_tables[name], year_codes, "dump_rows").unionByName(
+            _rows_by_year(rows, year_codes, "table_rows"), allowMissingColumns=True)
+        part = (both.groupBy("year").agg(F.sum("dump_rows").alias("dump_rows"), F.sum("table_rows").alias("table_rows"))
                 .select(F.lit(name).alias("dump_table"), F.lit(table).alias("table_name"), "year",
                         "dump_rows", "table_rows"))
         out = part if out is None else out.unionByName(part)

@@ -183,22 +183,25 @@ def test_dump_vs_table_rows_counts_match_brute_force(spark):
     got = {(r.dump_table, r.year): (r.dump_rows, r.table_rows)
            for r in jobs.dump_vs_table_rows(spark, folder).collect()}
     src = SourceTables(spark, folder)
+    years = {r.year_id: r.year for r in src.year_codes.orderBy("line_no").collect()}
+    year_fields = {"population": 4, "lm_tobaco": 4, "fact_disease": 7, "fact_disease_risk": 8, "rok": 2,
+                   **{t: 3 for t in rules.RATE_TABLES}}
+    code_fields = {"disease_data": 2, "faktor_data": 2}
     dump_counts = {}
     for r in src.dump_text.collect():
         table, tuples = parse_statement(r.text)
         if table in quality.DUMP_TABLE_COUNTERPARTS:
-            year_field = 3 if table in rules.RATE_TABLES else {"population": 4, "lm_tobaco": 4,
-                                                                "fact_disease": 7,
-                                                                "fact_disease_risk": 8}[table]
             for fields in tuples:
                 if len(fields) >= rules.DUMP_TABLE_WIDTHS[table]:
-                    key = (table, int(fields[year_field - 1]))
-                    dump_counts[key] = dump_counts.get(key, 0) + 1
+                    year = (years.get(int(fields[code_fields[table] - 1])) if table in code_fields
+                            else int(fields[year_fields[table] - 1]))
+                    dump_counts[table, year] = dump_counts.get((table, year), 0) + 1
     table_counts = {}
     for name, (table, table_name) in quality.DUMP_TABLE_COUNTERPARTS.items():
-        for r in src.table(table).select("year", *(["table_name"] if table_name else [])).collect():
+        for r in src.table(table).collect():
             if table_name is None or r.table_name == table_name:
-                table_counts[(name, r.year)] = table_counts.get((name, r.year), 0) + 1
+                year = r.year if "year" in r else years.get(r.year_id)
+                table_counts[name, year] = table_counts.get((name, year), 0) + 1
     keys = set(dump_counts) | set(table_counts)
     assert got == {k: (dump_counts.get(k), table_counts.get(k)) for k in keys}
 
