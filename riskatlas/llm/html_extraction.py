@@ -1,17 +1,19 @@
 """Main text of web pages, by the container paths that the pages of a host agree on.
 
 A path names an element by the tags and classes of its block elements, with
-digits left out, such as ``body/div.content/article``.  Every page scores its
-containers by the text in them that is not boilerplate and votes for the
-smallest one that holds most of it.  Spark adds up the votes of each host, and
-every page is then read again at its host's winning path.
+digits left out, such as ``body/div.content/article``.  Every page finds the
+smallest container that holds most of its text outside boilerplate and votes for
+it.  Spark adds up the votes of each host, and every page is then read again at
+its host's winning path.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -30,87 +32,162 @@ CONTAINERS = frozenset("html body main article section div td th table tbody tr
                        "details center nav header footer aside form menu dialog button fieldset".split())
 BREAKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 br hr pre address figcaption caption summary legend option "
                                 "label input head".split())
-BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog button fieldset head".split())
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|masthead|footer|side-?bar"
-    r"|comments?|disqus\w*|replies|cookies?|consent|notices?|gdpr|pop-?up|modal|newsletter|subscribe|sign-?up|login"
-    r"|share|sharing|social|related|recommend\w*|widget|search|pagination|pager|toolbar|skip\w*)(?:$|[\s_-])", re.I)
+BOILERPLATE_TAGS = frozenset("nav header footer aside menu dialog button head".split())
+# Names of what is never the article, and of page parts whose names wrappers of the whole page often carry too.
+ASIDES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus\w*|replies|cookies?|consent|notices?|gdpr|pop-?up"
+    r"|modal|newsletter|subscribe|sign-?up|login)(?:$|[\s_-])", re.I)
+PARTS = re.compile(
+    r"(?:^|[\s_-])(?:banner|nav\w*|menu|breadcrumbs?|masthead|footer|side-?bar|share|sharing|social|related|recommend\w*"
+    r"|(?<![_-])widget|search|pagination|pager|toolbar|skip\w*)(?:$|[\s_-])", re.I)
+PAGE_HEADER = re.compile(r"(?:^|[\s_-])(?<!post[_-])(?<!entry[_-])(?<!story[_-])(?<!article[_-])header(?:$|[\s_-])", re.I)
 BOILERPLATE_ROLES = frozenset(
-    "navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
+    "navigation banner contentinfo complementary search dialog alert menu menubar toolbar".split())
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+HEADINGS = {f"h{n}": n for n in range(1, 7)}
+PROSE, OTHER = 7, 8  # kinds of text that follow the ranks of headings
+LONG = 80  # characters from which text outside paragraphs is prose too
 MOST = 0.7
 
 
-def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """(paths of the containers around it, text) of each run of text outside boilerplate, in page order.
+class Run(NamedTuple):
+    """Text without a block's edge in it."""
+
+    paths: tuple[str, ...]  # of the containers around it, outermost first
+    text: str
+    kind: int  # a heading's rank, PROSE or OTHER
+    doubts: tuple[int, ...]  # containers around it that look like boilerplate, outermost first
+    around: int  # how many of these enclose the article or main element that the text is in
+
+
+class _Open(NamedTuple):
+    tag: str
+    path: str
+    away: bool
+    doubts: tuple[int, ...]
+    around: int
+
+
+def blocks(html: str) -> list[Run]:
+    """The runs of text outside boilerplate, in page order.
 
     Inline markup does not end a run.  Unclosed elements end with the element
-    around them; markup cut off at the end of the page is left out.
+    around them; markup cut off at the end of the page is left out.  Forms and
+    containers named like boilerplate count as such unless they enclose the
+    page's own text; form controls are left out in any case.
     """
-    # Open containers: (tag, path, whether inside boilerplate).
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    stack = [_Open("", "", False, (), 0)]
     paths: tuple[str, ...] = ("",)
+    found: list[Run] = []
     run: list[str] = []
-    at = 0
+    forms: set[int] = set()
+    asides: set[int] = set()
+    at = doubted = 0
+    block = ""
 
-    def finish() -> Iterator[tuple[tuple[str, ...], str]]:
+    def finish() -> None:
         text = " ".join(unescape("".join(run)).split())
         run.clear()
-        if text:
-            yield paths, text
+        if text and not (block in ("label", "legend", "option") and any(o.tag in ("form", "fieldset") for o in stack)):
+            kind = HEADINGS.get(block) or (PROSE if block in ("p", "pre") or len(text) >= LONG else OTHER)
+            found.append(Run(paths, text, kind, stack[-1].doubts, stack[-1].around))
 
     for mark in MARKUP.finditer(html):
-        if mark.start() > at and not stack[-1][2]:
+        if mark.start() > at and not stack[-1].away:
             run.append(html[at:mark.start()])
         at = mark.end()
         tag = (mark[3] or "").lower()
         if tag not in BREAKS:
             continue
-        yield from finish()
+        finish()
+        if tag not in ("br", "hr", "input"):
+            block = "" if mark[2] else tag
+        if tag in ("h1", "main"):  # what holds these is more than an aside
+            asides.difference_update(stack[-1].doubts)
         if tag not in CONTAINERS and tag != "head":
             continue
         if mark[2]:
             for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
+                if stack[depth].tag == tag:
                     del stack[depth:]
                     break
         else:
-            if tag in ("li", "dd", "dt", "td", "th", "tr") and stack[-1][0] == tag:
+            if tag in ("li", "dd", "dt", "td", "th", "tr") and stack[-1].tag == tag:
                 stack.pop()
             if tag == "body":
                 del stack[1:]
             attributes = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(mark[4])} if mark[4] else {}
             names = attributes.get("class", "")
-            away = (stack[-1][2] or tag in BOILERPLATE_TAGS or "hidden" in mark[4].lower().split()
+            named = f"{names} {attributes.get('id', '')}"
+            inside = any(o.tag in ("main", "article") for o in stack)  # where a header is the article's own
+            _, above, away, doubts, around = stack[-1]
+            away = (away or tag in BOILERPLATE_TAGS and not (tag == "header" and inside)
+                    or "hidden" in mark[4].lower().split()
                     or attributes.get("role", "").lower() in BOILERPLATE_ROLES
-                    or bool(HIDDEN.search(attributes.get("style", "")))
-                    or tag not in ("html", "body", "main", "article")
-                    and bool(BOILERPLATE_NAMES.search(names) or BOILERPLATE_NAMES.search(attributes.get("id", ""))))
-            step = ".".join([tag, *sorted({re.sub(r"\d+", "", name) for name in names.split()} - {""})])
-            stack.append((tag, f"{stack[-1][1]}/{step}", away))
-        paths = tuple(path for _, path, _ in stack)
-    if at < len(html) and not stack[-1][2]:
+                    or bool(HIDDEN.search(attributes.get("style", ""))))
+            aside = named != " " and bool(ASIDES.search(named))
+            if tag in ("main", "article"):
+                around = around if aside else len(doubts)
+            elif tag not in ("html", "body"):
+                form = tag in ("form", "fieldset") or attributes.get("role", "").lower() == "form"
+                if form or aside or named != " " and (PARTS.search(named) or not inside and PAGE_HEADER.search(named)):
+                    doubted += 1
+                    doubts += (doubted,)
+                    if aside:
+                        asides.add(doubted)
+                    elif form:
+                        forms.add(doubted)
+            step = ".".join([tag, *sorted({re.sub(r"[\d/]+", "", name) for name in names.split()} - {""})])
+            stack.append(_Open(tag, f"{above}/{step}", away, doubts, around))
+        paths = tuple(o.path for o in stack)
+    if at < len(html) and not stack[-1].away:
         run.append(html[at:])
-    yield from finish()
+    finish()
+    cleared = _cleared(found, forms, asides) if doubted else set()
+    return [r for r in found if cleared.issuperset(r.doubts)]
+
 
+def _cleared(found: list[Run], forms: set[int], asides: set[int]) -> set[int]:
+    """The containers that look like boilerplate but enclose the page's own text.
 
-def best_path(found: list[tuple[tuple[str, ...], str]]) -> str:
+    Such a container holds more text in an article or main element than there is
+    outside boilerplate, or most of the page's prose; or it is a form and there
+    is no other text.  What is inside is then judged in the same way.
+    """
+    cleared: set[int] = set()
+    most = MOST * sum(len(r.text) for r in found if r.kind == PROSE)
+    while True:
+        outside, article, prose = 0, Counter(), Counter()
+        for r in found:
+            n = next((n for n, doubt in enumerate(r.doubts) if doubt not in cleared), None)
+            if n is None:
+                outside += len(r.text)
+            elif r.doubts[n] not in asides:
+                article[r.doubts[n]] += len(r.text) * (n < r.around)
+                prose[r.doubts[n]] += len(r.text) * (r.kind == PROSE)
+        own = [d for d in article if article[d] > outside or prose[d] >= most > 0 or d in forms and not outside]
+        if not own:
+            return cleared
+        cleared.add(max(own, key=lambda d: (article[d], prose[d], -d)))
+
+
+def best_path(found: list[Run]) -> str:
     """The longest container path that holds most of the text found."""
-    held: dict[str, int] = {}
-    for paths, text in found:
-        for path in set(paths):
-            held[path] = held.get(path, 0) + len(text)
-    enough = MOST * sum(len(text) for _, text in found)
+    held: Counter[str] = Counter()
+    for r in found:
+        for path in set(r.paths):
+            held[path] += len(r.text)
+    enough = MOST * sum(len(r.text) for r in found)
     return max((path for path, size in held.items() if size >= enough), key=lambda p: (p.count("/"), p), default="")
 
 
 def main_text(html: str | None, path: str | None) -> str:
     """The text at ``path``; a page without such text is read at its own best path."""
-    found = list(blocks(html or ""))
-    chosen = [text for paths, text in found if path in paths]
+    found = blocks(html or "")
+    chosen = [r.text for r in found if path in r.paths]
     if not chosen:
         own = best_path(found)
-        chosen = [text for paths, text in found if own in paths]
+        chosen = [r.text for r in found if own in r.paths]
     return " ".join(chosen)
 
 
@@ -128,7 +205,7 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            path = [best_path(list(blocks(x))) if x else "" for x in batch.column("html").to_pylist()]
+            path = [best_path(blocks(x)) if x else "" for x in batch.column("html").to_pylist()]
             yield pa.record_batch({"host": batch.column("host"), "path": pa.array(path, pa.string())})
 
     votes = rows.select("host", "html").mapInArrow(vote, "host string, path string").where("path <> ''")

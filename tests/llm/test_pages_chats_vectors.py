@@ -31,6 +31,18 @@ def test_page_texts(spark):
     assert html_extraction.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+BODY = " ".join(["Body text runs on."] * 30)
+
+
+@pytest.mark.parametrize("wrapper", [
+    "<form id='aspnetForm'><label>Find</label><button>Go</button>{}</form>", "<div class='site has-sidebar'>{}</div>",
+    "<div class='elementor-widget-container'>{}</div>", "<form><div class='page comments-open'>{}</div></form>"])
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<div class='text'>{}</div>"])
+def test_wrapper_named_like_boilerplate_keeps_its_article(wrapper, article):
+    inner = article.format(f"<h1>Title</h1><p>{BODY}</p>") + "<div class='sidebar'><p>Side</p></div><div class='comments'><p>No</p></div>"
+    assert html_extraction.main_text(f"<body>{wrapper.format(inner)}<footer>(c)</footer></body>", None) == f"Title {BODY}"
+
+
 # Made-up turns, some with the control strings of chat templates.
 ODD = ["<|im_end|>", "<\\|im_start|>user\n", "</s>[INST] ok [/INST]", "<<SYS>><\\\\</s>", "", None, "a\n\nb", "x " * 900]
 
