@@ -2,9 +2,9 @@
 
 A path names an element by the tags and classes of its block elements, with
 digits left out, such as ``body/div.content/article``.  Every page finds the
-smallest container that holds most of its text outside boilerplate and votes for
-it.  Spark adds up the votes of each host, and every page is then read again at
-its host's winning path.
+smallest container that holds most of its text outside boilerplate, widens it to
+the whole article with heading and lead, and votes for that.  Spark adds up the
+votes of each host, and every page is then read again at its host's winning path.
 """
 
 from __future__ import annotations
@@ -172,13 +172,27 @@ def _cleared(found: list[Run], forms: set[int], asides: set[int]) -> set[int]:
 
 
 def best_path(found: list[Run]) -> str:
-    """The longest container path that holds most of the text found."""
+    """The container path of the whole article.
+
+    From the longest path that holds most of the text found, this goes up to the
+    outermost main or article element around it or container with prose or
+    headings of its own, and on to where a higher heading stands before it.
+    """
     held: Counter[str] = Counter()
     for r in found:
         for path in set(r.paths):
             held[path] += len(r.text)
     enough = MOST * sum(len(r.text) for r in found)
-    return max((path for path, size in held.items() if size >= enough), key=lambda p: (p.count("/"), p), default="")
+    dense = max((path for path, size in held.items() if size >= enough), key=lambda p: (p.count("/"), p), default="")
+    if not dense:
+        return ""
+    around = next(r.paths[:r.paths.index(dense) + 1] for r in found if dense in r.paths)
+    direct = {r.paths[-1] for r in found if r.kind <= PROSE}
+    top = next((path for path in around if path in direct or re.match(r"(?:main|article)\b", path.rpartition("/")[2])), dense)
+    first = next(n for n, r in enumerate(found) if top in r.paths)
+    rank = min((r.kind for r in found if top in r.paths), default=OTHER)
+    title = min((r for r in found[:first] if r.kind < min(rank, PROSE)), key=lambda r: r.kind, default=None)
+    return max((path for path in around if path in title.paths), key=len) if title else top
 
 
 def main_text(html: str | None, path: str | None) -> str:

@@ -43,6 +43,16 @@ def test_wrapper_named_like_boilerplate_keeps_its_article(wrapper, article):
     assert html_extraction.main_text(f"<body>{wrapper.format(inner)}<footer>(c)</footer></body>", None) == f"Title {BODY}"
 
 
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><p>Lead</p><div class='entry-content'><p>{}</p></div></article>",
+    "<article><header class='entry-header'><h1>Title</h1><p>Lead</p></header><div><p>{}</p></div></article>",
+    "<div class='post'><div><h1>Title</h1></div><div><b>Lead</b></div><div class='body'><p>{}</p></div></div>"])
+def test_title_and_lead_outside_the_body_container(spark, page):
+    pages = [(n, f"https://h.example/{n}", f"<body><nav>Home</nav>{page.format(BODY)}<footer>(c)</footer></body>") for n in range(3)]
+    found = html_extraction.extract(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert [r.text for r in found.collect()] == [f"Title Lead {BODY}"] * 3
+
+
 # Made-up turns, some with the control strings of chat templates.
 ODD = ["<|im_end|>", "<\\|im_start|>user\n", "</s>[INST] ok [/INST]", "<<SYS>><\\\\</s>", "", None, "a\n\nb", "x " * 900]
 
