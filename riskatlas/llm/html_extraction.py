@@ -4,7 +4,8 @@ A path names an element by the tags and classes of its block elements, with
 digits left out, such as ``body/div.content/article``.  Every page finds the
 smallest container that holds most of its text outside boilerplate, widens it to
 the whole article with heading and lead, and votes for that.  Spark adds up the
-votes of each host, and every page is then read again at its host's winning path.
+votes of each host.  Every page is then read again at its own path, and also at
+its host's winning path where that holds most of the page's text.
 """
 
 from __future__ import annotations
@@ -196,13 +197,12 @@ def best_path(found: list[Run]) -> str:
 
 
 def main_text(html: str | None, path: str | None) -> str:
-    """The text at ``path``; a page without such text is read at its own best path."""
+    """The text of the page's article, and all else at ``path`` if that holds most of the page's text."""
     found = blocks(html or "")
-    chosen = [r.text for r in found if path in r.paths]
-    if not chosen:
-        own = best_path(found)
-        chosen = [r.text for r in found if own in r.paths]
-    return " ".join(chosen)
+    wanted = {best_path(found)}
+    if sum(len(r.text) for r in found if path in r.paths) >= MOST * sum(len(r.text) for r in found):
+        wanted.add(path)
+    return " ".join(r.text for r in found if not wanted.isdisjoint(r.paths))
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html",

@@ -53,6 +53,14 @@ def test_title_and_lead_outside_the_body_container(spark, page):
     assert [r.text for r in found.collect()] == [f"Title Lead {BODY}"] * 3
 
 
+def test_host_with_two_templates(spark):
+    usual = f"<body><div class='story'><p>{BODY}</p></div></body>"
+    other = f"<body><div class='story'><p>Teaser</p></div><div class='report'><h1>Title</h1><p>{BODY}</p></div></body>"
+    pages = [(n, f"https://h.example/{n}", other if n == 4 else usual) for n in range(5)]
+    found = html_extraction.extract(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {**dict.fromkeys(range(4), BODY), 4: f"Title {BODY}"}
+
+
 # Made-up turns, some with the control strings of chat templates.
 ODD = ["<|im_end|>", "<\\|im_start|>user\n", "</s>[INST] ok [/INST]", "<<SYS>><\\\\</s>", "", None, "a\n\nb", "x " * 900]
 
