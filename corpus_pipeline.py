@@ -12,27 +12,35 @@ from pyspark.sql import functions as F
 
 from riskatlas.llm import best_fit_packing, quality_classifier, repeated_passages, simhash_dedup
 from riskatlas.llm.queries import fold, read, vocabulary
-from riskatlas.session import scratch_path
+from riskatlas.session import checkpoint_root, scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects; rows that share an id go only together."""
-    scored = quality_classifier.score_quality(docs, read(spark, folder, "labels"), fold("doc_id", 5) != 0)
-    rejected = scored.groupBy("doc_id").agg(F.max("predicted").alias("kept")).where("kept = 0")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that the quality classifier rejects, each by its own text."""
+    return quality_classifier.good_documents(docs, read(spark, folder, "labels"), fold("doc_id", 5) != 0)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id."""
-    copies = simhash_dedup.near_duplicates(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-duplicates keep one row, that with the smallest id."""
+    return simhash_dedup.distinct_documents(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that an earlier document has; ``n_chars`` follows the text."""
-    found = repeated_passages.remove_repeats(docs)
-    kept = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return found.select(*(kept.get(c, F.col("rest")[c]).alias(c) for c in docs.columns))
+    """Cut passages that an earlier document has; ``n_chars`` follows the text.
+
+    Where several rows share an id or have none, all rows are numbered in order of
+    id and text, so that each is earlier or later than any other.
+    """
+    key, doc_id = "doc_id", F.col("doc_id")
+    columns = docs.columns
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        checkpoint_root(spark)
+        key, doc_id = "_place", F.col("rest.doc_id")
+        docs = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).withColumn(
+            key, F.monotonically_increasing_id()).checkpoint()
+    found = repeated_passages.remove_repeats(docs, key)
+    kept = {"doc_id": doc_id, "text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*(kept.get(c, F.col("rest")[c]).alias(c) for c in columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -100,6 +100,19 @@ def describe(docs: DataFrame, key: str, text: str) -> DataFrame:
         described, "doc_id long, features array<double>")
 
 
+def learn(described: DataFrame, labels: DataFrame, learnt_from: F.Column) -> Network | None:
+    """The network fitted as :func:`score_quality` says, or None without any positive."""
+    known = (labels.select("doc_id", "quality").where(learnt_from).where("quality IS NOT NULL")
+             .groupBy("doc_id").agg(F.min("quality").alias("quality")))
+    prior = known.agg(F.avg("quality")).first()[0]
+    drawn = F.xxhash64("doc_id", F.lit("fit"))
+    pool = described.where(learnt_from)
+    good = known.where("quality = 1").select("doc_id")
+    rows = [np.array([r[0] for r in some.orderBy(drawn).limit(FITTED_ROWS).select("features").collect()])
+            for some in (pool.join(good, "doc_id", "left_semi"), pool)]
+    return fit(*rows, min(prior, 0.98)) if len(rows[0]) else None
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, learnt_from: F.Column, key: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """(doc_id, score, predicted): how likely each document is good, and whether the score reaches ``KEEP``.
@@ -114,15 +127,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learnt_from: F.Column, key
     """
     checkpoint_root(docs.sparkSession)
     described = describe(docs, key, text).checkpoint()
-    known = (labels.select("doc_id", "quality").where(learnt_from).where("quality IS NOT NULL")
-             .groupBy("doc_id").agg(F.min("quality").alias("quality")))
-    prior = known.agg(F.avg("quality")).first()[0]
-    drawn = F.xxhash64("doc_id", F.lit("fit"))
-    pool = described.where(learnt_from)
-    good = known.where("quality = 1").select("doc_id")
-    rows = [np.array([r[0] for r in some.orderBy(drawn).limit(FITTED_ROWS).select("features").collect()])
-            for some in (pool.join(good, "doc_id", "left_semi"), pool)]
-    net = fit(*rows, min(prior, 0.98)) if len(rows[0]) else None
+    net = learn(described, labels, learnt_from)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,3 +137,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, learnt_from: F.Column, key
                                    "predicted": pa.array((score >= KEEP).astype(np.int32))})
 
     return described.mapInArrow(scored, "doc_id long, score double, predicted int")
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, learnt_from: F.Column, key: str = "doc_id",
+                   text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose own text :func:`score_quality` predicts to be good, whatever their ids."""
+    checkpoint_root(docs.sparkSession)
+    net = learn(describe(docs, key, text).checkpoint(), labels, learnt_from)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (some for batch in batches for some in in_slices(batch, text)):
+            rows = [features(t) for t in texts(batch.column(text))]
+            if rows:
+                yield batch.filter(pa.array(net.probability(np.array(rows)) >= KEEP))
+
+    return docs.mapInArrow(chosen, docs.schema) if net else docs

@@ -44,15 +44,26 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return int(np.packbits(2 * set_in > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, fingerprint as a signed long) of every whole text; empty and null texts have 0."""
+def digest(text: str) -> F.Column:
+    """Tells texts apart; null counts as empty."""
+    return F.md5(F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary"))
+
+
+def fingerprints(docs: DataFrame, shingle: int = 4, key: str = "doc_id", text: str = "text",
+                 with_digest: bool = False) -> DataFrame:
+    """(doc_id, fingerprint as a signed long) of every whole text; empty and null texts have 0.
+
+    ``with_digest`` adds the text's :func:`digest`.
+    """
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (some for batch in batches for some in in_slices(batch, "text")):
             prints = np.array([fingerprint(t, shingle) for t in texts(batch.column(1))], np.uint64)
-            yield pa.record_batch({"doc_id": batch.column(0), "fingerprint": pa.array(prints.view(np.int64))})
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64)), *batch.columns[2:]],
+                                             ["doc_id", "fingerprint", *batch.schema.names[2:]])
 
-    return docs.select(F.col(key).cast("long"), F.col(text).cast("string").alias("text")).mapInArrow(
-        computed, "doc_id long, fingerprint long")
+    more = [digest(text).alias("digest")] if with_digest else []
+    return docs.select(F.col(key).cast("long"), F.col(text).cast("string").alias("text"), *more).mapInArrow(
+        computed, "doc_id long, fingerprint long" + ", digest string" * with_digest)
 
 
 class BKForest:
@@ -106,6 +117,7 @@ def join_up(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 def _links(distance: int):
     def links(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")  # links lead to the smallest of a group, which saves rounds later
         prints = table["fingerprint"].to_numpy().view(np.uint64)
         forest = BKForest(prints, table["band"].to_numpy())
         label = np.arange(len(prints))
@@ -118,6 +130,17 @@ def _links(distance: int):
     return links
 
 
+def linked(nodes: DataFrame, distance: int) -> DataFrame:
+    """(node, component) of the nodes (doc_id, fingerprint) linked to one with a smaller doc_id."""
+    shards = 1 + nodes.count() * (distance + 1) // SEARCHED_TOGETHER
+    edges = [64 * i // (distance + 1) for i in range(distance + 2)]
+    bands = F.array(*[F.shiftrightunsigned("fingerprint", i).bitwiseAND(F.lit((1 << (j - i)) - 1)) * (distance + 1) + n
+                      for n, (i, j) in enumerate(zip(edges, edges[1:]))])
+    dealt = nodes.select("doc_id", "fingerprint", F.explode(bands).alias("band")).withColumn(
+        "shard", F.pmod(F.xxhash64("band"), F.lit(shards)))
+    return components(dealt.groupBy("shard").applyInArrow(_links(distance), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, distance: int = 4, shingle: int = 4, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document.
@@ -134,14 +157,37 @@ def near_duplicates(docs: DataFrame, distance: int = 4, shingle: int = 4, key: s
     found = fingerprints(docs, shingle, key, text).checkpoint()
     # One node for each distinct fingerprint: its smallest document.
     nodes = found.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).where("doc_id IS NOT NULL")
-    shards = 1 + nodes.count() * (distance + 1) // SEARCHED_TOGETHER
-    edges = [64 * i // (distance + 1) for i in range(distance + 2)]
-    band = lambda i, j: F.shiftrightunsigned("fingerprint", i).bitwiseAND(F.lit((1 << (j - i)) - 1))
-    bands = F.array(*[band(i, j) * (distance + 1) + n for n, (i, j) in enumerate(zip(edges, edges[1:]))])
-    dealt = nodes.select("doc_id", "fingerprint", F.explode(bands).alias("band")).withColumn(
-        "shard", F.pmod(F.xxhash64("band"), F.lit(shards)))
-    links = dealt.groupBy("shard").applyInArrow(_links(distance), "a long, b long")
-    smallest = components(links).withColumnsRenamed({"node": "doc_id"})
+    smallest = linked(nodes, distance).withColumnsRenamed({"node": "doc_id"})
     named = nodes.join(smallest, "doc_id", "left").select(
         "fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
     return found.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+
+
+def distinct_documents(docs: DataFrame, distance: int = 4, shingle: int = 4, key: str = "doc_id",
+                       text: str = "text") -> DataFrame:
+    """Exactly one row of ``docs`` for each group of near-duplicates: the one with the smallest id.
+
+    Rows without an id come last; among equal ids the text's digest decides, and
+    of rows that share id and text any one stays.  Links are those of
+    :func:`near_duplicates`, between fingerprints, so ids may repeat or be null.
+    """
+    checkpoint_root(docs.sparkSession)
+    found = fingerprints(docs, shingle, key, text, with_digest=True)
+    found = found.groupBy("doc_id", "digest").agg(F.min("fingerprint").alias("fingerprint"), F.count("*").alias("n")).checkpoint()
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "digest")).alias("least")
+    nodes = found.groupBy("fingerprint").agg(least).checkpoint()
+    smallest = linked(nodes.select(F.col("fingerprint").alias("doc_id"), "fingerprint"), distance)
+    first = (nodes.join(smallest.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+             .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("least").alias("least"))
+             .select(F.col("least.doc_id").alias("first_id"), F.col("least.digest").alias("first_digest")))
+    marked = found.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("first_digest")), "left")
+    # Rows to drop, and those to make one.
+    marked = marked.select(F.col("doc_id").alias("of_id"), F.col("digest").alias("of_digest"),
+                           F.col("first_digest").isNull().alias("copy"), "n").where("copy OR n > 1").checkpoint()
+    rows = docs.withColumn("_digest", digest(text))
+    same = F.col(key).cast("long").eqNullSafe(F.col("of_id")) & (F.col("_digest") == F.col("of_digest"))
+    kept = rows.join(marked, same, "left_anti")
+    repeated = marked.where("NOT copy")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates([key, "_digest"]))
+    return kept.select(docs.columns)

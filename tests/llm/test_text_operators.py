@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from riskatlas.llm import (best_fit_packing, bm25_search, byte_bpe, lm_scoring, quality_classifier, repeated_passages,
                            simhash_dedup)
 from riskatlas.llm.components import components
@@ -234,3 +235,33 @@ def test_quality_is_learnt_from_positives(spark, nothing):
     assert len(got) == 301 and sum(a == b for a, b in held_out) >= 0.9 * len(held_out)
     assert {r.score for r in quality_classifier.score_quality(some, labels.limit(0), F.lit(True)).collect()} == {0.5}
     assert quality_classifier.score_quality(nothing, labels, F.lit(True)).count() == 0
+
+
+def test_pipeline_stages_with_repeated_and_missing_ids(spark):
+    draw = random.Random(8)
+    prose = lambda n: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
+    copied, passage = prose(120), prose(60)
+    # Made-up texts: copies under one id, under another and under none, and a passage shared in the same ways.
+    texts = [(5, copied), (5, copied), (5, copied + " end"), (7, copied), (None, copied), (None, copied)]
+    texts += [(None, prose(80))] * 3 + [(i, f"{prose(90)} {passage} {prose(90)}") for i in (9, 9, None, None)]
+    docs = spark.createDataFrame([(i, t, "en", len(t)) for i, t in texts], "doc_id long, text string, lang string, n_chars long")
+    kept = corpus_pipeline.keep_distinct(spark, docs, "").localCheckpoint()
+    assert kept.columns == docs.columns
+    assert Counter(r.doc_id for r in kept.collect()) == {5: 1, 9: 2, None: 3}
+    cut = corpus_pipeline.cut_repeats(spark, kept, "").collect()
+    assert Counter(r.doc_id for r in cut) == {5: 1, 9: 2, None: 3}
+    assert [r.doc_id for r in cut if passage in r.text] == [9] and all(r.n_chars == len(r.text) for r in cut)
+
+
+def test_quality_stage_judges_each_row(spark, tmp_path):
+    draw = random.Random(9)
+    good = lambda: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(60)).capitalize() + "."
+    bad = lambda: "$$$ ### " * 40 + "!!! 000 " * draw.randrange(5, 40)  # made-up junk
+    rows = [(i, good() if i % 2 else bad()) for i in range(300)]
+    odd = [(1001, good()), (1001, bad()), (None, good()), (None, bad())]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+    assert sorted(map(repr, kept.collect())) == sorted(
+        map(repr, docs.where("text NOT LIKE '$$$%'").collect()))
