@@ -71,8 +71,9 @@ def _smallest(a: np.ndarray, width: int) -> np.ndarray:
 
 
 def _string_keys(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """One key for each string, from its windows' hashes."""
-    return mix(np.add.reduceat(mix(hashes), starts) + counts.astype(np.uint64))
+    """One key for each string, from its windows' hashes and their order."""
+    place = (np.arange(len(hashes)) - np.repeat(starts, counts)).astype(np.uint64)
+    return mix(np.add.reduceat(mix(mix(hashes) + place), starts) + counts.astype(np.uint64))
 
 
 def _strings(width: int, shards: int, bits: int):

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -20,6 +21,7 @@ import corpus_pipeline
 from riskatlas.llm import (best_fit_packing, bm25_search, byte_bpe, lm_scoring, quality_classifier, repeated_passages,
                            simhash_dedup)
 from riskatlas.llm.components import components
+from riskatlas.llm.words import unpack, window_hashes
 
 SCHEMA = "doc_id long, text string, block string, n_words int"
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -265,3 +267,17 @@ def test_quality_stage_judges_each_row(spark, tmp_path):
     kept = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
     assert sorted(map(repr, kept.collect())) == sorted(
         map(repr, docs.where("text NOT LIKE '$$$%'").collect()))
+
+
+def test_periodic_strings_keep_their_windows_apart():
+    width, (a, b) = 4, np.array([3 << 20, 5 << 30], np.uint64)
+    # Block, document and words: both strings of five words have the same two windows, in different order.
+    strings = [(0, 0, [b, a, b, a]), (0, 3, [a, b, a, b, a]), (1, 5, [b, a, b, a, b]), (1, 2, [a, b, a, b])]
+    packed = lambda words: np.array(words, np.uint64).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+    table = pa.table({"block": pa.array([s[0] for s in strings], pa.int32()),
+                      "owners": [np.int64(s[1]).tobytes() for s in strings],
+                      "lengths": [np.int64(len(s[2])).tobytes() for s in strings],
+                      "words": [packed(s[2]) for s in strings]})
+    first = dict(zip(window_hashes(np.array([a, b, a, b, a], np.uint64), width).tolist(), (2, 0)))
+    for row in repeated_passages._search(width)(table).to_pylist():
+        assert dict(zip(unpack(row["keys"]).tolist(), np.frombuffer(row["counts"], np.int64).tolist())) == first
