@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskatlas.llm import (best_fit_packing, bm25_search, byte_bpe, collision_search, html_extraction,
-                           lm_scoring, quality_classifier, repeated_passages, simhash_dedup)
+from riskatlas.llm import (best_fit_packing, bm25_search, byte_bpe, collision_search, fill_in_middle,
+                           html_extraction, lm_scoring, quality_classifier, repeated_passages, simhash_dedup,
+                           toxicity_classifier)
 from riskatlas.session import table_path
 
 
@@ -88,3 +89,17 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches for the whole text of every hundredth document, among all documents."""
     docs = read(spark, folder, "documents")
     return bm25_search.top_documents(docs, docs.where(F.col("doc_id") % 100 == 0))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the toxicity of all documents; one fold of five is held out of the fit."""
+    held_out = fold("doc_id", 5) == 0
+    found = toxicity_classifier.score_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"), ~held_out)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def fill_in_middle_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange all documents for filling in the middle, restore them from that, and digest both."""
+    found = fill_in_middle.restore(fill_in_middle.transform(read(spark, folder, "documents")))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"))
