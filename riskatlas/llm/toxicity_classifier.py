@@ -76,22 +76,31 @@ def fit(rows: list[tuple[np.ndarray, int]], rounds: int = 4, seed: int = 7) -> n
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, learnt_from: F.Column) -> list[tuple[np.ndarray, int]]:
-    """Coordinates and labels of the documents with the smallest hashes of their ids, within the bounds above."""
+    """Coordinates and labels of the documents with the smallest hashes of their ids, within the bounds above.
+
+    The labels are drawn first; the few that are drawn go to the texts, which stay where they are.
+    """
     known = (labels.select("doc_id", "toxic").where(learnt_from).where("toxic IS NOT NULL")
-             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    pool = docs.where(learnt_from).join(known, "doc_id").select("doc_id", "text", "toxic")
-    rows, size = pool.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    share = min(1.0, FITTED_ROWS / max(rows, 1), FITTED_BYTES / max(size or 0, 1))
-    drawn = pool.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
+             .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+
+    def drawn(share: float) -> DataFrame:
+        below = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000)
+        return docs.join(F.broadcast(known.where(below)), "doc_id").select("doc_id", "text", "toxic")
+
+    share = min(1.0, FITTED_ROWS / max(known.count(), 1))
+    size = drawn(share).agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    share *= min(1.0, FITTED_BYTES / max(size, 1))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (some for batch in batches for some in in_slices(batch, "text")):
-            yield pa.record_batch({"doc_id": some.column(0), "toxic": some.column(2).cast(pa.int32()), "at": pa.array(
+            yield pa.record_batch({"doc_id": some.column(0), "toxic": some.column(2), "at": pa.array(
                 [coordinates(t).tobytes() for t in texts(some.column(1))], pa.binary())})
 
-    found = drawn.mapInArrow(described, "doc_id long, toxic int, at binary").toArrow().sort_by("doc_id")
-    return [(np.frombuffer(at, np.int32), int(toxic > 0)) for at, toxic in
-            zip(found["at"].to_pylist(), found["toxic"].to_pylist())]
+    found = drawn(share).mapInArrow(described, "doc_id long, toxic int, at binary").toArrow()
+    order = np.argsort(found["doc_id"].to_numpy(), kind="stable")
+    places = [np.frombuffer(at.as_buffer(), np.int32) for at in found["at"]]  # views, not copies
+    toxic = found["toxic"].to_numpy() > 0
+    return [(places[i], int(toxic[i])) for i in order]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learnt_from: F.Column, key: str = "doc_id",
