@@ -19,7 +19,7 @@ from riskatlas import rules
 from riskatlas.functions import codes
 from riskatlas.operators import filters
 from riskatlas.plans import attribution as A
-from riskatlas.plans import etl, from_dump, quality, reports
+from riskatlas.plans import audits, etl, from_dump, quality, reports
 from riskatlas.plans import warehouse as W
 from riskatlas.session import absolute, checkpoint_root, scratch_path, source_fingerprint
 from riskatlas.sources import dump, labelled
@@ -290,9 +290,10 @@ def _ingest(spark, source_dir: str) -> str:
     """The folder of the parsed dumps that ``source_dir`` holds now, parsing them if there is none.
 
     A finished ingest leaves a note under its sources' fingerprint, so later
-    sessions use it too until a source file changes.
+    sessions use it too until a source file or the parsing code changes.
     """
-    sources = f"{hashlib.sha1(absolute(source_dir).encode()).hexdigest()[:16]}-{source_fingerprint(spark, source_dir)}"
+    made_of = source_fingerprint(spark, source_dir, ["dump_text"], [dump, codes])
+    sources = f"{hashlib.sha1(absolute(source_dir).encode()).hexdigest()[:16]}-{made_of}"
     key = (id(spark.sparkContext), sources)
     if key not in _INGESTED:
         note = f"{checkpoint_root(spark)}/dump-ingests/{sources}"
@@ -678,3 +679,45 @@ def fraction_sensitivity(spark, source_dir, step: float = 0.05):
 def population_coverage(spark, source_dir):
     """The make-up of source B's summed population per sex and year."""
     return quality.population_coverage(_src(spark, source_dir).population_counts)
+
+
+# --- Audits of loaded facts -------------------------------------------------------------------------
+
+def fact_lineage(spark, source_dir):
+    """Every loaded fact with the number and sum of the source rows behind it, per source."""
+    return audits.fact_lineage(_release(spark, source_dir), _src(spark, source_dir))
+
+
+def double_count_audit(spark, source_dir, location: str = "Switzerland"):
+    """Reported deaths beside those from sources freed of repeats and overlapping groups."""
+    return audits.double_count_audit(_release(spark, source_dir), _src(spark, source_dir), location)
+
+
+def borrowed_fractions(spark, source_dir):
+    """Attributable deaths of the fixed-fraction countries with the fractions that the others show."""
+    return audits.borrowed_fractions(_release(spark, source_dir))
+
+
+def official_figures_check(spark, source_dir, ranges=rules.OFFICIAL_RANGES):
+    """Loaded attributable deaths against official ranges (country_code, pair, year, low, high)."""
+    return audits.official_figures_check(_release(spark, source_dir), ranges)
+
+
+def risk_disease_correlation(spark, source_dir):
+    """How closely exposure to a risk and the death rate of its disease go together, per pair and sex."""
+    s = _src(spark, source_dir)
+    return audits.risk_disease_correlation(s.exposure_values, s.death_rates)
+
+
+def pair_ranking(spark, source_dir, k: int | None = None):
+    """Countries ranked by attributable deaths per million for every pair and year, the first ``k`` ranks."""
+    return reports.pair_ranking(_release(spark, source_dir), k)
+
+
+def reports_from_warehouse(spark, source_dir, names=None, out_dir: str | None = None):
+    """Run the named reports over the warehouse of ``source_dir`` and keep their rows; a line for each report.
+
+    The rows go to a folder per report in ``out_dir``, a fresh one by default.
+    """
+    out_dir = out_dir or scratch_path(spark, "reports")
+    return reports.run_reports(spark, _release(spark, source_dir).root, out_dir, names)

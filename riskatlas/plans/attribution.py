@@ -317,10 +317,10 @@ def labelled_rows(labelled: DataFrame, source_file: str,
             .filter(F.col("age_group_code").isNotNull()))
 
 
-def labelled_cells(labelled: DataFrame, attributable: bool,
-                   pairs: Mapping = rules.LABELLED_PAIRS,
-                   years: tuple[int, int] = rules.DEFAULT_YEARS) -> DataFrame:
-    """Labelled deaths per pair, sex, band and year; NULLs skipped, all-NULL is 0."""
+def labelled_pair_rows(labelled: DataFrame, attributable: bool,
+                       pairs: Mapping = rules.LABELLED_PAIRS,
+                       years: tuple[int, int] = rules.DEFAULT_YEARS) -> DataFrame:
+    """The rows of one extract that count for a pair, tagged with it."""
     source = rules.LABELLED_ATTRIBUTABLE_FILE if attributable else rules.LABELLED_TOTALS_FILE
     rows = labelled_rows(labelled, source, years)
     causes = sorted(_labelled_pair_by_cause(pairs))
@@ -332,13 +332,18 @@ def labelled_cells(labelled: DataFrame, attributable: bool,
         for name, (risk, pair_causes) in pairs.items():
             cond = (F.col("rei_name") == risk) & F.col("cause_name").isin(list(pair_causes))
             pair = F.when(cond, F.lit(name)) if pair is None else pair.when(cond, F.lit(name))
-        measure = "attributable_deaths"
     else:
         pair = codes.lookup("cause_name", _labelled_pair_by_cause(pairs))
-        measure = "total_deaths"
-    rows = rows.withColumn("pair", pair).filter(F.col("pair").isNotNull())
-    return (rows.groupBy(*CELL_KEYS)
-            .agg(F.coalesce(F.sum("val"), F.lit(0.0)).alias(measure)))
+    return rows.withColumn("pair", pair).filter(F.col("pair").isNotNull())
+
+
+def labelled_cells(labelled: DataFrame, attributable: bool,
+                   pairs: Mapping = rules.LABELLED_PAIRS,
+                   years: tuple[int, int] = rules.DEFAULT_YEARS) -> DataFrame:
+    """Labelled deaths per pair, sex, band and year; NULLs skipped, all-NULL is 0."""
+    return (labelled_pair_rows(labelled, attributable, pairs, years).groupBy(*CELL_KEYS)
+            .agg(F.coalesce(F.sum("val"), F.lit(0.0))
+                 .alias("attributable_deaths" if attributable else "total_deaths")))
 
 
 def labelled_total_join(labelled: DataFrame, pairs: Mapping = rules.LABELLED_PAIRS,
@@ -431,11 +436,22 @@ def union_sources(*canonical: DataFrame) -> DataFrame:
     return out
 
 
+def one_source(sources, country: str) -> DataFrame:
+    """The canonical records of one country; the tables of the others are not read."""
+    if country == rules.COUNTRY_USA:
+        return attribution_coded(sources.cause_deaths, sources.risk_deaths)
+    if country == rules.COUNTRY_DEU:
+        return attribution_from_rates(sources.death_rates, sources.population_counts)
+    if country == rules.COUNTRY_SWE:
+        return attribution_from_registry(sources.registry_deaths, sources.year_codes)
+    if country == rules.COUNTRY_CHE:
+        return attribution_labelled(sources.labelled_estimates)
+    raise ValueError(f"no source for country {country!r}; known are {', '.join(COUNTRIES)}")
+
+
+COUNTRIES = (rules.COUNTRY_USA, rules.COUNTRY_DEU, rules.COUNTRY_SWE, rules.COUNTRY_CHE)
+
+
 def all_sources(sources) -> DataFrame:
     """The canonical records of the four delivered sources (a ``SourceTables``)."""
-    return union_sources(
-        attribution_coded(sources.cause_deaths, sources.risk_deaths),
-        attribution_from_rates(sources.death_rates, sources.population_counts),
-        attribution_from_registry(sources.registry_deaths, sources.year_codes),
-        attribution_labelled(sources.labelled_estimates),
-    )
+    return union_sources(*(one_source(sources, country) for country in COUNTRIES))

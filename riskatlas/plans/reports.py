@@ -8,14 +8,17 @@ they are exact whatever the partitioning; rounding is halves away from zero.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskatlas import rules
-from riskatlas.plans.warehouse import Release
+from riskatlas.plans.warehouse import Release, Warehouse
+from riskatlas.session import run_jobs
 
 DEC_SUM = T.DecimalType(25, 2)
 DEC_WHOLE = T.DecimalType(25, 0)
@@ -265,3 +268,64 @@ def warehouse_views(release: Release, pairs: Sequence[str] = rules.PAIRS) -> Dat
             F.lit(name).alias("table_name"), "row_count")
         counts = df if counts is None else counts.unionByName(df)
     return counts
+
+
+def pair_ranking(release: Release, k: int | None = None,
+                 populations: Mapping[str, int] = rules.FIXED_POPULATION) -> DataFrame:
+    """Countries ranked by attributable deaths per million, for every pair and year.
+
+    Equal figures share a rank, and ranks above ``k`` are left out.  A window
+    holds the countries of one pair and year, four at most.
+    """
+    sums = star_join(release).groupBy("pair", "year", "country_code", "country_name").agg(
+        F.sum("attributable_deaths").cast(DEC_SUM).alias("attributable_deaths"))
+    joined = sums.join(F.broadcast(population_table(release, populations)), "country_code")
+    per_million = F.col("attributable_deaths") * F.lit(1000000) / F.col("population").cast(T.DecimalType(20, 0))
+    ranked = joined.withColumn("per_million", per_million).withColumn(
+        "rank", F.rank().over(Window.partitionBy("pair", "year").orderBy(F.col("per_million").desc_nulls_last())))
+    if k is not None:
+        ranked = ranked.where(F.col("rank") <= k)
+    return (ranked.select("pair", "year", "rank", "country_name", "attributable_deaths",
+                          F.round("per_million", 0).cast(T.DecimalType(38, 0)).alias("deaths_per_million"))
+            .orderBy(*_asc("pair", "year", "rank", "country_name")))
+
+
+# Each named report with its columns of total deaths.
+REPORTS = {
+    "country_year_summary": (country_year_summary, [f"total_{name}" for name in rules.PAIR_SHORT_NAMES.values()]),
+    "verification_matrix": (verification_matrix, list(rules.PAIR_MATRIX_NAMES.values())),
+    "country_trend": (country_trend, ["deaths"]),
+    "cell_detail": (cell_detail, ["total_deaths"]),
+    "trend_by_country": (trend_by_country, ["deaths"]),
+    "risk_comparison": (risk_comparison, list(rules.PAIR_MATRIX_NAMES.values())),
+    "sex_breakdown": (sex_breakdown, ["total_deaths"]),
+    "per_capita": (per_capita, ["deaths"]),
+    "attributable_share": (attributable_share, ["total_deaths"]),
+    "load_audit": (load_audit, []),
+}
+
+
+def run_reports(spark: SparkSession, location: str, out_dir: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Run reports over the warehouse at ``location`` alone, and keep each one's rows in ``out_dir/<report>``.
+
+    Returns a line for each report: its rows, and the sum of its columns of total
+    deaths (null for a report without such columns).  Fails, naming the location,
+    where no load has been published.
+    """
+    names = list(REPORTS) if names is None else list(names)
+    unknown = sorted(set(names) - set(REPORTS))
+    if unknown:
+        raise ValueError(f"unknown reports: {', '.join(unknown)}")
+    release = Warehouse(spark, location).current()
+    if release is None:
+        raise FileNotFoundError(f"no complete warehouse in {location}")
+    # Reports have a row for each country and year at most, so one file keeps their order.
+    found = {name: REPORTS[name][0](release) for name in names}
+    run_jobs([lambda name=name, rows=rows: rows.coalesce(1).write.parquet(f"{out_dir}/{name}") for name, rows in found.items()])
+    lines = spark.createDataFrame([], "report string, row_count long, total_deaths decimal(38,2)")
+    for name, rows in found.items():
+        totals = [F.coalesce(F.sum(F.col(c).cast(T.DecimalType(25, 2))), F.lit(0)) for c in REPORTS[name][1]]
+        total = functools.reduce(operator.add, totals) if totals else F.lit(None)
+        lines = lines.unionByName(spark.read.schema(rows.schema).parquet(f"{out_dir}/{name}").agg(
+            F.lit(name).alias("report"), F.count("*").alias("row_count"), total.cast(T.DecimalType(38, 2)).alias("total_deaths")))
+    return lines

@@ -410,17 +410,20 @@ def validate_release(release: Release) -> DataFrame:
     return accepted
 
 
-def write_release(release: Release, accepted: DataFrame,
-                  pairs: Sequence[str] = rules.PAIRS) -> dict[str, int]:
+def write_release(release: Release, accepted: DataFrame, pairs: Sequence[str] = rules.PAIRS,
+                  carried: DataFrame | None = None) -> dict[str, int]:
     """Write dimensions, per-pair fact tables, rejects and stage counts.
 
+    ``carried`` are facts of an earlier release to publish with the accepted ones.
     The numbered facts are written once (partitioned by pair); every other
     output is a small independent job, so they are submitted together.
     """
     spark = release.spark
-    facts = surrogate_ids(accepted.select(
-        "pair", *GRAIN_IDS, F.col("total_dec").alias("total_deaths"),
-        F.col("attr_dec").alias("attributable_deaths")))
+    facts = accepted.select("pair", *GRAIN_IDS, F.col("total_dec").alias("total_deaths"),
+                            F.col("attr_dec").alias("attributable_deaths"))
+    if carried is not None:
+        facts = facts.unionByName(carried.select(facts.columns))
+    facts = surrogate_ids(facts)
     facts_path = release.table_path("facts_by_pair")
     facts.write.mode("errorifexists").partitionBy("pair").parquet(facts_path)
     numbered = spark.read.schema(FACTS_BY_PAIR_SCHEMA).parquet(facts_path)
@@ -472,13 +475,16 @@ def fact_sink(fact: DataFrame, path: str | None = None, jdbc_url: str | None = N
 
 
 def build_warehouse(spark: SparkSession, canonical: DataFrame, root: str,
-                    pairs: Sequence[str] = rules.PAIRS, source: str | None = None) -> Release:
+                    pairs: Sequence[str] = rules.PAIRS, source: str | None = None,
+                    carried: DataFrame | None = None) -> Release:
     """Load canonical records into a new release and publish it in one step.
 
     Raises ``LoadError`` (publishing nothing) on a duplicate grain; ANSI
     errors (decimal overflow, bad casts) also fail before publishing.  A load
     that fails removes what it has written.  ``source`` is kept with the
-    release, to tell later whether the sources have changed.
+    release, to tell later whether the sources have changed.  ``carried`` are
+    facts of an earlier release, of other countries than the records, that the
+    new release holds unchanged.
     """
     apply_job_conf(spark)
     warehouse = Warehouse(spark, root)
@@ -486,7 +492,7 @@ def build_warehouse(spark: SparkSession, canonical: DataFrame, root: str,
     try:
         stage_release(warehouse, canonical, release.run_id)
         accepted = validate_release(release)
-        summary = write_release(release, accepted, pairs)
+        summary = write_release(release, accepted, pairs, carried)
     except Exception:
         remove_own_folder(spark, release.path)
         raise

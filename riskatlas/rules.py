@@ -91,9 +91,6 @@ RATE_TABLES = {
 }
 RATE_PER = 100000.0
 
-# Exposure prevalence tables of source B, summed but never loaded.
-EXPOSURE_TABLES = ("lm_tobaco", "lm_alcohol_use_disorders", "em_air_polution")
-
 # The pair each exposure table describes (no table covers body-mass index).
 EXPOSURE_PAIRS = {
     "lm_tobaco": "smoking_lung_cancer",
@@ -110,7 +107,6 @@ REGISTRY_DISEASES = {
     52: ("pollution_respiratory", 0.20),
     57: ("alcohol_cirrhosis", 0.55),
 }
-REGISTRY_GENDER = {1: "M", 2: "F", 3: "B"}
 
 # --- Source D: labelled extracts -------------------------------------------------
 
@@ -217,5 +213,24 @@ DUMP_TABLE_WIDTHS = {
     "rok": 2,
 }
 
-# Largest magnitude a NUMERIC(15,2) measure can hold.
-DECIMAL_LIMIT = 10**13
+# Published official ranges of attributable deaths: (country, pair, year, low, high).
+OFFICIAL_RANGES = (
+    ("USA", "smoking_lung_cancer", 2017, 100_000, 110_000),
+    ("USA", "alcohol_cirrhosis", 2017, 23_000, 26_000),
+    ("DEU", "smoking_lung_cancer", 2017, 25_000, 30_000),
+)
+
+# What counts nobody twice: no both-sexes rows, the national population without totals and
+# open-ended ages, causes that no wider cause contains, and ages that do not overlap.
+ONCE_SEX_IDS = ("1", "2")
+ONCE_POPULATION_COUNTRY = "DEU"
+OVERLAPPING_POPULATION_AGES = ("Total", "<1 year", "90 years and over")
+CONTAINED_CAUSES = ("Ischemic heart disease", "Chronic obstructive pulmonary disease")
+ONCE_AGES = ("<5 years", "5-14 years", "15-49 years", "50-69 years", "70+ years")
+
+# The dumps as delivered, with the tables that the attributions take from each.
+DUMP_FILES = {
+    "usa.sql": ("fact_disease", "fact_disease_risk"),
+    "germany.sql": ("population", *RATE_TABLES),
+    "sweden.sql": ("disease_data", "rok"),
+}

@@ -6,9 +6,13 @@ that bad casts and decimal overflow fail the job instead of turning into NULL.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -124,15 +128,20 @@ def absolute(path: str) -> str:
     return path.rstrip("/") if "://" in path or path.startswith("file:") else os.path.abspath(path)
 
 
-def source_fingerprint(spark: SparkSession, folder: str) -> str:
-    """Changes whenever a file under ``folder`` is added, removed or replaced.
+def source_fingerprint(spark: SparkSession, folder: str, tables: Sequence[str], code: Sequence[ModuleType]) -> str:
+    """Changes whenever a file of one of ``tables`` is added, removed or replaced, or the code or its settings change.
 
     Names, lengths and modification times are hashed by Spark; no file is opened.
+    ``code`` are the modules that decide the result, with the values of their constants.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(folder, t) for t in tables])
              .select("path", "length", "modificationTime"))
     row = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{row[0]}-{(row[1] or 0) & (1 << 64) - 1:016x}"
+    made_by = hashlib.sha1()
+    for module in code:
+        constants = {k: v for k, v in sorted(vars(module).items()) if k.isupper()}
+        made_by.update(f"{inspect.getsource(module)}{constants!r}".encode())
+    return f"{row[0]}-{(row[1] or 0) & (1 << 64) - 1:016x}-{made_by.hexdigest()[:16]}"
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -142,6 +151,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(target) and files.getFileStatus(target).isDirectory()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever file system it is."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller made in this run, on whatever file system it is."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

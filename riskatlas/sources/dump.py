@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from riskatlas import rules
 from riskatlas.functions.codes import number_or_null, strip
-from riskatlas.session import run_jobs
+from riskatlas.session import checkpoint_root, path_exists, remove_own_folder, run_jobs
 
 log = logging.getLogger("riskatlas.ingest")
 
@@ -231,10 +231,27 @@ def write_dump_tables(tuples: DataFrame, out_dir: str) -> None:
 
 
 def write_typed_tables(spark: SparkSession, out_dir: str) -> None:
-    """The typed tables and the quarantine of an ingest, from its tuples; those already written stay."""
+    """The typed tables and the quarantine of an ingest, from its tuples; those written whole stay.
+
+    A write that fails leaves no folder behind, and one that was stopped is not
+    taken for a finished one, so the next call writes the table.
+    """
     short = read_ingested_tuples(spark, out_dir).filter(F.col("short")).drop("short")
     outputs = {"quarantine": short, **{t: read_dump_table(spark, out_dir, t) for t in TABLE_FIELDS}}
-    run_jobs([lambda df=df, t=t: df.write.mode("ignore").parquet(f"{out_dir}/{t}") for t, df in outputs.items()])
+
+    def write(name: str, table: DataFrame) -> None:
+        folder = f"{out_dir}/{name}"
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return
+        new = not path_exists(spark, folder)
+        try:
+            table.write.mode("append").parquet(folder)
+        except Exception:
+            if new:
+                remove_own_folder(spark, folder)
+            raise
+
+    run_jobs([lambda name=name, table=table: write(name, table) for name, table in outputs.items()])
 
 
 def read_ingested_tuples(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -265,25 +282,84 @@ def read_rate_tables(spark: SparkSession, out_dir: str,
     return out
 
 
-def read_dump_files(spark: SparkSession, paths: str | Sequence[str],
-                    line_sep: str = ";\n") -> DataFrame:
-    """Read raw ``.sql`` dump files as statement rows, split across tasks.
+# What a record holds besides complete quoted strings and comments decides whether a quote is open at its end.
+_COMPLETE = r"(?s)'(?:[^'\\]++|\\.|'')*+'|--[^\n]*+|/\*.*?\*/"
+_REST_OF_QUOTE = r"(?s)^(?:[^'\\]++|\\(?:.|$)|'')*+'"
+# One statement: everything up to a semicolon outside quotes and comments.
+_STATEMENT = r"(?s)(?:'(?:[^'\\]++|\\.|'')*+'|--[^\n]*+|/\*.*?\*/|[^;'/-]++|[/-])++"
+_DUMP_FILE = r"([^/]+\.sql)(?:/[^/]*)?$"
+MOST_SENT = 100_000  # record numbers in a broadcast; more are joined by a shuffle
 
-    Each record ends at ``line_sep`` (use ``";\\r\\n"`` for CRLF dumps), so one
-    large file is read by many tasks.  ``line_no`` numbers the records in the
-    order of files, splits and places, with gaps but never twice.  Bad UTF-8
-    bytes become U+FFFD and are deleted by the ingest, as for the statement table.
-    """
-    df = spark.read.option("lineSep", line_sep).text(paths if isinstance(paths, str) else list(paths))
+
+def _records(spark: SparkSession, paths: list[str], line_sep: str) -> DataFrame:
+    """(dump_name, line_no, text) between two ``line_sep``, numbered without gaps in the order of files and places."""
+    df = spark.read.option("lineSep", line_sep).text(paths)
     mono = F.monotonically_increasing_id()
     records = df.select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        (mono - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("place"), "value")
-    # One row per split, so its size follows the number of splits, not of records.
+        (mono - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("place"),
+        F.make_valid_utf8("value").alias("text"))
     before = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = records.groupBy("file", "start").agg((F.max("place") + 1).alias("room")).select(
-        "file", "start", F.coalesce(F.sum("room").over(before), F.lit(0)).alias("before"))
-    return records.join(splits, ["file", "start"]).select(
-        F.element_at(F.split("file", "/"), -1).alias("dump_name"),
-        (F.col("before") + F.col("place")).alias("line_no"),
-        F.concat(F.col("value"), F.lit(";")).alias("text"))
+    splits = records.groupBy("file", "start").agg(
+        F.min("place").alias("first"), (F.max("place") - F.min("place") + 1).alias("room")).select(
+        "file", "start", (F.coalesce(F.sum("room").over(before), F.lit(0)) - F.col("first")).alias("before"))
+    name = F.regexp_extract("file", _DUMP_FILE, 1)
+    # One row per split of a file (128 MB by default), so about 80 MB for 100 TB of dumps.
+    return records.join(F.broadcast(splits), ["file", "start"]).select(
+        F.when(name != "", name).otherwise(F.element_at(F.split("file", "/"), -1)).alias("dump_name"),
+        (F.col("before") + F.col("place")).alias("line_no"), "text")
+
+
+def _cut_statements(records: DataFrame) -> DataFrame:
+    """(line_no, statement): the records of statements that hold the separator inside quotes, with their first record.
+
+    What a record does to an open quote depends on no other record: nothing (as
+    most do), turn it round, or leave it open or closed whatever it was.  Only the
+    records that do something are put in order, each as three numbers; running
+    windows over them tell after which records a quote is open.
+    """
+    text = F.col("text")
+    opens = F.regexp_replace(text, _COMPLETE, "").contains("'")
+    closed = F.regexp_replace(text, _REST_OF_QUOTE, "")
+    stays = ~text.rlike(_REST_OF_QUOTE) | F.regexp_replace(closed, _COMPLETE, "").contains("'")
+    turns = records.where(text.contains("'")).select("dump_name", "line_no", opens.alias("opens"), stays.alias("stays"))
+    in_order = Window.partitionBy("dump_name").orderBy("line_no")
+    turns = turns.where("opens OR NOT stays").withColumn(
+        "turned", F.sum((F.col("opens") & ~F.col("stays")).cast("int")).over(in_order))
+    fixed = F.last(F.when(F.col("opens") == F.col("stays"), F.struct("opens", "turned")), True).over(in_order)
+    turned = F.col("turned") - F.coalesce("fixed.turned", F.lit(0)) + F.coalesce(F.col("fixed.opens").cast("int"), F.lit(0))
+    states = turns.withColumn("fixed", fixed).select("dump_name", "line_no", (turned % 2 == 1).alias("open"))
+    changes = states.withColumn("was_open", F.lag("open", 1, False).over(in_order)).where("open <> was_open")
+    unclosed = F.raise_error(F.concat(F.lit("a quoted text never ends in "), "dump_name")).cast("long")
+    ends = changes.withColumn("end", F.lead("line_no").over(in_order)).where("open").select(
+        F.col("line_no").alias("statement"), F.coalesce("end", unclosed).alias("end"))
+    return ends.select(F.explode(F.sequence("statement", "end")).alias("line_no"), "statement")
+
+
+def read_dump_files(spark: SparkSession, paths: str | Sequence[str],
+                    line_sep: str = ";\n") -> DataFrame:
+    """Read raw ``.sql`` dump files as statement rows, split across tasks.
+
+    Files are cut at every ``line_sep`` (use ``";\\r\\n"`` for CRLF dumps), so one
+    large file is read by many tasks; statements with that text inside quotes are
+    put together again, and several statements on one line are told apart.  A
+    dump may be one file or a folder ``<name>.sql`` of parts in order of name.
+    ``line_no`` follows the order of files and statements, with gaps but never
+    twice.  Bad UTF-8 bytes become U+FFFD and are deleted by the ingest, as for
+    the statement table.  A quote that never closes fails, naming the dump.  A
+    block comment that goes over several lines may hold no quote.
+    """
+    records = _records(spark, [paths] if isinstance(paths, str) else list(paths), line_sep)
+    checkpoint_root(spark)
+    cut = _cut_statements(records).checkpoint()
+    n_cut = cut.count()
+    if n_cut:
+        marked = records.join(F.broadcast(cut) if n_cut <= MOST_SENT else cut, "line_no", "left")
+        parts = F.array_sort(F.collect_list(F.struct("line_no", "text")))
+        joined = marked.where("statement IS NOT NULL").groupBy("dump_name", "statement").agg(parts.alias("parts")).select(
+            "dump_name", F.col("statement").alias("line_no"), F.array_join(F.col("parts.text"), line_sep).alias("text"))
+        records = marked.where("statement IS NULL").select("dump_name", "line_no", "text").unionByName(joined)
+    several = F.when(F.col("text").contains(";"), F.regexp_extract_all("text", F.lit(_STATEMENT), 0)).otherwise(F.array("text"))
+    statements = records.select("dump_name", "line_no", F.posexplode(several).alias("pos", "text"))
+    return statements.where(F.col("text").rlike(r"\S")).select(
+        "dump_name", (F.shiftleft("line_no", 20) + F.col("pos")).alias("line_no"), F.concat("text", F.lit(";")).alias("text"))

@@ -60,9 +60,10 @@ def labelled_glob_scan(labelled: DataFrame) -> DataFrame:
 RISK_COLUMNS = ("rei_id", "rei_name")
 
 
-def _read_one_csv(spark: SparkSession, path: str, optional: Sequence[str]) -> DataFrame:
-    raw = spark.read.option("header", True).option("escape", '"').csv(path)
-    columns = set(raw.columns)
+def _read_layout(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], optional: Sequence[str]) -> DataFrame:
+    """Extracts whose headers are all ``columns``, in one scan."""
+    raw = spark.read.option("header", True).option("escape", '"').schema(
+        T.StructType([T.StructField(c, T.StringType()) for c in columns])).csv(list(paths))
     cols = []
     for field in CSV_SCHEMA.fields:
         name = field.name
@@ -71,11 +72,17 @@ def _read_one_csv(spark: SparkSession, path: str, optional: Sequence[str]) -> Da
         if name in columns:
             cols.append(F.col(name).cast(field.dataType).alias(field.name))
         elif field.name not in optional:
-            raise ValueError(f"labelled extract {path} has no column {field.name}")
+            raise ValueError(f"labelled extract {paths[0]} has no column {field.name}")
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"), *cols)
+    path = F.col("_metadata.file_path")
+    named = F.regexp_extract(path, r"([^/]+\.csv)(?:/[^/]*)?$", 1)  # an extract may be a folder of parts
+    return raw.select(F.when(named != "", named).otherwise(F.element_at(F.split(path, "/"), -1)).alias("source_file"), *cols)
+
+
+def header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names of one extract."""
+    return tuple(spark.read.option("header", True).option("escape", '"').csv(path).columns)
 
 
 def read_labelled_csv(spark: SparkSession, paths: str | Sequence[str],
@@ -83,13 +90,16 @@ def read_labelled_csv(spark: SparkSession, paths: str | Sequence[str],
     """Read labelled CSV extracts by header name with declared types.
 
     Each row keeps the name of the file it came from.  Columns are matched
-    by header, so extracts may order them differently; a missing
-    ``optional`` column reads as NULL and any other fails, naming it.  A missing path fails with Spark's error naming it.
+    by header, so extracts may order them differently, and those with the same
+    header are read in one scan; a missing ``optional`` column reads as NULL and
+    any other fails, naming it.  A missing path fails with Spark's error naming it.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for path in [paths] if isinstance(paths, str) else paths:
+        layouts.setdefault(header(spark, path), []).append(path)
     out = None
-    for path in paths:
-        df = _read_one_csv(spark, path, optional)
+    for columns, alike in layouts.items():
+        df = _read_layout(spark, alike, columns, optional)
         out = df if out is None else out.unionByName(df)
     return out
 
@@ -99,13 +109,9 @@ def read_labelled_glob(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     A file qualifies when its header has ``rei_id`` or, failing that,
     ``risk_id`` (read as ``rei_id``).  Only headers are inspected per file;
-    the rows are read in one scan per qualifying file.
+    the rows are read in one scan per header layout.
     """
-    keep = []
-    for path in paths:
-        header = spark.read.option("header", True).csv(path).columns
-        if "rei_id" in header or "risk_id" in header:
-            keep.append(path)
+    keep = [path for path in paths if {"rei_id", "risk_id"} & set(header(spark, path))]
     if not keep:
         return spark.createDataFrame([], T.StructType(
             [T.StructField("source_file", T.StringType())] + CSV_SCHEMA.fields)).select(*GLOB_COLUMNS)
