@@ -9,7 +9,8 @@ context that has one, adding the failure arcs passed on the way.
 
 Smoothing: p(w | h) = (c(hw) + strength * p(w | h')) / (c(h) + strength), with
 h' the context without its first word; at the root, absolute discounting
-leaves the mass of unseen words.  The model is never gathered in one place:
+leaves a mass that all unseen words share, taken to be as many as the known ones
+and one more.  The model is never gathered in one place:
 each block of documents gets the part of the automaton that its texts can
 reach (see :mod:`riskatlas.llm.words`).
 """
@@ -77,9 +78,9 @@ def _score(order: int, strength: float):
         keys, at, local = _distinct(words, train)
         seen = totals(keys, local, side, 1).astype(float)
         base = np.log10((seen + 1) / (tokens + vocabulary + 1))[at]
-        # The root state: known words give up a discount, which unseen words get.
+        # The root state: known words give up a discount, which unseen words share.
         discount = once / (once + 2 * twice) if once else 0.5
-        unseen = max(discount * vocabulary, 1.0) / max(tokens, 1)
+        unseen = max(discount * vocabulary, 1.0) / max(tokens, 1) / (vocabulary + 1)
         path = np.log10(np.where(seen > 0, np.maximum(seen - discount, 1e-3) / max(tokens, 1), unseen))[at]
         known = (seen > 0)[at]
         documents = float(max(seen[np.searchsorted(keys, END)], 0))

@@ -89,6 +89,26 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, hidden: int
     return net
 
 
+def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good documents among the unlabelled ones, from these and positives alone.
+
+    One half of both is fitted to tell positives from the rest.  Above any score of
+    the other half, the unlabelled documents are at least as many as the good ones
+    among them, so the least ratio of the two halves' shares above a score bounds
+    the prior.  Half a margin for chance is taken off: a prior that is too small makes good
+    documents a little less sure, one that is too large lets bad ones pass.
+    """
+    if min(len(positive), len(unlabelled)) < 4:
+        return 0.5
+    net = fit(positive[::2], unlabelled[::2], 0.5)
+    good, rest = (np.sort(net.probability(x[1::2])) for x in (positive, unlabelled))
+    above = 1 - np.arange(len(good)) / len(good)  # of the positives, at or above each one's score
+    rest_above = 1 - np.searchsorted(rest, good) / len(rest)
+    margin = np.sqrt(np.log(40) / 2 / len(good)) + np.sqrt(np.log(40) / 2 / len(rest))
+    best = np.argmin((rest_above + margin) / above)
+    return float(np.clip((rest_above[best] - margin / 2) / above[best], 0.02, 0.98))
+
+
 def describe(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(doc_id, features) of every whole text."""
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,28 +120,34 @@ def describe(docs: DataFrame, key: str, text: str) -> DataFrame:
         described, "doc_id long, features array<double>")
 
 
+def sample(described: DataFrame) -> np.ndarray:
+    """The features of about ``FITTED_ROWS`` documents at most: those with the smallest hashes of their ids.
+
+    The limit of the hash follows from the number of documents, so each task sends its share only.
+    """
+    share = min(1.0, FITTED_ROWS / max(described.count(), 1))
+    drawn = F.xxhash64("doc_id", F.lit("fit"))
+    rows = described.where(F.pmod(drawn, F.lit(1_000_000)) < int(share * 1_000_000)).select(drawn, "features").collect()
+    return np.array([features for _, features in sorted(rows)])
+
+
 def learn(described: DataFrame, labels: DataFrame, learnt_from: F.Column) -> Network | None:
     """The network fitted as :func:`score_quality` says, or None without any positive."""
-    known = (labels.select("doc_id", "quality").where(learnt_from).where("quality IS NOT NULL")
-             .groupBy("doc_id").agg(F.min("quality").alias("quality")))
-    prior = known.agg(F.avg("quality")).first()[0]
-    drawn = F.xxhash64("doc_id", F.lit("fit"))
+    good = (labels.select("doc_id", "quality").where(learnt_from).where("quality IS NOT NULL")
+            .groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id"))
     pool = described.where(learnt_from)
-    good = known.where("quality = 1").select("doc_id")
-    rows = [np.array([r[0] for r in some.orderBy(drawn).limit(FITTED_ROWS).select("features").collect()])
-            for some in (pool.join(good, "doc_id", "left_semi"), pool)]
-    return fit(*rows, min(prior, 0.98)) if len(rows[0]) else None
+    positive, unlabelled = sample(pool.join(good, "doc_id", "left_semi")), sample(pool)
+    return fit(positive, unlabelled, class_prior(positive, unlabelled)) if len(positive) else None
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, learnt_from: F.Column, key: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """(doc_id, score, predicted): how likely each document is good, and whether the score reaches ``KEEP``.
 
-    ``labels`` has doc_id and quality (1 good, 0 bad).  ``learnt_from`` is a
-    condition on doc_id; documents and labels outside it play no part in the
-    fit, for which the ``FITTED_ROWS`` positives and unlabelled documents with
-    the smallest hash of their id are drawn.  The class prior is the share of
-    good ones among the labels.  Empty and null texts are scored like others,
+    ``labels`` has doc_id and quality (1 good, 0 bad), of which only the good ones
+    are used.  ``learnt_from`` is a condition on doc_id; documents and labels outside
+    it play no part in the fit, for which about ``FITTED_ROWS`` positives and as many
+    unlabelled documents are drawn.  Empty and null texts are scored like others,
     repeated rows each; a document with differing labels counts as bad; without
     any positive every score is 0.5; an empty table gives no rows.
     """

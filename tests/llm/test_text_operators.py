@@ -101,7 +101,7 @@ def test_language_model_walks_its_automaton(docs, rows, nothing, order):
         """The weight of the arc for ``word``, or of the failure arcs to it."""
         if not context:
             c = known.get((word,), 0)
-            return math.log10(max(c - discount, 1e-3) / total if c else max(discount * len(known), 1) / total)
+            return math.log10(max(c - discount, 1e-3) / total if c else max(discount * len(known), 1) / total / (len(known) + 1))
         seen = trained if context == ("<s>",) else grams[context]
         lower_order = step(context[1:], word)
         c = grams[(*context, word)]
@@ -123,6 +123,16 @@ def test_language_model_walks_its_automaton(docs, rows, nothing, order):
     assert lm_scoring.score_documents(nothing).count() == 0
 
 
+def test_invented_words_score_below_real_texts(spark):
+    draw = random.Random(8)
+    vocabulary = ["".join(draw.choice("abcdefgh") for _ in range(4)) for _ in range(400)]
+    texts = [" ".join(draw.choices(vocabulary, [1 / (i + 1) for i in range(400)], k=80)) for _ in range(100)]
+    texts.append(" ".join(f"invented{i}" for i in range(80)))  # made up for the test
+    some = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in lm_scoring.score_documents(some, F.col("doc_id") % 10 == 0).collect()}
+    assert scores[100] < min(score for i, score in scores.items() if i < 100)
+
+
 def test_byte_bpe_equals_the_library_and_round_trips(spark, rows, nothing):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
     draw = random.Random(2)
@@ -255,6 +265,19 @@ def test_pipeline_stages_with_repeated_and_missing_ids(spark):
     assert [r.doc_id for r in cut if passage in r.text] == [9] and all(r.n_chars == len(r.text) for r in cut)
 
 
+def test_quality_sample_is_bounded_whatever_the_partitions(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "FITTED_ROWS", 100)
+    described = spark.range(5000).select(F.col("id").alias("doc_id"), F.array(F.col("id").cast("double")).alias("features"))
+    sizes = {len(quality_classifier.sample(described.repartition(n))) for n in (1, 90)}
+    assert len(sizes) == 1 and 50 < sizes.pop() < 200
+
+
+def test_class_prior_needs_no_bad_labels():
+    draw = np.random.default_rng(1)
+    good, bad = draw.normal(0, 1, (3000, 2)), draw.normal(5, 1, (600, 2))
+    assert quality_classifier.class_prior(good[:1000], np.concatenate([good[1000:], bad])[draw.permutation(2600)]) == pytest.approx(2000 / 2600, abs=0.06)
+
+
 def test_quality_stage_judges_each_row(spark, tmp_path):
     draw = random.Random(9)
     good = lambda: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(60)).capitalize() + "."
