@@ -25,6 +25,7 @@ from riskatlas.session import absolute, checkpoint_root, scratch_path, source_fi
 from riskatlas.sources import dump, labelled
 from riskatlas.sources.tables import SourceTables
 from riskatlas.streaming import attribution_streams as streams
+from riskatlas.streaming import progress
 
 
 # Jobs keyed by row id keep one row per id with distinct() over the projected
@@ -578,6 +579,18 @@ def dump_ingest_stream(spark, source_dir, max_files_per_trigger: int | None = No
     return streams.ingested_tuples(spark, run)
 
 
+def stream_lag_report(spark, source_dir, max_files_per_trigger: int | None = None):
+    """Run the three streams until all has arrived, and report what each has processed."""
+    year_codes = _src(spark, source_dir).year_codes
+    runs = {name: streams.StreamRun.fresh(spark, name) for name in (
+        "registry_attribution_stream", "coded_attribution_stream", "dump_ingest_stream")}
+    registry, coded, dumps = runs.values()
+    streams.registry_attribution_stream(spark, source_dir, year_codes, registry, max_files_per_trigger)
+    streams.coded_attribution_stream(spark, source_dir, coded, max_files_per_trigger)
+    streams.dump_ingest_stream(spark, source_dir, dumps, max_files_per_trigger)
+    return progress.stream_lag_report(spark, source_dir, year_codes, runs)
+
+
 # --- Added insights ---------------------------------------------------------------------------------
 
 def cause_contribution(spark, source_dir):

@@ -43,6 +43,14 @@ class StreamRun:
         return cls(f"{base}/checkpoint", f"{base}/output")
 
 
+def landing_path(spark: SparkSession, landing_dir: str, table: str, file_pattern: str | None = None) -> str:
+    """Where the Parquet files of one table land: its own folder, or all files of its name."""
+    folder = table_path(landing_dir, table)
+    if file_pattern is None and is_folder(spark, folder):
+        return folder  # by its own path, so that partition columns are found
+    return f"{landing_dir.rstrip('/')}/{file_pattern or f'{table}*.parquet'}"
+
+
 def read_landing(spark: SparkSession, landing_dir: str, table: str,
                  max_files_per_trigger: int | None = None,
                  file_pattern: str | None = None) -> DataFrame:
@@ -55,10 +63,7 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str,
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = table_path(landing_dir, table)
-    if file_pattern is None and is_folder(spark, folder):
-        return reader.parquet(folder)  # by its own path, so that partition columns are found
-    return reader.parquet(f"{landing_dir.rstrip('/')}/{file_pattern or f'{table}*.parquet'}")
+    return reader.parquet(landing_path(spark, landing_dir, table, file_pattern))
 
 
 def _write_epoch(df: DataFrame, output: str, batch_id: int) -> None:
