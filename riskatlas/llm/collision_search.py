@@ -89,7 +89,7 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 5, key: str = "vec_
     of rows that share an id the smallest vector counts; an empty table gives
     no rows.  Blocks of queries meet blocks of vectors, each of bounded size.
     """
-    finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf"))
+    finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf"))
     rows = (vectors.withColumn("_is_query", F.coalesce(is_query, F.lit(False)))
             .select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"), "_is_query")
             .where("vec_id IS NOT NULL").where(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
@@ -97,8 +97,8 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 5, key: str = "vec_
             .withColumn("size", F.size("vector")))
     n, asked = rows.agg(F.count("*"), F.count_if("is_query")).first()
     blocks, rounds = 1 + n // VECTORS_TOGETHER, 1 + asked // QUERIES_TOGETHER
-    dealt = lambda many, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(many))
-    every = lambda many: F.explode(F.sequence(F.lit(0), F.lit(many - 1)).cast("array<long>"))
+    dealt = lambda many, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(many))
+    every = lambda many: F.explode(F.sequence(F.lit(0), F.lit(many - 1)).cast("array<long>"))
     index = rows.select("vec_id", "vector", "size", dealt(blocks, "vector").alias("part"), every(rounds).alias("round"))
     queries = rows.where("is_query").select("vec_id", "vector", "size", every(blocks).alias("part"),
                                             dealt(rounds, "query").alias("round"))

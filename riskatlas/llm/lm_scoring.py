@@ -96,7 +96,7 @@ def _score(order: int, strength: float):
             arc = np.log10((context + strength * 10.0 ** path) / (state + strength))
             failure = np.log10(strength / (state + strength))
             path = np.where(context > 0, arc, path + failure)
-        add = lambda x: np.add.reduceat(x, starts)
+        add = lambda x: np.add.reduceat(x, starts)
         return pa.table({
             "doc_id": table["doc_id"], "held_out": pa.array(held_out), "n_tokens": pa.array(lengths),
             "n_known": pa.array(add(known.astype(np.int64))), "train_tokens": pa.array(np.full(len(lengths), tokens)),

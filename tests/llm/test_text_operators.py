@@ -39,7 +39,7 @@ def made_up(seed=1, n=60):
     """Documents that share passages, with nulls, blanks, copies, near copies and a very long text."""
     draw = random.Random(seed)
     vocabulary = [f"{a}{b}" for a in ("Ab", "co", "dé", "xü") for b in ("la", "mi", "no.", "PU", "ra,")]
-    say = lambda k: " ".join(draw.choice(vocabulary) for _ in range(k))
+    say = lambda k: " ".join(draw.choice(vocabulary) for _ in range(k))
     passage = say(60)
     texts = [f"{say(draw.randrange(30))}\n{passage if draw.random() < 0.3 else ''}  {say(draw.randrange(90))}"
              for _ in range(n)]
