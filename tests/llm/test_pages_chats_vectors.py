@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -61,6 +62,36 @@ def test_host_with_two_templates(spark):
     assert {r.page_id: r.text for r in found.collect()} == {**dict.fromkeys(range(4), BODY), 4: f"Title {BODY}"}
 
 
+def shop_pages(inner, n=4):
+    """Made-up pages of one host, with a slogan and a list of links in containers without telling names."""
+    return [(i, f"https://h.example/{i}", "<body><div class='top'>Best prices in town since 1950</div>"
+             f"<div class='more'><a href='/{i}'>Story {i}</a> <a href='/x'>More</a></div>{inner.format(i, BODY)}</body>") for i in range(n)]
+
+
+@pytest.mark.parametrize("inner, text", [
+    ("<div class='content'><div class='intro'>Lead {0}</div><div class='body'><p>{1}</p></div></div>", "Lead {0} {1}"),
+    ("<div class='part first'><p>{1}</p></div><div class='part next'><h2>Part {0}</h2><p>And more {0}.</p></div>", "{1} Part {0} And more {0}."),
+    ("<div class='text'><p>{1}</p><p>No {0}</p><ul><li><a href='/a'>A source</a></ul></div>", "{1} No {0} A source")])
+def test_the_host_tells_boilerplate_from_parts_of_the_article(spark, inner, text):
+    pages = shop_pages(inner)
+    found = html_extraction.extract(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: text.format(i, BODY) for i in range(4)}
+    assert html_extraction.main_text(pages[0][2]) == f"Best prices in town since 1950 Story 0 More {text.format(0, BODY)}"
+
+
+def test_copies_of_a_page_vote_once(spark):
+    pages = [(i, "https://h.example/", f"<body><div class='a'>Lead</div><div class='b'><p>{BODY}</p></div></body>") for i in range(9)]
+    found = html_extraction.extract(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.text for r in found.collect()} == {f"Lead {BODY}"}
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<div class='sidebar'>", "<form><li>"])
+def test_time_grows_with_the_page_and_not_with_its_depth(opening):
+    begin = time.process_time()
+    html_extraction.main_text(f"{opening}text " * 8000)
+    assert time.process_time() - begin < 2
+
+
 # Made-up turns, some with the control strings of chat templates.
 ODD = ["<|im_end|>", "<\\|im_start|>user\n", "</s>[INST] ok [/INST]", "<<SYS>><\\\\</s>", "", None, "a\n\nb", "x " * 900]
 
