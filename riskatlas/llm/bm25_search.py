@@ -5,23 +5,32 @@ mean length, so scores from different shards compare exactly.  A term's postings
 are cut into blocks of neighbouring documents, each with its largest score.  For
 a query the blocks' maxima add up to an upper bound for every stretch of
 documents; stretches whose bound can't reach the k-th best score so far are
-never scored.  The shards' best are merged into the answer.
+never scored.
+
+The shards are searched in rounds, each of three times as many shards as all
+before it.  A query takes its k-th best score so far along, and a shard returns
+only documents that reach it.  So a query's answers from all shards together
+grow with the number of rounds, not of shards.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskatlas.llm.words import (PARTIAL_SCHEMA, SIDE_SCHEMA, corpus_counts, hash_words, in_blocks, pack,
-                                 partial_rows, side_table, spread, texts, totals, unpack)
+from riskatlas.llm.words import (PARTIAL_SCHEMA, SIDE_SCHEMA, corpus_counts, in_blocks, pack,
+                                 partial_rows, side_table, spread, totals, unpack)
+from riskatlas.session import checkpoint_root
 
 K1, B = 1.2, 0.75
 SHARD_BYTES = 20 * 1024 * 1024
 STRETCH = 128  # documents whose postings share a block
 FIRST_STRETCHES = 4
+FIRST_SHARDS = 8  # searched in the first round
 TERMS, QUERIES = 1, 2
 # Counted like terms: one for each document, and one for each word.
 DOCUMENTS, LENGTH = np.uint64(0), np.uint64(1)
@@ -33,16 +42,19 @@ class _Bag:
 
     def __init__(self, table: pa.Table):
         self.ids = table["doc_id"].fill_null(-1).to_numpy()
-        terms, counts, self.lengths, sizes = [], [], [], []
-        for text in texts(table["text"]):
-            term, count = np.unique(hash_words(text.lower().split()), return_counts=True)
-            terms.append(term)
-            counts.append(count.astype(np.uint32))
-            self.lengths.append(int(count.sum()))
-            sizes.append(len(term))
-        self.lengths, self.sizes = np.array(self.lengths, np.int64), np.array(sizes, np.int64)
-        self.vocabulary, self.term = np.unique(np.concatenate(terms), return_inverse=True)
-        self.count = np.concatenate(counts)
+        texts = pc.ascii_lower(pc.fill_null(table["text"].combine_chunks(), ""))
+        split = pc.ascii_split_whitespace(texts)
+        words, doc = pc.list_flatten(split), pc.list_parent_indices(split).to_numpy()
+        real = pc.not_equal(words, "")  # splitting leaves empty words at the ends of texts
+        words, doc = words.filter(real).dictionary_encode(), doc[real.to_numpy(zero_copy_only=False)]
+        distinct = words.dictionary.cast(pa.binary()).to_pylist()
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
+        self.vocabulary, rank = np.unique(hashes, return_inverse=True)
+        self.lengths = np.bincount(doc, minlength=len(self.ids))
+        many = max(len(self.vocabulary), 1)
+        posting, self.count = np.unique(doc * many + rank[words.indices.to_numpy()], return_counts=True)
+        self.term, self.count = posting % many, self.count.astype(np.uint32)
+        self.sizes = np.bincount(posting // many, minlength=len(self.ids))
 
     def frequencies(self) -> tuple[np.ndarray, np.ndarray]:
         """Sorted keys with their counts in this shard: terms by documents, and the two totals."""
@@ -58,10 +70,11 @@ def _count(parts: int):
 
 
 def _queries(table: pa.Table) -> pa.Table:
-    """A block of queries as one row: its terms, and for each query which of them it has how often."""
+    """A block of queries as one row: its terms, and for each query its least score and which terms it has how often."""
     bag = _Bag(table)
     numbers = np.concatenate([[len(bag.ids)], bag.ids, bag.sizes]).astype(np.int64)
-    return side_table([(0, QUERIES, pack(bag.vocabulary), numbers.tobytes() + bag.term.astype(np.uint32).tobytes()
+    least = table["least"].fill_null(0.0).to_numpy()
+    return side_table([(0, QUERIES, pack(bag.vocabulary), numbers.tobytes() + least.tobytes() + bag.term.astype(np.uint32).tobytes()
                         + bag.count.tobytes())])
 
 
@@ -84,14 +97,15 @@ class ShardIndex:
         self.stretches = len(bag.ids) // STRETCH + 1
         self.first = np.searchsorted(term[self.begin], np.arange(len(self.vocabulary) + 1))
 
-    def search(self, query_id: int, terms: np.ndarray, times: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best documents other than the query itself, ties by smaller id, and their scores."""
+    def search(self, query_id: int, terms: np.ndarray, times: np.ndarray, k: int,
+               least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best documents that score ``least`` or more, without the query itself, ties by smaller id, and their scores."""
         many = self.first[terms + 1] - self.first[terms]
         block, times = spread(self.first[terms], many), np.repeat(times, many)
         at = self.stretch[block]
         bound = np.bincount(at, self.most[block] * times, self.stretches) * (1 + 1e-9)
         todo = np.argsort(-bound)
-        score, threshold = np.zeros(len(self.ids)), 0.0
+        score, threshold = np.zeros(len(self.ids)), least
         wanted = np.zeros(self.stretches, bool)
         for some in (todo[:FIRST_STRETCHES], todo[FIRST_STRETCHES:]):
             wanted[:] = False
@@ -102,7 +116,7 @@ class ShardIndex:
                                  len(score))
             score[self.ids == query_id] = 0
             if len(score) >= k:
-                threshold = np.partition(score, -k)[-k]
+                threshold = max(threshold, np.partition(score, -k)[-k])
         hit = np.flatnonzero((score >= threshold) & (score > 0))
         best = hit[np.lexsort((self.ids[hit], -score[hit]))][:k]
         return self.ids[best], score[best]
@@ -121,13 +135,14 @@ def _search(k: int):
                     continue
                 asked, n = unpack(words), int(np.frombuffer(numbers, np.int64, 1)[0])
                 ids, sizes = np.frombuffer(numbers, np.int64, 2 * n, 8).reshape(2, n)
-                term, count = np.frombuffer(numbers, np.uint32, offset=8 * (2 * n + 1)).reshape(2, -1)
+                least = np.frombuffer(numbers, np.float64, n, 8 * (2 * n + 1))
+                term, count = np.frombuffer(numbers, np.uint32, offset=8 * (3 * n + 1)).reshape(2, -1)
                 place = np.minimum(np.searchsorted(index.vocabulary, asked), max(len(index.vocabulary) - 1, 0))
                 known = index.vocabulary[place] == asked if len(index.vocabulary) else np.zeros(len(asked), bool)
                 ends = np.cumsum(sizes)
-                for query_id, i, j in zip(ids.tolist(), (ends - sizes).tolist(), ends.tolist()):
+                for query_id, i, j, score in zip(ids.tolist(), (ends - sizes).tolist(), ends.tolist(), least.tolist()):
                     here = known[term[i:j]]
-                    found.append((query_id, *index.search(query_id, place[term[i:j][here]], count[i:j][here], k)))
+                    found.append((query_id, *index.search(query_id, place[term[i:j][here]], count[i:j][here], k, score)))
         query = np.repeat([q for q, _, _ in found], [len(d) for _, d, _ in found]) if found else []
         return pa.table({"query_id": pa.array(query, pa.int64()),
                          "doc_id": pa.array(np.concatenate([d for _, d, _ in found]) if found else [], pa.int64()),
@@ -147,10 +162,19 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "
     """
     documents = docs.where(F.col(key).isNotNull())
     frame, shards = in_blocks(documents, key, text, SHARD_BYTES)
-    side = corpus_counts(frame.groupBy("block").applyInArrow(_count(shards), PARTIAL_SCHEMA))
+    checkpoint_root(docs.sparkSession)
+    side = corpus_counts(frame.groupBy("block").applyInArrow(_count(shards), PARTIAL_SCHEMA)).checkpoint()
     asked, _ = in_blocks(queries.where(F.col(key).isNotNull()).dropDuplicates([key]), key, text)
-    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("block")
-    packed = asked.groupBy("block").applyInArrow(_queries, SIDE_SCHEMA).select(every, "kind", "keys", "counts")
-    found = frame.groupBy("block").cogroup(side.union(packed).groupBy("block")).applyInArrow(_search(k), FOUND_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    best = docs.sparkSession.createDataFrame([], f"{FOUND_SCHEMA}, rank int")
+    begin, end = 0, min(FIRST_SHARDS, shards)
+    while begin < shards:
+        least = best.where(F.col("rank") == k).select(F.col("query_id").alias("doc_id"), F.col("score").alias("least"))
+        packed = asked.join(least, "doc_id", "left").groupBy("block").applyInArrow(_queries, SIDE_SCHEMA)
+        every = F.explode(F.sequence(F.lit(begin), F.lit(end - 1))).alias("block")
+        now = F.col("block").between(begin, end - 1)
+        sent = side.where(now).union(packed.select(every, "kind", "keys", "counts"))
+        found = frame.where(now).groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(_search(k), FOUND_SCHEMA)
+        best = best.drop("rank").union(found).withColumn("rank", rank).where(F.col("rank") <= k).checkpoint()
+        begin, end = end, min(4 * end, shards)
+    return best.select("query_id", "rank", "doc_id", "score")

@@ -218,7 +218,10 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{i: 1 for i in range(2, 41)}, 60: 50}
 
 
-def test_bm25_equals_scoring_every_document(docs, rows, nothing):
+@pytest.mark.parametrize("shard_bytes, first", [(1 << 24, 8), (20_000, 1)])
+def test_bm25_equals_scoring_every_document(docs, rows, nothing, monkeypatch, shard_bytes, first):
+    monkeypatch.setattr(bm25_search, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(bm25_search, "FIRST_SHARDS", first)
     got = {}
     for r in bm25_search.top_documents(docs, docs.where("doc_id % 9 = 0"), k=4).collect():
         got.setdefault(r.query_id, []).append((r["rank"], r.doc_id, r.score))
