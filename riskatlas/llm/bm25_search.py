@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskatlas.llm.byte_bpe import in_slices
 from riskatlas.llm.words import (PARTIAL_SCHEMA, SIDE_SCHEMA, corpus_counts, in_blocks, pack,
                                  partial_rows, side_table, spread, totals, unpack)
 from riskatlas.session import checkpoint_root
@@ -29,6 +30,7 @@ from riskatlas.session import checkpoint_root
 K1, B = 1.2, 0.75
 SHARD_BYTES = 20 * 1024 * 1024
 STRETCH = 128  # documents whose postings share a block
+SLICE_BYTES = 2 * 1024 * 1024  # of text split into words at a time
 FIRST_STRETCHES = 4
 FIRST_SHARDS = 8  # searched in the first round
 TERMS, QUERIES = 1, 2
@@ -37,24 +39,30 @@ DOCUMENTS, LENGTH = np.uint64(0), np.uint64(1)
 FOUND_SCHEMA = "query_id long, doc_id long, score double"
 
 
+def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct terms of each text and their counts, then the number of terms and of words of each text."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, doc = pc.list_flatten(split), pc.list_parent_indices(split).to_numpy()
+    real = pc.not_equal(words, "")  # splitting leaves empty words at the ends of texts
+    words, doc = words.filter(real).dictionary_encode(), doc[real.to_numpy(zero_copy_only=False)]
+    distinct = words.dictionary.cast(pa.binary()).to_pylist()
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
+    many = max(len(hashes), 1)
+    posting, count = np.unique(doc * many + words.indices.to_numpy(), return_counts=True)
+    return (hashes[posting % many], count, np.bincount(posting // many, minlength=len(texts)),
+            np.bincount(doc, minlength=len(texts)))
+
+
 class _Bag:
-    """The distinct terms of documents and how often each has them, in order of document and term."""
+    """The distinct terms of documents and how often each has them, in order of document."""
 
     def __init__(self, table: pa.Table):
         self.ids = table["doc_id"].fill_null(-1).to_numpy()
-        texts = pc.ascii_lower(pc.fill_null(table["text"].combine_chunks(), ""))
-        split = pc.ascii_split_whitespace(texts)
-        words, doc = pc.list_flatten(split), pc.list_parent_indices(split).to_numpy()
-        real = pc.not_equal(words, "")  # splitting leaves empty words at the ends of texts
-        words, doc = words.filter(real).dictionary_encode(), doc[real.to_numpy(zero_copy_only=False)]
-        distinct = words.dictionary.cast(pa.binary()).to_pylist()
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
-        self.vocabulary, rank = np.unique(hashes, return_inverse=True)
-        self.lengths = np.bincount(doc, minlength=len(self.ids))
-        many = max(len(self.vocabulary), 1)
-        posting, self.count = np.unique(doc * many + rank[words.indices.to_numpy()], return_counts=True)
-        self.term, self.count = posting % many, self.count.astype(np.uint32)
-        self.sizes = np.bincount(posting // many, minlength=len(self.ids))
+        parts = [_postings(some.column("text")) for batch in table.select(["text"]).to_batches()
+                 for some in in_slices(batch, "text", SLICE_BYTES)] or [(np.zeros(0, np.uint64),) + (np.zeros(0, np.int64),) * 3]
+        terms, counts, sizes, lengths = (np.concatenate(column) for column in zip(*parts))
+        self.vocabulary, self.term = np.unique(terms, return_inverse=True)
+        self.count, self.sizes, self.lengths = counts.astype(np.uint32), sizes, lengths
 
     def frequencies(self) -> tuple[np.ndarray, np.ndarray]:
         """Sorted keys with their counts in this shard: terms by documents, and the two totals."""
