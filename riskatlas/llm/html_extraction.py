@@ -267,7 +267,7 @@ def losing_paths(votes: DataFrame) -> DataFrame:
     host's pages have is not judged.
     """
     content = votes.distinct().groupBy("host", "path", "content").agg(F.count("*").alias("pages"), F.sum("score").alias("score"))
-    path = content.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.max("pages").alias("same"), F.sum("score").alias("score"))
+    path = content.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.max("pages").alias("same"), F.sum("score").alias("score")).checkpoint()
     all_pages = path.where("path = -1").select("host", F.col("pages").alias("all_pages"))
     repeated = (F.col("pages") >= LEAST_PAGES) & (F.col("same") > REPEATED * F.col("pages"))
     return (path.where("path <> -1").where((F.col("score") <= 0) | repeated).join(all_pages, "host")
