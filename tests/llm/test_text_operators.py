@@ -239,6 +239,25 @@ def test_bm25_equals_scoring_every_document(docs, rows, nothing, monkeypatch, sh
     assert bm25_search.top_documents(nothing, nothing).count() == 0
 
 
+def test_bm25_answers_queries_piece_by_piece():
+    texts = pa.table({"doc_id": [1, 2, 3], "text": ["red fox", "red hen", "old hen"]})
+    piece = bm25_search._queries(texts.append_column("least", pa.nulls(3, pa.float64()))).to_pylist()[0]
+    schema = pa.schema([("kind", pa.int32()), ("doc_id", pa.int64()), ("text", pa.string()), ("counts", pa.binary()),
+                        *((name, pa.binary()) for name in piece)])
+    read = []
+
+    def batches():
+        yield pa.RecordBatch.from_pylist([{"kind": bm25_search.TEXTS, **row} for row in texts.to_pylist()], schema)
+        for number in range(5):
+            read.append(number)
+            yield pa.RecordBatch.from_pylist([{"kind": bm25_search.QUERIES, **piece}], schema)
+
+    answers = bm25_search._search(1)(batches())
+    for number in range(5):
+        assert next(answers).to_pydict()["doc_id"] == [2, 1, 2]
+        assert read == list(range(number + 1))  # later queries are not in memory yet
+
+
 def test_quality_is_learnt_from_positives(spark, nothing):
     good = made_up(5, 300)[:300]
     # Made-up junk: shouting and signs.
