@@ -48,12 +48,13 @@ def labelled_glob_scan(labelled: DataFrame) -> DataFrame:
     """Rows of every extract that has a risk column, risk id preferred to risk name.
 
     An extract whose ``rei_id`` is NULL on every row has no risk column and
-    is skipped.  The per-file flag is one row per extract.
+    is skipped.  The per-file flag is one row per extract and goes to the rows,
+    which stay where they were read: there are few extracts, each with many rows.
     """
     with_risk = (labelled.groupBy("source_file")
                  .agg(F.max(F.col("rei_id").isNotNull()).alias("has_risk"))
                  .filter("has_risk").select("source_file"))
-    return labelled.join(with_risk, "source_file", "left_semi").select(*GLOB_COLUMNS)
+    return labelled.join(F.broadcast(with_risk), "source_file", "left_semi").select(*GLOB_COLUMNS)
 
 
 # Totals have no risk columns, and older extracts of one metric do not name it.

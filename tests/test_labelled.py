@@ -7,7 +7,7 @@ import pytest
 from riskatlas.sources import labelled
 from riskatlas.sources.tables import SourceTables
 
-from conftest import assert_same_rows, data_dir
+from conftest import assert_same_rows, data_dir, plan_text
 
 HEADER = ["location_name", "measure_name", "metric_name", "sex_name", "age_name", "cause_name",
           "rei_name", "rei_id", "year", "val"]
@@ -68,3 +68,14 @@ def test_table_glob_skips_extracts_without_risk(spark):
     assert out.count() == sum(1 for r in local if r.source_file in with_risk)
     only_totals = rows.filter(rows.source_file == "total_deaths.csv").withColumn("rei_id", rows.rei_id * None)
     assert labelled.labelled_glob_scan(only_totals).count() == 0
+
+
+def test_table_glob_leaves_rows_where_they_were_read(spark):
+    # By extract, most rows would meet in one task.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(labelled.labelled_glob_scan(SourceTables(spark, data_dir("odd")).labelled_estimates))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
