@@ -68,7 +68,8 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str,
 
 def _write_epoch(df: DataFrame, output: str, batch_id: int) -> None:
     # One small file per epoch: the cell results are bounded by the code domains.
-    df.coalesce(1).write.mode("overwrite").parquet(f"{output}/epoch={batch_id:012d}")
+    # Only the results move to one task; the partitions of the state are aggregated where they are.
+    df.repartition(1).write.mode("overwrite").parquet(f"{output}/epoch={batch_id:012d}")
 
 
 def latest_epoch(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:

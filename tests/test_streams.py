@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from riskatlas.plans import attribution as A
 from riskatlas.sources import dump
@@ -79,3 +80,10 @@ def test_registry_stream_runs_continuously(spark, tmp_path):
     got = S.latest_epoch(spark, run.output, S.CANONICAL_SCHEMA).collect()
     expected = A.attribution_from_registry(src.registry_deaths, src.year_codes).collect()
     assert_same_rows(got, expected)
+
+
+def test_an_epoch_is_one_file_made_by_many_tasks(spark, tmp_path):
+    rows = spark.range(0, 40, 1, 8).select(F.spark_partition_id().alias("task"))
+    S._write_epoch(rows, str(tmp_path), 0)
+    assert spark.read.parquet(str(tmp_path)).select("task").distinct().count() == 8
+    assert len(list(tmp_path.glob("epoch=*/*.parquet"))) == 1
