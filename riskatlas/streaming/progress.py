@@ -57,10 +57,10 @@ def processed_files(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 
 def processed_rows(spark: SparkSession, landing_dir: str, table: str, run: StreamRun) -> DataFrame:
-    """The rows of one landed table that the stream has read."""
+    """The rows of one landed table that the stream has read; the list of files goes to the rows, as a file may hold most of them."""
     rows = spark.read.schema(SCHEMAS[table]).parquet(landing_path(spark, landing_dir, table))
     return rows.withColumn("file", _one_form(F.col("_metadata.file_path"))).join(
-        processed_files(spark, run), "file", "left_semi").drop("file")
+        F.broadcast(processed_files(spark, run)), "file", "left_semi").drop("file")
 
 
 def _newest_dump_year(statements: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from riskatlas.sources.tables import SourceTables
 from riskatlas.streaming import attribution_streams as streams
 from riskatlas.streaming import progress
 
-from conftest import data_dir
+from conftest import data_dir, plan_text
 
 
 def test_report_counts_every_row_once(spark):
@@ -48,3 +48,16 @@ def test_a_restart_adds_only_what_is_new(spark, tmp_path):
     assert report() == [(name, 2, 20, 2012)]  # landed, but not processed yet
     streams.registry_attribution_stream(spark, landing, codes, run, max_files_per_trigger=1)
     assert report() == [(name, 3, 30, 2013)]
+
+
+def test_processed_rows_stay_where_they_were_read(spark, tmp_path):
+    # By file, all rows of a large file would meet in one task.
+    run = streams.StreamRun(str(tmp_path / "checkpoint"), str(tmp_path / "output"))
+    streams.coded_attribution_stream(spark, data_dir("odd"), run)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(progress.processed_rows(spark, data_dir("odd"), "cause_deaths", run))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
