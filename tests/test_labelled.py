@@ -72,10 +72,17 @@ def test_table_glob_skips_extracts_without_risk(spark):
 
 def test_table_glob_leaves_rows_where_they_were_read(spark):
     # By extract, most rows would meet in one task.
+    rows = spark.createDataFrame([("a.csv", "X", "Deaths", "Male", "All ages", "C", None, 2017, 1.0),
+                                  ("b.csv", "Y", "Deaths", "Male", "All ages", "C", 99, 2017, 2.0),
+                                  ("b.csv", "Y", "Deaths", "Male", "All ages", "C", None, 2018, 3.0)],
+                                 "source_file string, location_name string, measure_name string, sex_name string, "
+                                 "age_name string, cause_name string, rei_id long, year int, val double")
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = plan_text(labelled.labelled_glob_scan(SourceTables(spark, data_dir("odd")).labelled_estimates))
+        found = labelled.labelled_glob_scan(rows)
+        plan = plan_text(found)
+        assert sorted(r.val for r in found.collect()) == [2.0, 3.0]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
