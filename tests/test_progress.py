@@ -52,12 +52,18 @@ def test_a_restart_adds_only_what_is_new(spark, tmp_path):
 
 def test_processed_rows_stay_where_they_were_read(spark, tmp_path):
     # By file, all rows of a large file would meet in one task.
-    run = streams.StreamRun(str(tmp_path / "checkpoint"), str(tmp_path / "output"))
-    streams.coded_attribution_stream(spark, data_dir("odd"), run)
+    rows = spark.createDataFrame([(i, 1, 12, 0, 1, 1.0, 1.0) for i in range(30)], "id long, year_id int, disease_id int, "
+                                 "region_id int, gender_id int, total_cases double, death_cases double")
+    codes = spark.createDataFrame([(1, 1, 2011)], "line_no long, year_id int, year int")
+    run, landing = streams.StreamRun(str(tmp_path / "checkpoint"), str(tmp_path / "output")), str(tmp_path / "landing")
+    rows.write.parquet(f"{landing}/registry_deaths.parquet")
+    streams.registry_attribution_stream(spark, landing, codes, run)
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = plan_text(progress.processed_rows(spark, data_dir("odd"), "cause_deaths", run))
+        found = progress.processed_rows(spark, landing, "registry_deaths", run)
+        plan = plan_text(found)
+        assert found.count() == 30
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
